@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 
 # fn(segment, state) -> (output rows, new state); state is None at a key's first row.
 SegmentFn = Callable[[pd.DataFrame, object], tuple[pd.DataFrame, object]]
+# finish(key, state) -> output rows emitted once after a key's last row.
+FinishFn = Callable[[tuple, object], pd.DataFrame | None]
 
 
 def _segments(pdf: pd.DataFrame, keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -32,11 +34,23 @@ def _segments(pdf: pd.DataFrame, keys: list[str]) -> Iterator[pd.DataFrame]:
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], fn: SegmentFn, schema,
-                 partitions: int | None = None) -> DataFrame:
-    """Apply ``fn`` to each key's rows in ``order``, carrying state across batches."""
+                 partitions: int | None = None, finish: FinishFn | None = None) -> DataFrame:
+    """Apply ``fn`` to each key's rows in ``order``, carrying state across batches.
+
+    ``finish``, when given, is called once per key after its last row, for
+    outputs that close a group (for example the last date of a ledger).
+    With no keys the whole input is one ordered series in one task.
+    """
+    if not keys:
+        parts = df.repartition(1)
+        ordered = parts.sortWithinPartitions(*order)
+        return _run_ordered(ordered, keys, fn, schema, finish)
     parts = df.repartition(partitions, *keys) if partitions else df.repartition(*keys)
     ordered = parts.sortWithinPartitions(*keys, *order)
+    return _run_ordered(ordered, keys, fn, schema, finish)
+
 
+def _run_ordered(ordered: DataFrame, keys: list[str], fn: SegmentFn, schema, finish) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = None
         state = None
@@ -46,9 +60,17 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], fn: SegmentFn
             for seg in _segments(pdf.reset_index(drop=True), keys):
                 key = tuple(seg.iloc[0][k] for k in keys)
                 if key != current:
+                    if finish is not None and current is not None:
+                        tail = finish(current, state)
+                        if tail is not None and len(tail):
+                            yield tail
                     current, state = key, None
                 out, state = fn(seg, state)
                 if out is not None and len(out):
                     yield out
+        if finish is not None and current is not None:
+            tail = finish(current, state)
+            if tail is not None and len(tail):
+                yield tail
 
     return ordered.mapInPandas(run, schema)
