@@ -45,7 +45,26 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+class TableRoot(str):
+    """A landing folder whose listed tables are read from other locations instead.
+
+    Long-running jobs use it to point one table at a live store (for example
+    the bar history a monitor keeps appending to) while every other table is
+    still read from the landing folder.
+    """
+
+    overrides: dict[str, str]
+
+    def __new__(cls, root: str, overrides: dict[str, str] | None = None):
+        obj = super().__new__(cls, root)
+        obj.overrides = dict(overrides or {})
+        return obj
+
+
 def table_path(root: str, name: str) -> str:
+    overrides = getattr(root, "overrides", {})
+    if name in overrides:
+        return overrides[name]
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
