@@ -130,3 +130,29 @@ def test_stop_alerts_do_not_depend_on_arrival_order(spark, scratch):
         out = jobs.stop_alerts_run(spark, tdir, bdir, os.path.join(base, "run")).orderBy("trade_id").collect()
         results.append([(r.trade_id, r.hit_ts, r.close) for r in out])
     assert results[0] == results[1] == [(1, dt.date(2021, 1, 7), 94.0), (2, dt.date(2021, 1, 8), 105.0)]
+
+
+def test_bar_signals_and_alerts_equal_windows_over_closed_bars(spark, data_root, scratch):
+    from tidemark.functions.columns import series_window
+    from tidemark.operators.indicators import rsi_simple, sma, with_range_volatility
+    from tidemark.streaming.runner import stream_path
+    root = os.path.join(data_root, "sf0.001")
+    run_dir = os.path.join(scratch, "run")
+    bars = jobs.tick_bars_run(spark, stream_path(root, "ticks"), run_dir)
+    jobs.bar_consumers_run(spark, run_dir)
+    got = spark.read.parquet(run_dir + "/signals")
+    keys = ["symbol", "venue"]
+    w = series_window(keys)
+    want = (bars.withColumn("sma20", sma("close", 20, w)).withColumn("sma50", sma("close", 50, w))
+                .withColumn("trend_signal", F.when(F.col("sma20") > F.col("sma50"), 1).otherwise(-1))
+                .withColumn("rsi", rsi_simple("close", 14, w))
+                .withColumn("rsi_signal", F.when(F.col("rsi") > 70, -1).when(F.col("rsi") < 30, 1).otherwise(0)))
+    cols = ["symbol", "venue", "ts", "trend_signal", "rsi_signal"]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    joined = got.alias("g").join(want.alias("w"), ["symbol", "venue", "ts"])
+    diff = joined.select(F.max(F.abs(F.col("g.rsi") - F.col("w.rsi"))).alias("d"),
+                         F.max(F.abs(F.col("g.sma50") - F.col("w.sma50"))).alias("s")).collect()[0]
+    assert (diff.d or 0) < 1e-9 and (diff.s or 0) < 1e-9
+    alerts = spark.read.parquet(run_dir + "/alerts")
+    want_alerts = with_range_volatility(bars, keys).filter(F.col("range_vol") > 0.05)
+    assert sorted(alerts.select(*keys, "ts").collect()) == sorted(want_alerts.select(*keys, "ts").collect())

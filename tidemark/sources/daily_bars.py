@@ -29,8 +29,14 @@ def _deduplicated(raw: DataFrame) -> DataFrame:
 
 
 def clean_daily_bars(raw: DataFrame) -> DataFrame:
-    """Clean bars from raw vendor rows (``daily_bars`` schema)."""
-    return _deduplicated(raw).filter(usable_price("close")).select(*BAR_COLUMNS)
+    """Clean bars from raw vendor rows (``daily_bars`` schema).
+
+    Rows sharing (symbol, date) are exact copies, so the close test can run
+    before the deduplication, where it reaches the Parquet scan as a pushed
+    filter.
+    """
+    usable = raw.filter(usable_price("close"))
+    return _deduplicated(usable).select(*BAR_COLUMNS)
 
 
 def quarantined_daily_bars(raw: DataFrame) -> DataFrame:
