@@ -12,7 +12,9 @@ def size_by_risk(balance: Column, price: Column, stop: Column, risk: float = 0.0
     """min(balance x risk / |price - stop|, cap x balance / price); NULL without a usable stop."""
     distance = F.abs(price - stop)
     by_risk = safe_div(balance * risk, distance)
-    return F.when(stop.isNotNull() & (distance != 0), F.least(by_risk, safe_div(cap * balance, price)))
+    by_cash = safe_div(cap * balance, price)
+    return F.when(stop.isNotNull() & (distance != 0) & by_risk.isNotNull() & by_cash.isNotNull(),
+                  F.least(by_risk, by_cash))
 
 
 def size_by_volatility(value: Column, vol: Column, price: Column, risk: float = 0.02,
@@ -20,7 +22,7 @@ def size_by_volatility(value: Column, vol: Column, price: Column, risk: float =
     """min(trunc(value x risk / (vol x price)), max_shares) whole shares; NULL when vol is NULL or 0."""
     raw = safe_div(value * risk, vol * price)
     whole = F.when(raw >= 0, F.floor(raw)).otherwise(F.ceil(raw))
-    return F.when(vol.isNotNull() & (vol != 0), F.least(whole, F.lit(max_shares))).cast("long")
+    return F.when(vol.isNotNull() & (vol != 0) & whole.isNotNull(), F.least(whole, F.lit(max_shares))).cast("long")
 
 
 def size_by_cash(cash: Column, price: Column, fraction: float = 0.5) -> Column:

@@ -51,7 +51,8 @@ def curve_stats(series: DataFrame, keys: list[str], ret: str, level: str, period
         F.avg(excess).alias("_mean_excess"),
         F.avg(ret).alias("_mean"),
         F.stddev_samp(ret).alias("_std"),
-        F.avg(F.pow(F.least(F.col(ret), F.lit(0.0)), 2)).alias("_down"),
+        # least() skips NULLs, so NULL returns are kept out of the downside mean explicitly.
+        F.avg(F.when(F.col(ret).isNotNull(), F.pow(F.least(F.col(ret), F.lit(0.0)), 2))).alias("_down"),
         F.count(ret).alias("_n"),
         F.min("_dd").alias("max_drawdown"))
     total = safe_div(F.col("_last"), F.col("_first")) - 1
@@ -119,8 +120,8 @@ def _gram_blocks(n_symbols: int):
     return run
 
 
-def pairwise_moments(returns: DataFrame, n_symbols_hint: DataFrame | None = None,
-                     key: str = "symbol", periods: int = PERIODS_PER_YEAR) -> DataFrame:
+def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PERIODS_PER_YEAR,
+                     dates_per_block: int = 250, max_blocks: int = 64) -> DataFrame:
     """Sample covariance (x periods) and Pearson correlation for each pair a <= b over common dates.
 
     Input: (symbol, ts, ret) with NULL returns allowed.  The universe size
@@ -134,7 +135,11 @@ def pairwise_moments(returns: DataFrame, n_symbols_hint: DataFrame | None = None
         spark = returns.sparkSession
         return spark.createDataFrame([], "a string, b string, n_obs long, cov double, corr double")
     indexed = clean.join(F.broadcast(index), key).select("ts", "idx", "ret")
-    blocks = indexed.repartition("ts").mapInPandas(_gram_blocks(int(n_symbols)), _MOMENT_SCHEMA)
+    # Every partition emits up to N(N+1)/2 partial sums, so the dates go to few
+    # partitions: about one per `dates_per_block` dates.
+    n_dates = clean.select("ts").distinct().count()
+    parts = max(1, min(max_blocks, -(-n_dates // dates_per_block)))
+    blocks = indexed.repartition(parts, "ts").mapInPandas(_gram_blocks(int(n_symbols)), _MOMENT_SCHEMA)
     sums = blocks.groupBy("ia", "ib").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "sab", "saa", "sbb"]])
     n = F.col("n").cast("double")
     cov_raw = F.when(F.col("n") >= 2, (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1))

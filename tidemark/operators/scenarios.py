@@ -162,7 +162,8 @@ def fat_tail_returns(stats: DataFrame, bars: DataFrame, paths: int = 1000, seed:
     path_ids = F.sequence(F.lit(0), F.lit(paths - 1))
     rows = bars.join(stats, "symbol").withColumn("path", F.explode(path_ids))
     t = hashed_student_t(dof, F.lit(seed), F.col("path"), F.col("symbol"), F.col("ts").cast("string"))
-    r = F.greatest(F.col("mu") + 2 * F.col("sd") * t, F.lit(floor))
+    raw = F.col("mu") + 2 * F.col("sd") * t
+    r = F.when(raw.isNotNull(), F.greatest(raw, F.lit(floor)))
     w = series_window(["path", "symbol"])
     return (rows.withColumn("sim_ret", r)
                 .withColumn("close", F.col("first_close") * F.product(1 + F.col("sim_ret")).over(running(w))))

@@ -42,8 +42,10 @@ def first_touch(bars: DataFrame, events: DataFrame, key: str, down_col: str, up_
     Output: one row per event that is hit (event_id, hit_kind, hit_day,
     hit_open, hit_close).
     """
+    # Bar rows carry event_id 0 rather than NULL: a nullable integer column
+    # reaches pandas as float64, which cannot hold every 64-bit id exactly.
     b = bars.select(F.col(key).alias("k"), F.col("day"), F.lit(0).alias("kind"),
-                    F.lit(None).cast("long").alias("event_id"),
+                    F.lit(0).cast("long").alias("event_id"),
                     F.col("open").cast("double").alias("open"), F.col("close").cast("double").alias("close"),
                     F.col(down_col).cast("double").alias("down_v"), F.col(up_col).cast("double").alias("up_v"),
                     F.lit(None).cast("double").alias("down_level"), F.lit(None).cast("string").alias("down_kind"),

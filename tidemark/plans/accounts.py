@@ -457,8 +457,10 @@ def signals_to_orders(spark: SparkSession, root: str) -> DataFrame:
     holdings = latest_holdings(spark, root).filter(F.col("quantity") != 0).select("account_id", "symbol", "quantity")
     pairs = accounts.join(F.broadcast(latest), how="inner", on=F.lit(True))
     pairs = pairs.join(holdings, ["account_id", "symbol"], "left")
-    size = F.least(F.floor(F.col("initial_capital") * F.col("risk_per_trade") /
-                           (F.col("ret_std20") * F.col("close"))), F.col("max_position_size"))
+    raw_size = F.floor(safe_div(F.col("initial_capital") * F.col("risk_per_trade"),
+                                F.col("ret_std20") * F.col("close")))
+    # least() skips NULLs; a missing volatility must give no size, not the cap.
+    size = F.when(raw_size.isNotNull(), F.least(raw_size, F.col("max_position_size")))
     buy = (F.col("score_confirmed") > 0) & F.col("quantity").isNull() & (size >= 1)
     sell = (F.col("score_confirmed") < 0) & (F.col("quantity") > 0)
     orders = pairs.withColumn("_size", size).select(

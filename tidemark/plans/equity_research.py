@@ -175,19 +175,15 @@ def covariance_matrix(spark: SparkSession, root: str) -> DataFrame:
 def align_returns(spark: SparkSession, root: str) -> DataFrame:
     """Every symbol's return on every trading date of any symbol; gaps stay NULL.
 
-    The output is the dates x symbols grid itself.  One wide row per date
-    (pivot on the instrument universe) is unpivoted back to long form, so
-    no join fans rows out.
+    The output is the dates x symbols grid itself: each distinct trading date
+    is expanded to the instrument universe (a list the size of the universe)
+    and the returns are left-joined onto that grid.
     """
     rets = indicators.with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret")
     symbols = sorted(r.symbol for r in rets.select("symbol").distinct().collect())
-    if not symbols:
-        return rets.select("ts", "symbol", "ret")
-    wide = rets.groupBy("ts").pivot("symbol", symbols).agg(F.max("ret"))
-    aliases = {s: f"c{i}" for i, s in enumerate(symbols)}
-    wide = wide.select("ts", *[F.col(f"`{s}`").alias(a) for s, a in aliases.items()])
-    pairs = F.array(*[F.struct(F.lit(s).alias("symbol"), F.col(a).alias("ret")) for s, a in aliases.items()])
-    return wide.select("ts", F.inline(pairs)).select("ts", "symbol", "ret")
+    universe = F.array(*[F.lit(s) for s in symbols]) if symbols else F.array().cast("array<string>")
+    grid = rets.select("ts").distinct().select("ts", F.explode(universe).alias("symbol"))
+    return grid.join(rets, ["ts", "symbol"], "left").select("ts", "symbol", "ret")
 
 
 def liquidity_impact(spark: SparkSession, root: str) -> DataFrame:

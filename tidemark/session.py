@@ -18,11 +18,16 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tidemark",
-                  extra: dict | None = None) -> SparkSession:
-    """Session for local runs and tests: UTC clock, AQE on, no web UI."""
+                  extra: dict | None = None, driver_memory: str = "12g") -> SparkSession:
+    """Session for local runs and tests: UTC clock, AQE on, no web UI.
+
+    In local mode the driver JVM is the only executor, so its heap is the
+    memory every task shares.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
