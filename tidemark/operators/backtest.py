@@ -95,3 +95,33 @@ def strategy_returns(positions: DataFrame, keys: list[str] = SYMBOL, position: s
     """Previous bar's position x this bar's return; shorts allowed."""
     w = series_window(keys)
     return positions.withColumn(name, F.lag(position, 1).over(w) * F.col("ret"))
+
+
+def backtest_summaries(signals: DataFrame, keys: list[str], signal_cols: dict[str, str], price: str = "close",
+                       cash: float = 10000.0, name_col: str = "strategy") -> DataFrame:
+    """Long/flat backtest summaries of several signal columns of the same bars, in one pass.
+
+    All positions and trade flags come from windows over one partitioning and
+    one sort; a single aggregate per key collects every strategy's trades.
+    Output: keys, ``name_col``, final_balance, return_pct, num_trades.
+    """
+    w = series_window(keys)
+    out = signals
+    aggs = []
+    for name, col in signal_cols.items():
+        last_nonzero = F.last(F.when(F.col(col) != 0, F.col(col)), ignorenulls=True).over(running(w))
+        out = out.withColumn(f"_held_{name}", F.coalesce(last_nonzero == 1, F.lit(False)))
+        prev = F.coalesce(F.lag(f"_held_{name}", 1).over(w), F.lit(False))
+        out = out.withColumn(f"_trade_{name}", F.col(f"_held_{name}") != prev)
+        trade = F.struct("ts", F.when(F.col(f"_held_{name}"), "buy").otherwise("sell").alias("side"),
+                         F.col(price).alias("price"))
+        aggs.append(F.array_sort(F.collect_list(F.when(F.col(f"_trade_{name}"), trade))).alias(f"_trades_{name}"))
+    per_key = out.groupBy(*keys).agg(*aggs, F.max_by(F.col(price), F.col("ts")).alias("last_price"))
+    rows = []
+    for name in signal_cols:
+        end = _ledger(F.col(f"_trades_{name}"), cash)
+        final = end["cash"] + end["units"] * F.col("last_price")
+        rows.append(F.struct(F.lit(name).alias(name_col), final.alias("final_balance"),
+                             ((final / cash - 1) * 100).alias("return_pct"),
+                             F.size(f"_trades_{name}").cast("long").alias("num_trades")))
+    return per_key.select(*keys, F.inline(F.array(*rows)))

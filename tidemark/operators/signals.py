@@ -42,11 +42,12 @@ def rsi_level_signal(bars: DataFrame, keys: list[str] = SYMBOL, n: int = 14, ove
                      rsi_name: str | None = None) -> DataFrame:
     """-1 above ``overbought``, +1 below ``oversold``, else 0, on the simple n-bar RSI."""
     w = series_window(keys)
-    out = bars.withColumn("_rsi", rsi_simple(price, n, w))
-    out = out.withColumn(name, level_signal(F.col("_rsi"), overbought, oversold))
+    tmp = "__rsi_level"
+    out = bars.withColumn(tmp, rsi_simple(price, n, w))
+    out = out.withColumn(name, level_signal(F.col(tmp), overbought, oversold))
     if rsi_name:
-        return out.withColumnRenamed("_rsi", rsi_name)
-    return out.drop("_rsi")
+        return out.withColumnRenamed(tmp, rsi_name)
+    return out.drop(tmp)
 
 
 def level_signal(rsi: Column, overbought: float, oversold: float) -> Column:
