@@ -261,3 +261,15 @@ def test_fundamentals_asof(spark, sf001, bars):
     for c in ["trailing_pe", "book_value", "debt_to_equity"]:
         assert ((m[c] - m[c + "_w"]).abs().fillna(0) < 1e-12).all()
         assert (m[c].isna() == m[c + "_w"].isna()).all()
+
+
+def test_presets_keep_complete_rows_and_values(spark, sf001):
+    from tidemark.sources.daily_bars import load_daily_bars
+    bars = load_daily_bars(spark, sf001)
+    full = equity_research.feature_table(spark, sf001)
+    regime = equity_research.preset_features(bars, "regime")
+    assert sorted(full.collect()) == sorted(regime.collect())
+    for name, cols in equity_research.PRESETS.items():
+        df = equity_research.preset_features(bars, name)
+        assert df.columns == ["symbol", "ts", *cols]
+        assert df.dropna().count() == df.count() > 0

@@ -107,6 +107,30 @@ def feature_rows(bars: DataFrame) -> DataFrame:
     return with_recurrences(out)
 
 
+PRESETS = {
+    "basic": ["close", "sma20", "sma50", "rsi_simple", "macd_hist", "price_std20", "ret"],
+    "technical": ["close", "sma20", "sma50", "rsi", "macd_line", "atr", "upper", "lower", "obv", "adx", "ret"],
+    "multi_asset": ["close", "sma20", "sma50", "rsi", "macd_line", "atr", "upper", "lower", "obv", "adx", "ret",
+                    "price_to_sma50", "momentum10"],
+    "regime": FEATURE_COLUMNS,
+}
+
+
+def preset_features(bars: DataFrame, preset: str = "regime") -> DataFrame:
+    """A named indicator preset per bar, computed on the full history, then only complete rows kept.
+
+    Presets: basic (SMA 20/50, simple RSI, MACD histogram, price deviation,
+    return), technical (SMA 20/50, Wilder RSI, MACD line, ATR, Bollinger
+    bands, OBV, ADX, return), multi_asset (technical plus price-to-SMA50 and
+    10-bar momentum) and regime (the model-training set).
+    """
+    cols = PRESETS[preset]
+    out = feature_rows(bars)
+    out = indicators.with_trend_features(out)
+    out = out.withColumn("rsi_simple", indicators.rsi_simple("close", 14, series_window(["symbol"])))
+    return out.select("symbol", "ts", *cols).dropna(subset=cols)
+
+
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The regime feature preset per bar, keeping only rows where every feature is defined."""
     feats = feature_rows(load_daily_bars(spark, root)).select("symbol", "ts", *FEATURE_COLUMNS)
