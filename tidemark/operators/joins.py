@@ -71,3 +71,24 @@ def day_bucket_matches(events: DataFrame, points: DataFrame, keys: list[str], po
     return (points.join(counts, [*(points[k] == counts[k] for k in keys), points[point_day] == counts["__pday"]],
                         "left")
                   .select(points["*"], F.coalesce(counts[name], F.lit(0)).cast("long").alias(name)))
+
+
+def daily_asof(points: DataFrame, bars: DataFrame, keys: list[str], point_day: str, columns: list[str],
+               bar_day: str = "ts") -> DataFrame:
+    """Attach the latest daily bar on or before each point's day, by an equi-join.
+
+    Each bar is expanded to the calendar days it stays the latest one (up to
+    the day before the key's next bar, and for the last bar up to the latest
+    point day), giving one row per key and calendar day.  Points then join on
+    (key, day), so a key with very many points is spread across tasks like
+    any hash join instead of sitting in one window partition.
+    """
+    horizon = points.agg(F.max(point_day).alias("__h"))
+    w = series_window(keys, bar_day)
+    spans = (bars.select(*keys, bar_day, *columns)
+                 .withColumn("__next", F.lead(bar_day, 1).over(w))
+                 .join(horizon, how="inner", on=F.lit(True)))
+    last_day = F.coalesce(F.date_sub("__next", 1), F.greatest(F.col(bar_day), F.col("__h")))
+    days = spans.withColumn("__day", F.explode(F.sequence(F.col(bar_day), last_day)))
+    lookup = days.select(*keys, F.col("__day").alias(point_day), *[F.col(c).alias(c) for c in columns])
+    return points.join(lookup, [*keys, point_day], "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import (hour_start, normalized_side, running, safe_div, series_window, utc_date)
 from tidemark.functions import sizing
 from tidemark.operators import indicators, ledgers, metrics, signals
-from tidemark.operators.joins import asof_join
+from tidemark.operators.joins import daily_asof
 from tidemark.operators.touches import first_touch
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.tables import read_table
@@ -133,8 +133,8 @@ def position_sizes(spark: SparkSession, root: str) -> DataFrame:
     t = _trades(spark, root).withColumn("day", utc_date("ts"))
     caps = _accounts(spark, root).select("account_id", F.col("initial_capital").alias("balance"))
     vol = indicators.with_rolling_volatility(load_daily_bars(spark, root)).select("symbol", "ts", "ret_std20")
-    t = asof_join(t.select("trade_id", "account_id", "symbol", "day", "price", "stop_loss"), vol,
-                  ["symbol"], "day", "ts", ["ret_std20"])
+    t = daily_asof(t.select("trade_id", "account_id", "symbol", "day", "price", "stop_loss"), vol,
+                   ["symbol"], "day", ["ret_std20"])
     t = t.join(caps, "account_id", "left")
     bal, price = F.col("balance"), F.col("price")
     return t.select("trade_id",

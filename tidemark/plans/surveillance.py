@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import normalized_side, series_window, trailing, utc_date
 from tidemark.operators import indicators
-from tidemark.operators.joins import asof_join, day_bucket_matches
+from tidemark.operators.joins import day_bucket_matches, daily_asof
 from tidemark.plans.accounts import position_breaches
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.tables import read_table
@@ -23,12 +23,12 @@ def wash_sales(spark: SparkSession, root: str, bars_after: int = 30) -> DataFram
     """Buys within 30 trading bars from an account's last sale of the same equity (no loss test).
 
     A trade's bar number is that of the latest clean bar on or before its
-    UTC date, found by an as-of join; the last sale per (account, symbol)
+    UTC date, found by a calendar-expanded equi-join; the last sale per (account, symbol)
     is then matched to later buys by an equi-join on that pair.
     """
     bars = indicators.with_row_number(load_daily_bars(spark, root)).select("symbol", "ts", "rn")
     t = _sided_trades(spark, root).select("trade_id", "account_id", "symbol", "ts", "side", "day")
-    numbered = asof_join(t, bars, ["symbol"], "day", "ts", ["rn"]).filter(F.col("rn").isNotNull())
+    numbered = daily_asof(t, bars, ["symbol"], "day", ["rn"]).filter(F.col("rn").isNotNull())
     sells = numbered.filter(F.col("side") == "SELL")
     last_sell = (sells.groupBy("account_id", "symbol")
                       .agg(F.max_by(F.struct("trade_id", "ts", "rn"), F.struct("ts", "trade_id")).alias("s"))
