@@ -273,3 +273,17 @@ def test_presets_keep_complete_rows_and_values(spark, sf001):
         df = equity_research.preset_features(bars, name)
         assert df.columns == ["symbol", "ts", *cols]
         assert df.dropna().count() == df.count() > 0
+
+
+def test_alternative_data_features(spark):
+    import datetime as dt
+    from tidemark.operators.metrics import alternative_data_features
+    images = spark.createDataFrame([("A", [0.0, 255.0]), ("A", [10.0, 20.0, 30.0]), ("B", [5.0])],
+                                   "symbol string, pixels array<double>")
+    spend = spark.createDataFrame([("A", dt.date(2024, 1, d), v) for d, v in [(1, 100.0), (2, 110.0), (3, 99.0)]] +
+                                  [("B", dt.date(2024, 1, 1), 0.0), ("B", dt.date(2024, 1, 2), 5.0)],
+                                  "symbol string, ts date, spend double")
+    got = {r.symbol: r for r in alternative_data_features(images, spend).collect()}
+    assert got["A"].mean_pixel == pytest.approx(315 / 5)
+    assert got["A"].spend_growth == pytest.approx((0.1 + (99 / 110 - 1)) / 2)
+    assert got["B"].mean_pixel == 5.0 and got["B"].spend_growth is None

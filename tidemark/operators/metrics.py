@@ -157,3 +157,20 @@ def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PER
 
 def annual_means(returns: DataFrame, key: str = "symbol", periods: int = PERIODS_PER_YEAR) -> DataFrame:
     return returns.groupBy(key).agg((F.avg("ret") * periods).alias("mu"))
+
+
+def alternative_data_features(images: DataFrame, spend: DataFrame, key: str = "symbol") -> DataFrame:
+    """Mean pixel value of each symbol's images and mean daily growth of its card spend.
+
+    images: (symbol, pixels array<double>) with any number of images per
+    symbol; spend: (symbol, ts, spend) daily series.  Pixel means are exact
+    sums and counts over all images; growth is spend / previous spend - 1 per
+    symbol in date order, averaged over the days that have a previous value.
+    """
+    px = (images.select(key, F.aggregate("pixels", F.lit(0.0), lambda acc, x: acc + x).alias("_s"),
+                        F.size("pixels").alias("_n"))
+                .groupBy(key).agg((F.sum("_s") / F.sum("_n")).alias("mean_pixel")))
+    w = series_window([key])
+    growth = (spend.withColumn("_g", safe_div(F.col("spend"), F.lag("spend", 1).over(w)) - 1)
+                   .groupBy(key).agg(F.avg("_g").alias("spend_growth")))
+    return px.join(growth, key, "full")
