@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_oracle import compare
-from tidemark.plans import accounts, crypto, equity_bars, equity_research, orders, reference_sql as q
+from tidemark.plans import accounts, crypto, equity_bars, equity_research, news, orders, strategy_runs, surveillance
+from tidemark.plans import reference_sql as q
 from tidemark.sources import market_feeds
 
 CASES = [
@@ -28,6 +29,15 @@ CASES = [
     ("fill_positions", orders.fill_positions, q.FILL_POSITIONS_SQL, ["account_id", "symbol", "ts"]),
     ("positions_from_balances", crypto.positions_from_balances, q.POSITIONS_FROM_BALANCES_SQL,
      ["account_id", "symbol"]),
+    ("range_volatility", crypto.range_volatility, q.RANGE_VOLATILITY_SQL, ["symbol", "venue", "ts"]),
+    ("latest_bars", crypto.latest_bars, q.LATEST_BARS_SQL, ["symbol", "venue"]),
+    ("align_returns", equity_research.align_returns, q.ALIGN_RETURNS_SQL, ["ts", "symbol"]),
+    ("time_splits", equity_research.time_splits, q.TIME_SPLITS_SQL, ["symbol", "ts", "scheme"]),
+    ("price_above_sma_fills", strategy_runs.price_above_sma_fills, q.PRICE_ABOVE_SMA_FILLS_SQL,
+     ["symbol", "signal_ts"]),
+    ("pump_and_dump", surveillance.pump_and_dump, q.PUMP_AND_DUMP_SQL, ["symbol", "ts"]),
+    ("volume_spike_buys", surveillance.volume_spike_buys, q.VOLUME_SPIKE_BUYS_SQL, ["symbol", "ts"]),
+    ("news_polarity", news.news_polarity, q.NEWS_POLARITY_SQL, ["symbol"]),
 ]
 
 

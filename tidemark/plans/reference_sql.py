@@ -223,3 +223,160 @@ pairs AS (SELECT DISTINCT symbol, split_part(symbol, '/', 1) AS asset FROM ticks
 SELECT a.account_id, p.symbol, coalesce(h.q, 0) AS quantity
 FROM accts a CROSS JOIN pairs p LEFT JOIN held h ON h.account_id = a.account_id AND h.asset = p.asset
 """
+
+CANDLE_BARS_CTE = """
+latest AS (
+  SELECT symbol, venue, open_ms,
+    arg_max(CASE WHEN isnan(open) THEN NULL ELSE open END, fetched_at) AS open,
+    arg_max(CASE WHEN isnan(high) THEN NULL ELSE high END, fetched_at) AS high,
+    arg_max(CASE WHEN isnan(low) THEN NULL ELSE low END, fetched_at) AS low,
+    arg_max(CASE WHEN isnan(close) THEN NULL ELSE close END, fetched_at) AS close,
+    arg_max(volume, fetched_at) AS volume
+  FROM candles GROUP BY symbol, venue, open_ms
+),
+hourly AS (
+  SELECT symbol, venue, make_timestamptz(open_ms * 1000) AS ts, open, high, low, close, volume FROM latest
+  WHERE close IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+    AND open > 0 AND high > 0 AND low > 0 AND close > 0
+    AND high >= low AND high >= greatest(open, close) AND low <= least(open, close)
+    AND (volume IS NULL OR volume >= 0)
+)"""
+
+RANGE_VOLATILITY_SQL = f"""
+WITH {CANDLE_BARS_CTE}
+SELECT symbol, venue, ts, (max(close) OVER w - min(close) OVER w) / avg(close) OVER w AS range_vol
+FROM hourly
+WINDOW w AS (PARTITION BY symbol, venue ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
+"""
+
+LATEST_BARS_SQL = f"""
+WITH {CANDLE_BARS_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, venue ORDER BY ts DESC) AS k FROM hourly
+)
+SELECT symbol, venue, max(ts) AS ts, arg_max(close, ts) AS close,
+  list(close ORDER BY ts) FILTER (WHERE k <= 24) AS recent_closes,
+  CAST(count(*) FILTER (WHERE k <= 100) AS INTEGER) AS bars_available
+FROM ranked GROUP BY symbol, venue
+"""
+
+ALIGN_RETURNS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (
+  SELECT symbol, ts, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS ret FROM clean
+),
+grid AS (SELECT d.ts, s.symbol FROM (SELECT DISTINCT ts FROM r) d CROSS JOIN (SELECT DISTINCT symbol FROM r) s)
+SELECT g.ts, g.symbol, r.ret FROM grid g LEFT JOIN r ON r.ts = g.ts AND r.symbol = g.symbol
+"""
+
+TIME_SPLITS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+l AS (
+  SELECT symbol, ts FROM (
+    SELECT symbol, ts, lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS nxt FROM clean) WHERE nxt IS NOT NULL
+),
+n AS (
+  SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn,
+         count(*) OVER (PARTITION BY symbol) AS n FROM l
+),
+roles AS (
+  SELECT symbol, ts, 'chrono' AS scheme, CASE WHEN rn <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS role FROM n
+  UNION ALL
+  SELECT symbol, ts, 'fold' || i AS scheme,
+    CASE WHEN rn > n - (5 - i) * (n // 6) AND rn <= n - (4 - i) * (n // 6) THEN 'test'
+         WHEN rn <= n - (5 - i) * (n // 6) THEN 'train' END AS role
+  FROM n CROSS JOIN range(5) t(i)
+)
+SELECT * FROM roles WHERE role IS NOT NULL
+"""
+
+PRICE_ABOVE_SMA_FILLS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+s AS (
+  SELECT *, CASE WHEN count(*) OVER w20 = 20 THEN avg(close) OVER w20 END AS sma,
+         lead(ts) OVER w AS fill_ts, lead(open) OVER w AS next_open
+  FROM clean
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+v AS (
+  SELECT *, CASE WHEN close > sma THEN 1 WHEN close < sma THEN 0 END AS vote FROM s
+),
+st AS (
+  SELECT *, coalesce(last_value(vote IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY ts
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS state FROM v
+),
+ch AS (
+  SELECT *, coalesce(lag(state) OVER (PARTITION BY symbol ORDER BY ts), 0) AS prev FROM st
+)
+SELECT symbol, ts AS signal_ts, fill_ts, CASE WHEN state = 1 THEN 'buy' ELSE 'sell' END AS side,
+       next_open AS price, 0.001 * next_open AS commission
+FROM ch WHERE state <> prev AND fill_ts IS NOT NULL
+"""
+
+PUMP_AND_DUMP_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (
+  SELECT symbol, ts, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS ret FROM clean
+),
+t AS (
+  SELECT symbol, upper(trim(side)) AS side, CAST(timezone('UTC', ts) AS DATE) AS day FROM trades
+  WHERE upper(trim(side)) IN ('BUY', 'SELL')
+),
+c AS (
+  SELECT r.symbol, r.ts, r.ret,
+    (SELECT count(*) FROM t WHERE t.symbol = r.symbol AND t.side = 'SELL' AND t.day BETWEEN r.ts - 1 AND r.ts)
+      AS n_sells,
+    (SELECT count(*) FROM t WHERE t.symbol = r.symbol AND t.side = 'BUY' AND t.day BETWEEN r.ts AND r.ts + 1)
+      AS n_buys
+  FROM r WHERE abs(r.ret) > 0.1
+)
+SELECT * FROM c WHERE n_sells > 0 AND n_buys > 0
+"""
+
+VOLUME_SPIKE_BUYS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+s AS (
+  SELECT symbol, ts, volume, count(volume) OVER w AS k, avg(volume) OVER w AS m, stddev_samp(volume) OVER w AS sd
+  FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+),
+spikes AS (SELECT symbol, ts, volume FROM s WHERE k = 20 AND volume > m + 2 * sd),
+b AS (
+  SELECT symbol, CAST(timezone('UTC', ts) AS DATE) AS day FROM trades WHERE upper(trim(side)) = 'BUY'
+)
+SELECT s.symbol, s.ts, s.volume, count(*) AS n_buys
+FROM spikes s JOIN b ON b.symbol = s.symbol AND b.day BETWEEN s.ts AND s.ts + 5
+GROUP BY s.symbol, s.ts, s.volume
+"""
+
+NEWS_POLARITY_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+valid AS (SELECT * FROM news WHERE try(json(payload)) IS NOT NULL),
+arts AS (
+  SELECT v.symbol, a.value ->> 'title' AS title, a.value ->> 'description' AS description
+  FROM valid v, json_each(v.payload -> 'articles') a
+),
+scored AS (
+  SELECT symbol,
+    regexp_extract_all(lower(coalesce(title, '')), '\\p{{L}}+') AS t,
+    regexp_extract_all(lower(coalesce(title, '') || ' ' || coalesce(description, '')), '\\p{{L}}+') AS f
+  FROM arts
+),
+counted AS (
+  SELECT symbol,
+    len(list_filter(t, lambda x: x IN ('beats', 'raises', 'wins', 'expands', 'strong', 'stronger', 'steady'))) AS tp,
+    len(list_filter(t, lambda x: x IN ('misses', 'cuts', 'delays', 'loses', 'weak', 'lower', 'cautious'))) AS tn,
+    len(list_filter(f, lambda x: x IN ('beats', 'raises', 'wins', 'expands', 'strong', 'stronger', 'steady'))) AS fp,
+    len(list_filter(f, lambda x: x IN ('misses', 'cuts', 'delays', 'loses', 'weak', 'lower', 'cautious'))) AS fn
+  FROM scored
+),
+per AS (
+  SELECT symbol, count(*) AS articles,
+    avg(CASE WHEN tp + tn > 0 THEN (tp - tn) / (tp + tn) ELSE 0 END) AS title_polarity,
+    avg(CASE WHEN fp + fn > 0 THEN (fp - fn) / (fp + fn) ELSE 0 END) AS full_polarity
+  FROM counted GROUP BY symbol
+)
+SELECT s.symbol, coalesce(p.articles, 0) AS articles, coalesce(p.title_polarity, 0) AS title_polarity,
+       coalesce(p.full_polarity, 0) AS full_polarity
+FROM (SELECT DISTINCT symbol FROM clean) s LEFT JOIN per p ON p.symbol = s.symbol
+"""
