@@ -87,7 +87,8 @@ def symbol_index(returns: DataFrame, key: str = "symbol") -> DataFrame:
 
 
 _MOMENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
-    ("ia", T.IntegerType()), ("ib", T.IntegerType()), ("n", T.LongType()), ("sa", T.DoubleType()),
+    ("block", T.IntegerType()), ("ia", T.IntegerType()), ("ib", T.IntegerType()), ("n", T.LongType()),
+    ("sa", T.DoubleType()),
     ("sb", T.DoubleType()), ("sab", T.DoubleType()), ("saa", T.DoubleType()), ("sbb", T.DoubleType())]])
 
 
@@ -114,7 +115,9 @@ def _gram_blocks(n_symbols: int):
         # Pairs with no common date are emitted once, by the first partition.
         keep = (n[ia, ib] > 0) | first_partition
         ia, ib = ia[keep], ib[keep]
-        yield pd.DataFrame({"ia": ia.astype("int32"), "ib": ib.astype("int32"),
+        block = TaskContext.get().partitionId() if TaskContext.get() is not None else 0
+        yield pd.DataFrame({"block": np.full(len(ia), block, dtype="int32"),
+                            "ia": ia.astype("int32"), "ib": ib.astype("int32"),
                             "n": n[ia, ib].astype("int64"), "sa": sa[ia, ib], "sb": sa[ib, ia],
                             "sab": sab[ia, ib], "saa": saa[ia, ib], "sbb": saa[ib, ia]})
     return run
@@ -140,7 +143,14 @@ def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PER
     n_dates = clean.select("ts").distinct().count()
     parts = max(1, min(max_blocks, -(-n_dates // dates_per_block)))
     blocks = indexed.repartition(parts, "ts").mapInPandas(_gram_blocks(int(n_symbols)), _MOMENT_SCHEMA)
-    sums = blocks.groupBy("ia", "ib").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "sab", "saa", "sbb"]])
+    # Partial sums are added in block order, so the result does not depend on shuffle arrival order.
+    cols = ["n", "sa", "sb", "sab", "saa", "sbb"]
+    ordered = blocks.groupBy("ia", "ib").agg(F.array_sort(F.collect_list(F.struct("block", *cols))).alias("_p"))
+
+    def field_sum(c):
+        return F.aggregate("_p", F.lit(0).cast("long") if c == "n" else F.lit(0.0), lambda acc, x: acc + x[c])
+
+    sums = ordered.select("ia", "ib", *[field_sum(c).alias(c) for c in cols])
     n = F.col("n").cast("double")
     cov_raw = F.when(F.col("n") >= 2, (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1))
     var_a = (F.col("saa") - F.col("sa") * F.col("sa") / n) / (n - 1)

@@ -313,7 +313,10 @@ def held_values(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     """Holdings with last close, market value and value weight within the account."""
     h = holdings.join(last_closes(bars), "symbol", "left")
     h = h.withColumn("mv", F.col("quantity") * F.col("last_close"))
-    gross = F.sum(F.abs("mv")).over(Window.partitionBy("account_id"))
+    # An ordered, whole-partition frame fixes the summation order of the gross value.
+    whole = Window.partitionBy("account_id").orderBy("symbol").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.unboundedFollowing)
+    gross = F.sum(F.abs("mv")).over(whole)
     return h.withColumn("w", safe_div(F.col("mv"), gross))
 
 
@@ -423,18 +426,26 @@ def account_moments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     return weights, mu, cov
 
 
+def _ordered_sum(term):
+    """Sum of struct field ``x`` over a group, in the sort order of the struct's leading fields."""
+    return F.aggregate(F.array_sort(F.collect_list(term)), F.lit(0.0), lambda acc, t: acc + t["x"])
+
+
 def monte_carlo_var(spark: SparkSession, root: str, draws: int = 10000, seed: int = 11) -> DataFrame:
     """Monte Carlo 95% VaR and CVaR of each account's value-weighted portfolio from normal draws."""
     from tidemark.operators.scenarios import monte_carlo_draws
     weights, mu, cov = account_moments(spark, root)
     held = weights.filter(F.col("quantity") != 0).select("account_id", "symbol", "w")
-    m = held.join(mu, "symbol").groupBy("account_id").agg(F.sum(F.col("w") * F.col("mu")).alias("m"))
+    # Sums run over terms sorted by symbol, so m and s are bit-identical whatever the partitioning.
+    m = held.join(mu, "symbol").groupBy("account_id").agg(
+        _ordered_sum(F.struct("symbol", (F.col("w") * F.col("mu")).alias("x"))).alias("m"))
     both = cov.unionByName(cov.filter(F.col("a") != F.col("b"))
                               .select(F.col("b").alias("a"), F.col("a").alias("b"), "n_obs", "cov", "corr"))
     ha = held.select("account_id", F.col("symbol").alias("a"), F.col("w").alias("wa"))
     hb = held.select("account_id", F.col("symbol").alias("b"), F.col("w").alias("wb"))
     quad = (ha.join(hb, "account_id").join(both, ["a", "b"], "left")
-              .groupBy("account_id").agg(F.sum(F.col("wa") * F.col("wb") * F.coalesce("cov", F.lit(0.0))).alias("v")))
+              .groupBy("account_id").agg(_ordered_sum(F.struct(
+                  "a", "b", (F.col("wa") * F.col("wb") * F.coalesce("cov", F.lit(0.0))).alias("x"))).alias("v")))
     params = m.join(quad, "account_id").withColumn("s", F.sqrt(F.greatest(F.col("v"), F.lit(0.0))))
     draws_df = monte_carlo_draws(params.select("account_id", "m", "s"), ["account_id"], draws, seed)
     wv = Window.partitionBy("account_id")
