@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (hour_start, normalized_side, running, safe_div, series_window, utc_date)
 from tidemark.functions import sizing
-from tidemark.operators import indicators, ledgers, metrics, signals
+from tidemark.operators import indicators, ledgers, metrics
 from tidemark.operators.joins import daily_asof
 from tidemark.operators.touches import first_touch
 from tidemark.sources.daily_bars import load_daily_bars

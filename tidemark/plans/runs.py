@@ -22,7 +22,7 @@ from tidemark.functions.columns import series_window
 from tidemark.operators import indicators, signals
 from tidemark.session import scratch_path
 from tidemark.sources.daily_bars import clean_daily_bars
-from tidemark.sources.tables import TableRoot, read_table
+from tidemark.sources.tables import TableRoot
 from tidemark.streaming.runner import read_stream, run_foreach_batch, stream_path
 
 Job = Callable[[SparkSession, str], DataFrame]
