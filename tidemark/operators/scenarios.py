@@ -76,7 +76,8 @@ def condition_stress(bars: DataFrame, runs: int = 100, seed: int = 7) -> DataFra
     shocked = expanded.withColumn("close", F.col("close") * shock_factor(F.col("condition"), F.col("_rn"),
                                                                           F.col("_n"), noise))
     keys = ["symbol", "condition", "run"]
-    both = signals.rsi_level_signal(signals.ma_crossover_signal(shocked, keys, name="_ma"), keys, name="_rsi_signal")
+    crossed = signals.ma_crossover_signal(shocked, keys, name="_ma", prefix_sums=True)
+    both = signals.rsi_level_signal(crossed, keys, name="_rsi_signal")
     results = backtest.backtest_summaries(both, keys, {"ma_crossover": "_ma", "rsi": "_rsi_signal"})
     volatile = F.col("condition") == "volatile"
     summary = results.groupBy("symbol", "strategy", "condition").agg(

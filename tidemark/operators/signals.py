@@ -8,7 +8,7 @@ evaluate many scenarios in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import series_window, trailing
@@ -17,24 +17,36 @@ from tidemark.operators.indicators import rsi_simple, sma
 SYMBOL = ["symbol"]
 
 
+def _prefix_mean(cum: str, rn: str, n: int, w) -> Column:
+    """Mean of the last min(rn, n) rows from a running sum: (cum - cum n rows back) / min(rn, n)."""
+    back = F.coalesce(F.lag(cum, n).over(w), F.lit(0.0))
+    return (F.col(cum) - back) / F.least(F.col(rn), F.lit(n))
+
+
 def ma_crossover_signal(bars: DataFrame, keys: list[str] = SYMBOL, short: int = 20, long: int = 50,
-                        price: str = "close", name: str = "signal") -> DataFrame:
+                        price: str = "close", name: str = "signal", prefix_sums: bool = False) -> DataFrame:
     """Change of the crossover state: +1 when the short mean crosses above the long one.
 
     Means use partial windows (the last min(rn, n) rows); the state is 1 when
     the short mean, rounded to 9 places, exceeds the rounded long mean and more
     than ``short`` rows exist.  The signal is 0 on the first row and before
-    ``long`` rows exist.
+    ``long`` rows exist.  With ``prefix_sums`` the means come from running-sum
+    differences, linear in the rows instead of re-adding each frame (for
+    scenario sweeps; the rounding absorbs the last-bit differences).
     """
     w = series_window(keys)
-    rn = F.row_number().over(w)
-    s = F.round(F.avg(price).over(trailing(w, short)), 9)
-    lg = F.round(F.avg(price).over(trailing(w, long)), 9)
-    out = (bars.withColumn("_rn", rn)
-               .withColumn("_state", F.when((s > lg) & (F.col("_rn") > short), 1).otherwise(0)))
+    out = bars.withColumn("_rn", F.row_number().over(w))
+    if prefix_sums:
+        out = out.withColumn("_cum", F.sum(price).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        s = F.round(_prefix_mean("_cum", "_rn", short, w), 9)
+        lg = F.round(_prefix_mean("_cum", "_rn", long, w), 9)
+    else:
+        s = F.round(F.avg(price).over(trailing(w, short)), 9)
+        lg = F.round(F.avg(price).over(trailing(w, long)), 9)
+    out = out.withColumn("_state", F.when((s > lg) & (F.col("_rn") > short), 1).otherwise(0))
     change = F.col("_state") - F.coalesce(F.lag("_state", 1).over(w), F.col("_state"))
     return (out.withColumn(name, F.when(F.col("_rn") < long, 0).otherwise(change).cast("int"))
-               .drop("_rn", "_state"))
+               .drop("_rn", "_state", "_cum"))
 
 
 def rsi_level_signal(bars: DataFrame, keys: list[str] = SYMBOL, n: int = 14, overbought: float = 70,
