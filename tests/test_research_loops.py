@@ -205,3 +205,50 @@ def test_garch_forecast_properties(spark, sf001, bars):
                 h = omega + (alpha + beta) * h
             vols.append(math.sqrt(h))
         assert np.allclose(r.vol.to_numpy(), vols)
+
+
+def test_refine_search_beats_coarse_grid(spark, sf001, bars):
+    got = strategy_runs.refine_search_ma(spark, sf001).collect()[0]
+    series = [g["close"].tolist() for _, g in bars.groupby("symbol")]
+
+    def objective(short, long):
+        return np.mean([brute.long_flat(c, brute.crossover_signals(c, short, long))[1] for c in series])
+    assert got.mean_return_pct == pytest.approx(objective(got.short_window, got.long_window), rel=1e-9)
+    assert 10 <= got.short_window < got.long_window <= 200
+    coarse = [objective(s, lg) for s in (10, 20, 30, 40, 50) for lg in range(20, 201, 20) if s < lg]
+    assert got.mean_return_pct >= max(coarse) - 1e-9
+
+
+def test_pooled_sentiment_against_loop(spark, sf001, bars):
+    import json
+    from tidemark.plans import news as news_jobs
+    got = {(r.symbol, r.ts): r for r in news_jobs.pooled_sentiment(spark, sf001).collect()}
+    news = pd.read_parquet(f"{sf001}/news.parquet")
+    logits = pd.read_parquet(f"{sf001}/headline_logits.parquet").drop_duplicates(["news_id", "article_no"])
+    lk = {(r.news_id, r.article_no): r for r in logits.itertuples()}
+    heads = []
+    for r in news.itertuples():
+        try:
+            obj = json.loads(r.payload)
+        except ValueError:
+            continue
+        for k, a in enumerate(obj.get("articles") or []):
+            lg = lk.get((r.news_id, k))
+            pub = a.get("publishedAt")
+            if lg is None or pub is None or any(pd.isna(x) for x in (lg.positive, lg.negative, lg.neutral)):
+                continue
+            t = pd.Timestamp(pub).tz_convert("UTC").tz_localize(None)
+            heads.append((r.symbol, t, lg.positive, lg.negative, lg.neutral))
+    h = pd.DataFrame(heads, columns=["symbol", "t", "p", "n", "u"])
+    for (sym, day), r in list(got.items())[:400]:
+        start = pd.Timestamp(day) - pd.Timedelta(days=3)
+        w = h[(h.symbol == sym) & (h.t >= start) & (h.t < pd.Timestamp(day))]
+        assert r.headlines == len(w)
+        if len(w) == 0:
+            assert r.probability == 0 and r.sentiment == "neutral"
+            continue
+        sums = np.array([w.p.sum(), w.n.sum(), w.u.sum()])
+        probs = np.exp(sums - sums.max()) / np.exp(sums - sums.max()).sum()
+        k = int(np.argmax(sums))
+        assert r.sentiment == ["positive", "negative", "neutral"][k]
+        assert r.probability == pytest.approx(probs[k], rel=1e-9)

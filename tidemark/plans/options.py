@@ -76,4 +76,4 @@ def delta_hedge(spark: SparkSession, root: str, days: float = 30.0, rf: float =
     out = out.withColumn("delta", standard_normal_cdf(F.col("_d1")))
     out = out.withColumn("delta", F.when(~F.isnan("delta"), F.col("delta")))
     return out.select("account_id", "symbol", "sigma", "delta",
-                      F.when(F.col("delta") != 0, -F.col("quantity") / (100 * F.col("delta"))).alias("contracts"))
+                      F.when(F.col("delta") != 0, 0.0 - F.col("quantity") / (100 * F.col("delta"))).alias("contracts"))
