@@ -260,3 +260,23 @@ def test_atm_implied_vol_rules(spark, sf001, bars):
 def test_bracket_levels_example(spark):
     assert 306.16 * 1.20 == pytest.approx(367.392)
     assert 436.01 * 1.05 == pytest.approx(457.8105)
+
+
+def test_month_summaries_give_the_same_first_touch(spark, sf001):
+    from pyspark.sql import functions as F
+    from tidemark.functions.columns import normalized_side, utc_date
+    from tidemark.operators.touches import first_touch, first_touch_by_month
+    from tidemark.sources.daily_bars import load_daily_bars
+    from tidemark.sources.tables import read_table
+    bars = load_daily_bars(spark, sf001).select("symbol", F.col("ts").alias("day"), "open", "high", "low", "close")
+    t = read_table(spark, sf001, "trades").withColumn("side", normalized_side("side")).filter(F.col("side").isNotNull())
+    buy = F.col("side") == "BUY"
+    events = t.select(F.col("trade_id").alias("event_id"), "symbol", utc_date("ts").alias("day"),
+                      (F.col("price") * F.when(buy, 0.97).otherwise(0.9)).alias("down_level"),
+                      F.lit("stop").alias("down_kind"),
+                      (F.col("price") * F.when(buy, 1.05).otherwise(1.02)).alias("up_level"),
+                      F.lit("take").alias("up_kind"), F.lit("stop").alias("tie_kind"),
+                      F.when(F.col("trade_id") % 3 == 0, F.date_add(utc_date("ts"), 40)).alias("until"))
+    a = sorted(first_touch(bars, events, "symbol", "low", "high").collect())
+    b = sorted(first_touch_by_month(bars, events, "symbol", "low", "high").collect())
+    assert a == b and len(a) > 100

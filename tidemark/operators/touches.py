@@ -106,3 +106,51 @@ def first_touch(bars: DataFrame, events: DataFrame, key: str, down_col: str, up_
         return out, s
 
     return ordered_scan(merged, ["k"], ["day", "kind", "event_id"], step, TOUCH_SCHEMA)
+
+
+def first_touch_by_month(bars: DataFrame, events: DataFrame, key: str, down_col: str, up_col: str) -> DataFrame:
+    """Same result as ``first_touch``, computed with joins over monthly summaries.
+
+    Each key's bars are summarised per calendar month (lowest ``down_col``,
+    highest ``up_col``).  An event looks at the summaries of the months after
+    its own and up to its ``until`` month (at most the calendar span, a
+    bounded expansion) to find the first month that can cross one of its
+    levels; its actual bars are then read only in its own month and in that
+    month.  Everything is an equi-join on (key, month), so a key with very
+    many events is spread across tasks instead of being scanned in one.
+    """
+    b = bars.select(F.col(key).alias("k"), "day", F.col("open").cast("double").alias("open"),
+                    F.col("close").cast("double").alias("close"),
+                    F.col(down_col).cast("double").alias("down_v"), F.col(up_col).cast("double").alias("up_v"))
+    b = b.withColumn("month", F.trunc("day", "month"))
+    summary = b.groupBy("k", "month").agg(F.min("down_v").alias("lo"), F.max("up_v").alias("hi"))
+    last_month = summary.groupBy("k").agg(F.max("month").alias("last_month"))
+    e = (events.select("event_id", F.col(key).alias("k"), "day", "down_level", "down_kind", "up_level", "up_kind",
+                       "tie_kind", "until")
+               .withColumn("own", F.trunc("day", "month"))
+               .join(last_month, "k"))
+    end = F.least(F.col("last_month"), F.coalesce(F.trunc("until", "month"), F.col("last_month")))
+    nxt = F.add_months("own", 1)
+    later = (e.withColumn("_end", end)
+              .select("event_id", "k", "own", "_end", "down_level", "up_level",
+                      F.explode(F.sequence(nxt, F.greatest(F.col("_end"), nxt), F.expr("INTERVAL 1 MONTH")))
+                       .alias("month"))
+              .filter(F.col("month") <= F.col("_end"))
+              .join(summary, ["k", "month"])
+              .filter((F.col("lo") <= F.col("down_level")) | (F.col("hi") >= F.col("up_level")))
+              .groupBy("event_id").agg(F.min("month").alias("first_month")))
+    candidates = (e.join(later, "event_id", "left")
+                   .withColumn("month", F.explode(F.array_compact(F.array("own", "first_month")))))
+    hits = (candidates.join(b.withColumnRenamed("day", "bar_day"), ["k", "month"])
+                      .filter((F.col("bar_day") > F.col("day"))
+                              & (F.col("until").isNull() | (F.col("bar_day") < F.col("until"))))
+                      .withColumn("_down", F.coalesce(F.col("down_v") <= F.col("down_level"), F.lit(False)))
+                      .withColumn("_up", F.coalesce(F.col("up_v") >= F.col("up_level"), F.lit(False)))
+                      .filter(F.col("_down") | F.col("_up")))
+    kind = (F.when(F.col("_down") & F.col("_up"), F.col("tie_kind"))
+             .when(F.col("_down"), F.col("down_kind")).otherwise(F.col("up_kind")))
+    first = hits.groupBy("event_id").agg(F.min_by(F.struct(kind.alias("hit_kind"), F.col("bar_day").alias("hit_day"),
+                                                           F.col("open").alias("hit_open"),
+                                                           F.col("close").alias("hit_close")),
+                                                  "bar_day").alias("h"))
+    return first.select(F.col("event_id").cast("long"), "h.hit_kind", "h.hit_day", "h.hit_open", "h.hit_close")

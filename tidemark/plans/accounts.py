@@ -12,7 +12,7 @@ from tidemark.functions.columns import (hour_start, normalized_side, running, sa
 from tidemark.functions import sizing
 from tidemark.operators import indicators, ledgers, metrics
 from tidemark.operators.joins import daily_asof
-from tidemark.operators.touches import first_touch
+from tidemark.operators.touches import first_touch_by_month
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.tables import read_table
 
@@ -154,7 +154,7 @@ def exit_levels(spark: SparkSession, root: str, pct: float = 0.01, reward: float
                          F.col("stop").alias("down_level"), F.lit("stop").alias("down_kind"),
                          F.col("take").alias("up_level"), F.lit("take").alias("up_kind"),
                          F.lit("stop").alias("tie_kind"), F.lit(None).cast("date").alias("until"))
-    hits = first_touch(bars, events, "symbol", "close", "close")
+    hits = first_touch_by_month(bars, events, "symbol", "close", "close")
     return (t.join(hits.withColumnRenamed("event_id", "trade_id"), "trade_id", "left")
              .select("trade_id", "side", "stop", "take", F.col("hit_day").alias("exit_ts")))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import running, series_window, utc_date
-from tidemark.operators.touches import first_touch
+from tidemark.operators.touches import first_touch_by_month
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.order_log import load_order_events
 
@@ -59,7 +59,7 @@ def bracket_exits(spark: SparkSession, root: str, take_pct: float = 0.20, stop_p
         F.when(long, F.lit("take")).otherwise(F.lit("stop")).alias("up_kind"),
         F.lit("stop").alias("tie_kind"), utc_date("_reversal").alias("until"))
     bars = load_daily_bars(spark, root).select("symbol", F.col("ts").alias("day"), "open", "high", "low", "close")
-    hits = first_touch(bars, touch_events, "symbol", "low", "high")
+    hits = first_touch_by_month(bars, touch_events, "symbol", "low", "high")
     out = e.join(hits, "event_id", "left")
     stop_fill = F.when(long, F.least("hit_open", "stop_price")).otherwise(F.greatest("hit_open", "stop_price"))
     take_fill = F.when(long, F.greatest("hit_open", "take_price")).otherwise(F.least("hit_open", "take_price"))

@@ -107,7 +107,7 @@ def stream_performance(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_alert_rows(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """First clean bar after each trade's UTC date whose close crosses the trade's stop."""
-    from tidemark.operators.touches import first_touch
+    from tidemark.operators.touches import first_touch_by_month
     t = (trades.withColumn("side", normalized_side("side"))
                .filter(F.col("side").isNotNull() & F.col("stop_loss").isNotNull())
                .dropDuplicates(["trade_id"]))
@@ -117,7 +117,7 @@ def stop_alert_rows(trades: DataFrame, bars: DataFrame) -> DataFrame:
                       F.when(~buy, F.col("stop_loss")).alias("up_level"), F.lit("stop").alias("up_kind"),
                       F.lit("stop").alias("tie_kind"), F.lit(None).cast("date").alias("until"))
     b = bars.select("symbol", F.col("ts").alias("day"), "open", "close")
-    hits = first_touch(b, events, "symbol", "close", "close")
+    hits = first_touch_by_month(b, events, "symbol", "close", "close")
     return (hits.join(t.select(F.col("trade_id").alias("event_id"), "symbol"), "event_id")
                 .select(F.col("event_id").alias("trade_id"), "symbol", F.col("hit_day").alias("hit_ts"),
                         F.col("hit_close").alias("close")))
