@@ -252,3 +252,14 @@ def test_pooled_sentiment_against_loop(spark, sf001, bars):
         k = int(np.argmax(sums))
         assert r.sentiment == ["positive", "negative", "neutral"][k]
         assert r.probability == pytest.approx(probs[k], rel=1e-9)
+
+
+def test_equity_curve_and_costs(spark, sf001, bars):
+    curve = strategy_runs.equity_curve(spark, sf001).toPandas()
+    perf = _by_key(equity_research.strategy_performance(spark, sf001), ["symbol"])
+    for sym, g in curve.groupby("symbol"):
+        g = g.sort_values("ts")
+        assert g.equity.iloc[-1] - 1 == pytest.approx(perf[(sym,)].total_return, rel=1e-9)
+        assert g.drawdown.min() == pytest.approx(min(perf[(sym,)].max_drawdown, 0.0), rel=1e-9, abs=1e-12)
+    costs = strategy_runs.transaction_costs(spark, sf001).toPandas()
+    assert (costs.cost.dropna() >= 0).all() and len(costs) == len(curve)

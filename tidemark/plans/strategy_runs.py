@@ -153,3 +153,29 @@ def run_strategies(bars: DataFrame, registry: dict[str, StrategyFn] | None = Non
 def apply_strategies(spark: SparkSession, root: str) -> DataFrame:
     """Built-in crossover and RSI signals for every clean bar, in long form."""
     return run_strategies(load_daily_bars(spark, root))
+
+
+def equity_curve(spark: SparkSession, root: str, short: int = 20, long: int = 50) -> DataFrame:
+    """Per bar: the 20/50 trend position's return and its running compounded equity (from 1).
+
+    strategy_ret = previous bar's position x this bar's return (NULL on the
+    first bar); equity = running product of (1 + strategy_ret), skipping NULLs;
+    drawdown = equity / running peak - 1.
+    """
+    from tidemark.operators.indicators import with_returns
+    bars = signals.ma_trend_signal(with_returns(load_daily_bars(spark, root)), short=short, long=long,
+                                   name="position")
+    w = series_window(["symbol"])
+    s = F.lag("position", 1).over(w) * F.col("ret")
+    out = bars.withColumn("strategy_ret", s)
+    growth = F.coalesce(1 + F.col("strategy_ret"), F.lit(1.0))
+    out = out.withColumn("equity", F.product(growth).over(running(w)))
+    out = out.withColumn("drawdown", F.col("equity") / F.max("equity").over(running(w)) - 1)
+    return out.select("symbol", "ts", "position", "strategy_ret", "equity", "drawdown")
+
+
+def transaction_costs(spark: SparkSession, root: str, rate: float = 0.001) -> DataFrame:
+    """Per bar: cost of changing the 10% stop/take position (|change| x close x rate) and its running total."""
+    bars = signals.ma_trend_signal(load_daily_bars(spark, root), name="raw")
+    return ledgers.stop_take_positions(bars, ["symbol"], cost_rate=rate).select(
+        "symbol", "ts", "position", "cost", "total_cost")
