@@ -156,3 +156,28 @@ def test_bar_signals_and_alerts_equal_windows_over_closed_bars(spark, data_root,
     alerts = spark.read.parquet(run_dir + "/alerts")
     want_alerts = with_range_volatility(bars, keys).filter(F.col("range_vol") > 0.05)
     assert sorted(alerts.select(*keys, "ts").collect()) == sorted(want_alerts.select(*keys, "ts").collect())
+
+
+def test_circuit_breaker_stream_equals_batch_with_late_ticks(spark, scratch):
+    from tidemark.plans.crypto import previous_tick
+    schema = SCHEMAS["ticks"]
+    day = 60 * 24
+    early = [_tick(1, "AAA/USDT", "v1", 10, 100.0), _tick(2, "AAA/USDT", "v2", 20, 101.0),
+             _tick(3, "AAA/USDT", "v1", day + 5, 115.0), _tick(4, "BBB/USDT", "v1", 30, 5.0)]
+    late = [_tick(5, "AAA/USDT", "v1", day - 30, 113.0, late_minutes=300), _tick(6, "AAA/USDT", "v2", 40, 80.0),
+            _tick(3, "AAA/USDT", "v1", day + 5, 115.0), _tick(7, "BBB/USDT", "v1", 50, 0.0)]
+    src = os.path.join(scratch, "ticks")
+    os.makedirs(src)
+    _write_parts(spark, [early], schema, src)
+    run_dir = os.path.join(scratch, "run")
+    first = jobs.breaker_run(spark, src, run_dir, max_files=1).collect()
+    _write_parts(spark, [early, late], schema, src)
+    got = sorted(jobs.breaker_run(spark, src, run_dir, max_files=1).collect())
+    raw = spark.createDataFrame(early + late, schema).dropDuplicates(["tick_id"])
+    raw = raw.filter(F.col("price") > 0).select("tick_id", "symbol", "ts", "price")
+    t = previous_tick(raw)
+    want = t.filter(F.col("ref_price").isNotNull() & (F.abs(F.col("price") / F.col("ref_price") - 1) > 0.1))
+    want = sorted(want.select("symbol", "ts", "tick_id", "price", "ref_price",
+                              (F.col("ts") + F.expr("INTERVAL 1 HOURS")).alias("blocked_until")).collect())
+    assert [r.tick_id for r in first] == [3]
+    assert got == want and sorted(r.tick_id for r in got) == [5, 6]

@@ -165,3 +165,64 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if "://" not in path and not os.path.exists(local):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def breaker_run(spark: SparkSession, ticks_path: str, run_dir: str, max_files: int | None = None,
+                limit: float = 0.1) -> DataFrame:
+    """Run (or resume) the price circuit breaker over a tick stream.
+
+    Ticks are stored by (symbol, UTC day).  A batch recomputes the days it
+    touched and, for each, the next stored day of the pair (whose first
+    print's reference may have changed); each recomputation reads those days
+    plus the pair's latest earlier day for the carried price.  Late and
+    repeated ticks therefore give the same final breaches as the batch job.
+    """
+    from pyspark.sql import Window
+    from tidemark.plans.crypto import previous_tick
+    from tidemark.sources.market_feeds import clean_ticks
+    store, out = run_dir + "/ticks", run_dir + "/breaches"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch.isEmpty():
+            return
+        batch.withColumn("day", utc_date("ts")).write.mode("append").partitionBy("symbol", "day").parquet(store)
+        stored = session.read.parquet(store)
+        days = stored.select("symbol", "day").distinct()
+        w = Window.partitionBy("symbol").orderBy("day")
+        days = (days.withColumn("prev_day", F.lag("day", 1).over(w))
+                    .withColumn("next_day", F.lead("day", 1).over(w)))
+        touched = batch.select("symbol", utc_date("ts").alias("day")).distinct()
+        targets = (touched.join(days, ["symbol", "day"])
+                          .select("symbol", F.explode(F.array_compact(F.array("day", "next_day"))).alias("day"))
+                          .distinct())
+        needed = (targets.join(days, ["symbol", "day"])
+                         .select("symbol", F.explode(F.array_compact(F.array("day", "prev_day"))).alias("day"))
+                         .distinct())
+        ticks = clean_ticks(stored.join(needed, ["symbol", "day"]).drop("day")).select("tick_id", "symbol", "ts",
+                                                                                       "price")
+        priced = previous_tick(ticks).join(targets, ["symbol", "day"])
+        breach = F.abs(F.col("price") / F.col("ref_price") - 1) > limit
+        result = (priced.filter(F.col("ref_price").isNotNull() & breach)
+                        .select("symbol", "day", "ts", "tick_id", "price", "ref_price",
+                                (F.col("ts") + F.expr("INTERVAL 1 HOURS")).alias("blocked_until")))
+        # Write every target day, also those left without breaches, so stale rows are replaced.
+        empty_days = targets.join(result.select("symbol", "day").distinct(), ["symbol", "day"], "left_anti")
+        placeholders = empty_days.select("symbol", "day", F.lit(None).cast("timestamp").alias("ts"),
+                                         F.lit(None).cast("long").alias("tick_id"),
+                                         F.lit(None).cast("double").alias("price"),
+                                         F.lit(None).cast("double").alias("ref_price"),
+                                         F.lit(None).cast("timestamp").alias("blocked_until"))
+        (result.unionByName(placeholders).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy("symbol", "day").parquet(out))
+
+    run_foreach_batch(read_stream(spark, ticks_path, "ticks", max_files), handle, run_dir + "/ckpt")
+    return _read_or_empty(spark, out, "ts timestamp, tick_id long, price double, ref_price double, "
+                                      "blocked_until timestamp, symbol string, day date").filter(
+        F.col("tick_id").isNotNull()).select("symbol", "ts", "tick_id", "price", "ref_price", "blocked_until")
+
+
+def stream_circuit_breaker(spark: SparkSession, root: str) -> DataFrame:
+    """Circuit-breaker breaches from the tick stream; the final table equals the batch definition."""
+    run_dir = scratch_path(spark, "circuit-breaker")
+    return breaker_run(spark, stream_path(root, "ticks"), run_dir)
