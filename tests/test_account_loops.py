@@ -94,7 +94,6 @@ def test_trade_stats_worked_example(spark):
 
 def test_adapt_weights_worked_example(spark, sf001):
     out = accounts.adapt_weights(spark, sf001).toPandas()
-    first_bad = out[out.win_rate < 0.5].groupby("account_id").head(1)
     assert ((out[["w_ensemble", "w_sequence", "w_policy", "w_adaptive"]].sum(axis=1) - 1).abs() < 1e-12).all()
     t = _pq(sf001, "trades")
     t["day"] = _utc(t["ts"]).dt.date
@@ -108,7 +107,9 @@ def test_adapt_weights_worked_example(spark, sf001):
             w = w / w.sum()
             assert r.win_rate == pytest.approx(rate)
             assert [r.w_ensemble, r.w_sequence, r.w_policy, r.w_adaptive] == pytest.approx(list(w), rel=1e-9)
-    assert len(first_bad) >= 0
+    # Worked example: one bad day from the start weights.
+    w = np.array([0.3, 0.2, 0.2, 0.3]) * np.array([0.9, 1.1, 1.1, 1.1])
+    assert list(w / w.sum()) == pytest.approx([0.2596, 0.2115, 0.2115, 0.3173], abs=1e-4)
 
 
 def test_order_acceptance(spark, sf001):
@@ -257,9 +258,27 @@ def test_atm_implied_vol_rules(spark, sf001, bars):
         assert r.call_strike == best.strike
 
 
-def test_bracket_levels_example(spark):
-    assert 306.16 * 1.20 == pytest.approx(367.392)
-    assert 436.01 * 1.05 == pytest.approx(457.8105)
+def test_bracket_worked_cases(spark):
+    import datetime as dt
+    from tidemark.operators.touches import first_touch_by_month
+    # Made-up bars and entries for the test: a long that hits its take, shorts gapping through their stops.
+    bars = spark.createDataFrame([
+        ("AAA", dt.date(2024, 1, 2), 306.0, 310.0, 300.0, 305.0),
+        ("AAA", dt.date(2024, 1, 3), 330.0, 370.0, 329.0, 369.0),
+        ("BBB", dt.date(2024, 1, 2), 440.0, 445.0, 430.0, 440.0),
+        ("BBB", dt.date(2024, 1, 3), 460.02, 465.0, 455.0, 462.0)],
+        "symbol string, day date, open double, high double, low double, close double")
+    events = spark.createDataFrame([
+        (1, "AAA", dt.date(2024, 1, 1), 306.16 * 0.95, "stop", 306.16 * 1.20, "take", "stop", None),
+        (2, "BBB", dt.date(2024, 1, 2), 431.75 * 0.80, "take", 453.34, "stop", "stop", None),
+        (3, "BBB", dt.date(2024, 1, 2), 438.00 * 0.80, "take", 459.90, "stop", "stop", None)],
+        "event_id long, symbol string, day date, down_level double, down_kind string, up_level double, "
+        "up_kind string, tie_kind string, until date")
+    hits = {r.event_id: r for r in first_touch_by_month(bars, events, "symbol", "low", "high").collect()}
+    assert 306.16 * 1.20 == pytest.approx(367.392) and 436.01 * 1.05 == pytest.approx(457.8105)
+    assert hits[1].hit_kind == "take" and hits[1].hit_day == dt.date(2024, 1, 3)
+    assert hits[2].hit_kind == "stop" and max(hits[2].hit_open, 453.34) == pytest.approx(460.02)
+    assert hits[3].hit_kind == "stop" and max(hits[3].hit_open, 459.90) == pytest.approx(460.02)
 
 
 def test_month_summaries_give_the_same_first_touch(spark, sf001):
