@@ -299,3 +299,25 @@ def test_month_summaries_give_the_same_first_touch(spark, sf001):
     a = sorted(first_touch(bars, events, "symbol", "low", "high").collect())
     b = sorted(first_touch_by_month(bars, events, "symbol", "low", "high").collect())
     assert a == b and len(a) > 100
+
+
+def test_haircut_worked_case(spark):
+    holdings = spark.createDataFrame([(1, s, 100.0) for s in "ABCD"], "account_id long, symbol string, quantity double")
+    corr = spark.createDataFrame([("A", "B", 0.9), ("A", "C", 0.8), ("B", "C", 0.1), ("A", "D", 0.2),
+                                  ("B", "D", None), ("C", "D", 0.7)], "a string, b string, corr double")
+    got = {r.symbol: r.factor for r in accounts.haircut_correlated(holdings, corr).collect()}
+    assert got == pytest.approx({"A": 0.512, "B": 0.64, "C": 0.64, "D": 1.0})
+
+
+def test_sizing_worked_cases(spark):
+    from pyspark.sql import functions as F
+    from tidemark.functions import sizing
+    df = spark.createDataFrame([(100000.0, 323.35, 320.0, 0.02)], "bal double, price double, stop double, vol double")
+    r = df.select(sizing.size_by_cash(F.col("bal"), F.col("price")).alias("cash"),
+                  sizing.size_by_risk(F.col("bal"), F.col("price"), F.col("stop")).alias("risk"),
+                  sizing.size_by_volatility(F.col("bal"), F.col("vol"), F.col("price")).alias("vol")).collect()[0]
+    assert r.cash == 155
+    assert r.risk == pytest.approx(min(1000 / 3.35, 10000 / 323.35))
+    assert r.vol == min(int(2000 / (0.02 * 323.35)), 10000)
+    stop, take = sizing.exit_levels(F.lit(291.02), F.lit("BUY"), 0.05, 1.0)
+    assert df.select(stop.alias("s"), take.alias("t")).collect()[0].s == pytest.approx(276.469)

@@ -400,12 +400,13 @@ def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
                 .select("account_id", "symbol", "a.rule", "a.observed", "a.threshold"))
 
 
-def correlation_haircut(spark: SparkSession, root: str, limit: float = 0.7, cut: float = 0.8) -> DataFrame:
-    """Cut holdings correlated above 0.7 with k >= 1 other holdings of the account by 0.8 ** (k + 1)."""
-    from tidemark.plans.equity_research import covariance_matrix
-    corr = covariance_matrix(spark, root).filter(F.col("a") != F.col("b")).select("a", "b", "corr")
-    both_ways = corr.unionByName(corr.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
-    holdings = latest_holdings(spark, root).select("account_id", "symbol", "quantity")
+def haircut_correlated(holdings: DataFrame, corr: DataFrame, limit: float = 0.7, cut: float = 0.8) -> DataFrame:
+    """k = other held symbols of the account with corr > limit; factor = cut ** (k + 1) when k >= 1, else 1.
+
+    holdings: (account_id, symbol, quantity); corr: pairs (a, b, corr) in either order.
+    """
+    pairs = corr.filter(F.col("a") != F.col("b")).select("a", "b", "corr")
+    both_ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "corr")).distinct()
     held = holdings.filter(F.col("quantity") != 0)
     peers = (holdings.join(both_ways.filter(F.col("corr") > limit), holdings["symbol"] == both_ways["a"])
                      .join(held.select("account_id", F.col("symbol").alias("b")), ["account_id", "b"])
@@ -416,6 +417,14 @@ def correlation_haircut(spark: SparkSession, root: str, limit: float = 0.7, cut:
                       (F.col("quantity") * factor).alias("adjusted_quantity"))
 
 
+def correlation_haircut(spark: SparkSession, root: str, limit: float = 0.7, cut: float = 0.8) -> DataFrame:
+    """Cut holdings correlated above 0.7 with k >= 1 other holdings of the account by 0.8 ** (k + 1)."""
+    from tidemark.plans.equity_research import covariance_matrix
+    corr = covariance_matrix(spark, root).select("a", "b", "corr")
+    holdings = latest_holdings(spark, root).select("account_id", "symbol", "quantity")
+    return haircut_correlated(holdings, corr, limit, cut)
+
+
 def account_moments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Value weights of held symbols, daily means, and pairwise daily covariances of the universe."""
     bars = load_daily_bars(spark, root)
