@@ -23,12 +23,25 @@ def test_trade_report_append_is_idempotent(spark, sf001):
     valid = trades.filter(F.upper(F.trim("side")).isin("BUY", "SELL")).count()
     assert first == valid and second == 0
     lines = []
-    for path in glob.glob(os.path.join(report, "*.csv")):
+    for path in glob.glob(os.path.join(report, "batch=*", "*.csv")):
         with open(path) as fh:
             lines.extend(line for line in fh if line.strip())
     assert len(lines) == valid
     assert all(len(line.rstrip("\n").split(",")) == 5 for line in lines)
     assert not any(line.startswith("ts,") for line in lines)
+    # An interrupted append (report written, ledger not) is redone under the same batch number.
+    import shutil
+    more = trades.limit(5).withColumn("trade_id", F.col("trade_id") + 10**15)
+    ledger_parts = sorted(glob.glob(os.path.join(ledger, "batch=*")))
+    assert accounts.append_trade_report(more, report, ledger) == more.filter(
+        F.upper(F.trim("side")).isin("BUY", "SELL")).count()
+    new_part = sorted(set(glob.glob(os.path.join(ledger, "batch=*"))) - set(ledger_parts))[0]
+    shutil.rmtree(new_part)
+    redo = accounts.append_trade_report(more, report, ledger)
+    assert redo == more.filter(F.upper(F.trim("side")).isin("BUY", "SELL")).count()
+    total = sum(1 for path in glob.glob(os.path.join(report, "batch=*", "*.csv"))
+                for line in open(path) if line.strip())
+    assert total == valid + redo
 
 
 def test_candles_split_into_bars_and_quarantine(spark, data_root):

@@ -89,25 +89,29 @@ def trade_report_rows(trades: DataFrame) -> DataFrame:
 def append_trade_report(trades: DataFrame, report_dir: str, ledger_dir: str) -> int:
     """Append unreported valid trades to a headerless CSV report, exactly once per trade_id.
 
-    The ids already appended are kept in a Parquet ledger beside the report.
-    New rows are written to the ledger first and the report is derived from
-    the ledger's new files, so a retried or restarted append neither skips
+    Each append is a numbered batch: its report lines go to
+    ``report_dir/batch=<n>`` and its trade ids to ``ledger_dir/batch=<n>``,
+    both written in overwrite mode, the ledger last.  A batch counts as
+    done once its ledger part exists; an interrupted append is redone under
+    the same number with the same rows, so a retry or restart neither skips
     nor repeats a trade.  Returns the number of rows appended.
     """
     spark = trades.sparkSession
     rows = trade_report_rows(trades)
     try:
-        done = spark.read.parquet(ledger_dir).select("trade_id")
-        fresh = rows.join(done, "trade_id", "left_anti")
+        done = spark.read.parquet(ledger_dir)
+        last = done.agg(F.max("batch")).collect()[0][0]
+        fresh = rows.join(done.select("trade_id"), "trade_id", "left_anti")
     except Exception:
-        fresh = rows
+        last, fresh = None, rows
+    batch = 0 if last is None else int(last) + 1
     fresh = fresh.dropDuplicates(["trade_id"]).cache()
     n = fresh.count()
     if n:
-        fresh.write.mode("append").parquet(ledger_dir)
         (fresh.select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").alias("ts"), "symbol", "side",
                       "quantity", "price")
-              .write.mode("append").option("header", False).csv(report_dir))
+              .write.mode("overwrite").option("header", False).csv(f"{report_dir}/batch={batch}"))
+        fresh.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch}")
     fresh.unpersist()
     return n
 
