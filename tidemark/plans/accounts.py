@@ -400,8 +400,10 @@ def threshold_alerts(spark: SparkSession, root: str) -> DataFrame:
         F.struct(F.lit("var").alias("rule"), F.abs("var").alias("observed"), F.col("var_limit").alias("threshold"),
                  (F.abs("var") > F.col("var_limit")).alias("hit")))).alias("a"))
     both = sym_rules.unionByName(acct_rules)
-    return (both.filter(F.coalesce(F.col("a.hit"), F.lit(False)))
-                .select("account_id", "symbol", "a.rule", "a.observed", "a.threshold"))
+    alerts = (both.filter(F.coalesce(F.col("a.hit"), F.lit(False)))
+                  .select("account_id", "symbol", "a.rule", "a.observed", "a.threshold"))
+    from tidemark.sources.sinks import publish
+    return publish(spark, alerts, "threshold_alerts")
 
 
 def haircut_correlated(holdings: DataFrame, corr: DataFrame, limit: float = 0.7, cut: float = 0.8) -> DataFrame:
@@ -492,4 +494,5 @@ def signals_to_orders(spark: SparkSession, root: str) -> DataFrame:
         F.when(buy, "BUY").when(sell, "SELL").alias("side"),
         F.when(buy, F.col("_size")).when(sell, F.col("quantity")).cast("long").alias("quantity"),
         F.col("close").alias("price"))
-    return orders.filter(F.col("side").isNotNull())
+    from tidemark.sources.sinks import publish
+    return publish(spark, orders.filter(F.col("side").isNotNull()), "orders")

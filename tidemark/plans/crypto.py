@@ -14,8 +14,18 @@ from tidemark.sources.tables import read_table
 
 
 def ingest_exchange_candles(spark: SparkSession, root: str) -> DataFrame:
-    """Candle pages landed as one clean hourly bar table (latest fetch per candle, invalid ones out)."""
-    return load_candles(spark, root)
+    """Candle pages landed as one clean hourly bar table (latest fetch per candle, invalid ones out).
+
+    The bars are written partitioned by UTC date and the rejected candles, with
+    their reason, beside them; a rerun replaces both.
+    """
+    from tidemark.functions.columns import utc_date
+    from tidemark.sources.market_feeds import quarantined_candles
+    from tidemark.sources.sinks import publish
+    bars = load_candles(spark, root).withColumn("date", utc_date("ts"))
+    bad = quarantined_candles(read_table(spark, root, "candles"))
+    out = publish(spark, bars, "hourly_bars", partition_by=["date"], extra={"quarantine": bad})
+    return out.drop("date")
 
 
 def latest_bars(spark: SparkSession, root: str, recent: int = 24, window: int = 100) -> DataFrame:
@@ -157,5 +167,7 @@ def rebalance_orders(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("k", F.count(F.lit(1)).over(acct)))
     target = F.col("capital") / F.col("k") / F.col("price")
     order = target - F.col("quantity")
-    return pos.select("account_id", "symbol", "quantity", "price", target.alias("target"), order.alias("order_qty"),
-                      F.when(order > 0, "buy").when(order < 0, "sell").otherwise("none").alias("side"))
+    orders = pos.select("account_id", "symbol", "quantity", "price", target.alias("target"), order.alias("order_qty"),
+                        F.when(order > 0, "buy").when(order < 0, "sell").otherwise("none").alias("side"))
+    from tidemark.sources.sinks import publish
+    return publish(spark, orders, "rebalance_orders")

@@ -17,8 +17,13 @@ from tidemark.sources.daily_bars import BAR_COLUMNS, load_daily_bars
 
 
 def load_daily_bars_job(spark: SparkSession, root: str) -> DataFrame:
-    """The clean daily bar table every other daily job reads."""
-    return load_daily_bars(spark, root).select(*BAR_COLUMNS)
+    """The clean daily bar table every other daily job reads, written with its quarantine."""
+    from tidemark.sources.daily_bars import quarantined_daily_bars
+    from tidemark.sources.sinks import publish
+    from tidemark.sources.tables import read_table
+    raw = read_table(spark, root, "daily_bars")
+    clean = load_daily_bars(spark, root).select(*BAR_COLUMNS)
+    return publish(spark, clean, "clean_daily_bars", extra={"quarantine": quarantined_daily_bars(raw)})
 
 
 def bar_returns(spark: SparkSession, root: str) -> DataFrame:

@@ -133,8 +133,9 @@ def preset_features(bars: DataFrame, preset: str = "regime") -> DataFrame:
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The regime feature preset per bar, keeping only rows where every feature is defined."""
+    from tidemark.sources.sinks import publish
     feats = feature_rows(load_daily_bars(spark, root)).select("symbol", "ts", *FEATURE_COLUMNS)
-    return feats.dropna(subset=FEATURE_COLUMNS)
+    return publish(spark, feats.dropna(subset=FEATURE_COLUMNS), "feature_table")
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:

@@ -33,8 +33,11 @@ def polarity(text: Column, positive: list[str] = POSITIVE_WORDS, negative: list[
 
 
 def news_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """One row per article of every valid news response."""
-    return load_articles(spark, root)
+    """One row per article of every valid news response, written with the quarantined responses."""
+    from tidemark.sources.news import quarantined_news
+    from tidemark.sources.sinks import publish
+    bad = quarantined_news(read_table(spark, root, "news"))
+    return publish(spark, load_articles(spark, root), "articles", extra={"quarantine": bad})
 
 
 def news_polarity(spark: SparkSession, root: str) -> DataFrame:

@@ -12,8 +12,12 @@ from tidemark.sources.order_log import load_order_events
 
 
 def ingest_order_log(spark: SparkSession, root: str) -> DataFrame:
-    """The broker order log as typed UTC events with a sequence number."""
-    return load_order_events(spark, root)
+    """The broker order log as typed UTC events with a sequence number, written with its quarantine."""
+    from tidemark.sources.order_log import quarantined_order_lines
+    from tidemark.sources.sinks import publish
+    from tidemark.sources.tables import read_table
+    bad = quarantined_order_lines(read_table(spark, root, "order_events"))
+    return publish(spark, load_order_events(spark, root), "order_events", extra={"quarantine": bad})
 
 
 def fill_positions(spark: SparkSession, root: str) -> DataFrame:

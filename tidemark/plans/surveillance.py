@@ -93,5 +93,14 @@ def write_findings(findings: DataFrame, path: str, run_date: str) -> None:
 
 
 def compliance_check(spark: SparkSession, root: str) -> DataFrame:
-    """The daily regulatory check: every finding of the four rules as one table."""
-    return compliance_findings(spark, root)
+    """The daily regulatory check: every finding of the four rules as one table.
+
+    The findings are written under the run date (the latest bar date), so a
+    rerun for the same date replaces its findings.
+    """
+    from tidemark.session import scratch_path
+    findings = compliance_findings(spark, root)
+    run_date = load_daily_bars(spark, root).agg(F.max("ts")).collect()[0][0]
+    path = scratch_path(spark, "compliance")
+    write_findings(findings, path, str(run_date))
+    return spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date)).select(*findings.columns)
