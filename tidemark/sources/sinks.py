@@ -22,4 +22,5 @@ def publish(spark: SparkSession, table: DataFrame, name: str, partition_by: list
     writer.parquet(f"{base}/{name}")
     for side_name, side in (extra or {}).items():
         side.write.mode("overwrite").parquet(f"{base}/{side_name}")
-    return spark.read.parquet(f"{base}/{name}").select(*table.columns)
+    # The declared schema also reads back an empty table (no data files) correctly.
+    return spark.read.schema(table.schema).parquet(f"{base}/{name}").select(*table.columns)
