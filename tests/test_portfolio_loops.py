@@ -255,3 +255,17 @@ def test_bracket_exits_against_loop(spark, sf001, bars):
             assert np.allclose(mine.exit_price, price)
         checked += 1
     assert checked > 0
+
+
+def test_portfolio_stats_match_weights(spark, sf001, bars):
+    stats = {r.portfolio: r for r in allocation.portfolio_stats(spark, sf001).collect()}
+    w = allocation.max_sharpe_weights(spark, sf001).toPandas()
+    assert stats["max_sharpe"].sharpe == pytest.approx(w.sharpe.iloc[0], rel=1e-9)
+    x = bars.pivot(index="ts", columns="symbol", values="ret")
+    n = x.shape[1]
+    eq = np.full(n, 1.0 / n)
+    mu = (x.mean() * 252).to_numpy()
+    cov = (x.cov() * 252).to_numpy()
+    assert stats["equal_weight"].port_return == pytest.approx(eq @ mu, rel=1e-9)
+    assert stats["equal_weight"].port_vol == pytest.approx(math.sqrt(eq @ cov @ eq), rel=1e-8)
+    assert stats["max_sharpe"].sharpe >= stats["equal_weight"].sharpe

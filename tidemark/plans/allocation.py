@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,3 +174,37 @@ def weighted_backtest_return(spark: SparkSession, root: str) -> DataFrame:
     return (ma.join(rsi, "symbol").join(weights, "symbol", "left")
               .select("symbol", avg.alias("avg_return_pct"), "weight",
                       (avg * F.col("weight") + 0.0).alias("weighted_return_pct")))
+
+
+def portfolio_statistics(weights: DataFrame, moments: DataFrame, rf: float = RISK_FREE,
+                         portfolio: str = "portfolio") -> DataFrame:
+    """Expected return w'mu, volatility sqrt(w' cov w) and Sharpe (return - rf) / volatility per portfolio.
+
+    weights: (portfolio, symbol, weight); moments: pair table (a, b, cov, mu_a) with a <= b.  The quadratic
+    form joins the weights to both ends of every pair of the portfolio's own symbols.
+    """
+    cov = moments.select("a", "b", "cov")
+    both = cov.unionByName(cov.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"),
+                                                                        F.col("a").alias("b"), "cov"))
+    mu = moments.filter(F.col("a") == F.col("b")).select(F.col("a").alias("symbol"), F.col("mu_a").alias("mu"))
+    ret = weights.join(mu, "symbol").groupBy(portfolio).agg(F.sum(F.col("weight") * F.col("mu")).alias("port_return"))
+    wa = weights.select(portfolio, F.col("symbol").alias("a"), F.col("weight").alias("wa"))
+    wb = weights.select(portfolio, F.col("symbol").alias("b"), F.col("weight").alias("wb"))
+    var = (wa.join(wb, portfolio).join(both, ["a", "b"])
+             .groupBy(portfolio).agg(F.sum(F.col("wa") * F.col("wb") * F.col("cov")).alias("_var")))
+    vol = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))
+    return (ret.join(var, portfolio)
+               .select(portfolio, "port_return", vol.alias("port_vol"),
+                       F.when(vol > 0, (F.col("port_return") - rf) / vol).alias("sharpe")))
+
+
+def portfolio_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Return, volatility and Sharpe of the equal-weight and the maximum-Sharpe equity portfolios."""
+    moments = covariance_matrix(spark, root)
+    symbols = moments.filter(F.col("a") == F.col("b")).select(F.col("a").alias("symbol"))
+    # One row per instrument of the universe: the equal weight is 1 / universe size.
+    equal = symbols.withColumn("weight", F.lit(1.0) / F.count(F.lit(1)).over(Window.partitionBy(F.lit(0))))
+    best = max_sharpe_rows(moments).select("symbol", "weight")
+    weights = (equal.withColumn("portfolio", F.lit("equal_weight"))
+                    .unionByName(best.withColumn("portfolio", F.lit("max_sharpe"))))
+    return portfolio_statistics(weights, moments)
