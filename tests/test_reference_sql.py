@@ -38,6 +38,8 @@ CASES = [
     ("pump_and_dump", surveillance.pump_and_dump, q.PUMP_AND_DUMP_SQL, ["symbol", "ts"]),
     ("volume_spike_buys", surveillance.volume_spike_buys, q.VOLUME_SPIKE_BUYS_SQL, ["symbol", "ts"]),
     ("news_polarity", news.news_polarity, q.NEWS_POLARITY_SQL, ["symbol"]),
+    ("trade_report_append", accounts.trade_report_append, q.TRADE_REPORT_APPEND_SQL, ["trade_id"]),
+    ("exit_levels", accounts.exit_levels, q.EXIT_LEVELS_SQL, ["trade_id"]),
 ]
 
 

@@ -380,3 +380,27 @@ SELECT s.symbol, coalesce(p.articles, 0) AS articles, coalesce(p.title_polarity,
        coalesce(p.full_polarity, 0) AS full_polarity
 FROM (SELECT DISTINCT symbol FROM clean) s LEFT JOIN per p ON p.symbol = s.symbol
 """
+
+TRADE_REPORT_APPEND_SQL = """
+SELECT trade_id, ts, symbol, upper(trim(side)) AS side, CAST(round_even(quantity, 0) AS BIGINT) AS quantity, price
+FROM trades WHERE upper(trim(side)) IN ('BUY', 'SELL')
+"""
+
+EXIT_LEVELS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+t AS (
+  SELECT trade_id, symbol, upper(trim(side)) AS side, price, CAST(timezone('UTC', ts) AS DATE) AS day
+  FROM trades WHERE upper(trim(side)) IN ('BUY', 'SELL')
+),
+l AS (
+  SELECT *, CASE WHEN side = 'BUY' THEN price * 0.99 ELSE price * 1.01 END AS stop FROM t
+),
+lv AS (
+  SELECT *, CASE WHEN side = 'BUY' THEN price + 2 * (price - stop) ELSE price - 2 * (stop - price) END AS take FROM l
+)
+SELECT lv.trade_id, lv.side, lv.stop, lv.take,
+  CASE WHEN lv.side = 'BUY' THEN
+    (SELECT min(c.ts) FROM clean c WHERE c.symbol = lv.symbol AND c.ts > lv.day
+                                      AND (c.close <= lv.stop OR c.close >= lv.take)) END AS exit_ts
+FROM lv
+"""
