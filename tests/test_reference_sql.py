@@ -40,6 +40,7 @@ CASES = [
     ("news_polarity", news.news_polarity, q.NEWS_POLARITY_SQL, ["symbol"]),
     ("trade_report_append", accounts.trade_report_append, q.TRADE_REPORT_APPEND_SQL, ["trade_id"]),
     ("exit_levels", accounts.exit_levels, q.EXIT_LEVELS_SQL, ["trade_id"]),
+    ("var_scale", accounts.var_scale, q.VAR_SCALE_SQL, ["account_id", "symbol"]),
 ]
 
 

@@ -404,3 +404,30 @@ SELECT lv.trade_id, lv.side, lv.stop, lv.take,
                                       AND (c.close <= lv.stop OR c.close >= lv.take)) END AS exit_ts
 FROM lv
 """
+
+VAR_SCALE_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (
+  SELECT symbol, ts, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS ret FROM clean
+),
+last AS (SELECT symbol, arg_max(close, ts) AS lc FROM clean GROUP BY symbol),
+h AS (SELECT DISTINCT account_id, symbol, quantity, as_of FROM holdings),
+latest AS (
+  SELECT h.* FROM h JOIN (SELECT account_id, max(as_of) AS m FROM h GROUP BY account_id) x
+    ON x.account_id = h.account_id AND x.m = h.as_of
+),
+w AS (
+  SELECT l.account_id, l.symbol, l.quantity,
+         l.quantity * last.lc / sum(abs(l.quantity * last.lc)) OVER (PARTITION BY l.account_id) AS w
+  FROM latest l LEFT JOIN last ON last.symbol = l.symbol
+),
+pr AS (
+  SELECT w.account_id, r.ts, sum(coalesce(w.w, 0) * coalesce(r.ret, 0)) AS pr
+  FROM w JOIN r ON r.symbol = w.symbol WHERE w.quantity <> 0 GROUP BY w.account_id, r.ts
+),
+v AS (SELECT account_id, quantile_cont(pr, 0.05) AS var FROM pr GROUP BY account_id)
+SELECT w.account_id, w.symbol, v.var,
+  CASE WHEN abs(v.var) > 0.02 THEN 0.02 / abs(v.var) ELSE 1.0 END AS factor,
+  w.quantity * CASE WHEN abs(v.var) > 0.02 THEN 0.02 / abs(v.var) ELSE 1.0 END AS scaled_quantity
+FROM w LEFT JOIN v ON v.account_id = w.account_id
+"""
