@@ -41,6 +41,7 @@ CASES = [
     ("trade_report_append", accounts.trade_report_append, q.TRADE_REPORT_APPEND_SQL, ["trade_id"]),
     ("exit_levels", accounts.exit_levels, q.EXIT_LEVELS_SQL, ["trade_id"]),
     ("var_scale", accounts.var_scale, q.VAR_SCALE_SQL, ["account_id", "symbol"]),
+    ("adapt_weights", accounts.adapt_weights, q.ADAPT_WEIGHTS_SQL, ["account_id", "day"]),
 ]
 
 

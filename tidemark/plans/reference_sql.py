@@ -431,3 +431,35 @@ SELECT w.account_id, w.symbol, v.var,
   w.quantity * CASE WHEN abs(v.var) > 0.02 THEN 0.02 / abs(v.var) ELSE 1.0 END AS scaled_quantity
 FROM w LEFT JOIN v ON v.account_id = w.account_id
 """
+
+ADAPT_WEIGHTS_SQL = """
+WITH RECURSIVE d AS (
+  SELECT account_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS n,
+         count(*) FILTER (WHERE profit > 0) AS wins
+  FROM trades GROUP BY 1, 2
+),
+c AS (
+  SELECT account_id, day, sum(wins) OVER w / sum(n) OVER w AS win_rate,
+         row_number() OVER (PARTITION BY account_id ORDER BY day) AS k
+  FROM d WINDOW w AS (PARTITION BY account_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+steps AS (
+  SELECT account_id, day, k, win_rate,
+    e / (e + s + p + a) AS w_ensemble, s / (e + s + p + a) AS w_sequence,
+    p / (e + s + p + a) AS w_policy, a / (e + s + p + a) AS w_adaptive
+  FROM (SELECT *, CASE WHEN win_rate < 0.5 THEN 0.3 * 0.9 ELSE 0.3 * 1.1 END AS e,
+               CASE WHEN win_rate < 0.5 THEN 0.2 * 1.1 ELSE 0.2 * 0.9 END AS s,
+               CASE WHEN win_rate < 0.5 THEN 0.2 * 1.1 ELSE 0.2 * 0.9 END AS p,
+               CASE WHEN win_rate < 0.5 THEN 0.3 * 1.1 ELSE 0.3 * 0.9 END AS a
+        FROM c WHERE k = 1) first
+  UNION ALL
+  SELECT c.account_id, c.day, c.k, c.win_rate,
+    e / (e + s + p + a), s / (e + s + p + a), p / (e + s + p + a), a / (e + s + p + a)
+  FROM (SELECT c.*, CASE WHEN c.win_rate < 0.5 THEN st.w_ensemble * 0.9 ELSE st.w_ensemble * 1.1 END AS e,
+               CASE WHEN c.win_rate < 0.5 THEN st.w_sequence * 1.1 ELSE st.w_sequence * 0.9 END AS s,
+               CASE WHEN c.win_rate < 0.5 THEN st.w_policy * 1.1 ELSE st.w_policy * 0.9 END AS p,
+               CASE WHEN c.win_rate < 0.5 THEN st.w_adaptive * 1.1 ELSE st.w_adaptive * 0.9 END AS a
+        FROM steps st JOIN c ON c.account_id = st.account_id AND c.k = st.k + 1) c
+)
+SELECT account_id, day, win_rate, w_ensemble, w_sequence, w_policy, w_adaptive FROM steps
+"""
