@@ -42,6 +42,7 @@ CASES = [
     ("exit_levels", accounts.exit_levels, q.EXIT_LEVELS_SQL, ["trade_id"]),
     ("var_scale", accounts.var_scale, q.VAR_SCALE_SQL, ["account_id", "symbol"]),
     ("adapt_weights", accounts.adapt_weights, q.ADAPT_WEIGHTS_SQL, ["account_id", "day"]),
+    ("whole_share_ledger", strategy_runs.whole_share_ledger, q.WHOLE_SHARE_LEDGER_SQL, ["symbol", "ts"]),
 ]
 
 

@@ -463,3 +463,26 @@ steps AS (
 )
 SELECT account_id, day, win_rate, w_ensemble, w_sequence, w_policy, w_adaptive FROM steps
 """
+
+WHOLE_SHARE_LEDGER_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+s AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k,
+    CASE WHEN count(*) OVER w20 = 20 AND count(*) OVER w50 = 50 AND avg(close) OVER w20 > avg(close) OVER w50
+         THEN 1 ELSE -1 END AS signal
+  FROM clean
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+led AS (
+  SELECT symbol, ts, close, k, CAST(0 AS BIGINT) AS shares, 100000.0::DOUBLE AS cash FROM s WHERE k = 1
+  UNION ALL
+  SELECT s.symbol, s.ts, s.close, s.k,
+    CASE WHEN s.signal = 1 AND led.shares = 0 THEN CAST(floor(led.cash / s.close) AS BIGINT)
+         WHEN s.signal = -1 AND led.shares > 0 THEN 0 ELSE led.shares END,
+    CASE WHEN s.signal = 1 AND led.shares = 0 THEN led.cash - floor(led.cash / s.close) * s.close
+         WHEN s.signal = -1 AND led.shares > 0 THEN led.cash + led.shares * s.close ELSE led.cash END
+  FROM led JOIN s ON s.symbol = led.symbol AND s.k = led.k + 1
+)
+SELECT symbol, ts, shares, cash, cash + shares * close AS total_value FROM led
+"""
