@@ -43,6 +43,7 @@ CASES = [
     ("var_scale", accounts.var_scale, q.VAR_SCALE_SQL, ["account_id", "symbol"]),
     ("adapt_weights", accounts.adapt_weights, q.ADAPT_WEIGHTS_SQL, ["account_id", "day"]),
     ("whole_share_ledger", strategy_runs.whole_share_ledger, q.WHOLE_SHARE_LEDGER_SQL, ["symbol", "ts"]),
+    ("stop_take_positions", strategy_runs.stop_take_positions, q.STOP_TAKE_POSITIONS_SQL, ["symbol", "ts"]),
 ]
 
 

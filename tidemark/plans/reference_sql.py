@@ -486,3 +486,36 @@ led AS (
 )
 SELECT symbol, ts, shares, cash, cash + shares * close AS total_value FROM led
 """
+
+STOP_TAKE_POSITIONS_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+s AS (
+  SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k,
+    CASE WHEN count(*) OVER w20 = 20 AND count(*) OVER w50 = 50 AND avg(close) OVER w20 > avg(close) OVER w50
+         THEN 1 ELSE -1 END AS raw
+  FROM clean
+  WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+led AS (
+  SELECT symbol, ts, close, k, raw * 0.1::DOUBLE AS position, false AS is_open, 0.0::DOUBLE AS entry,
+         NULL::DOUBLE AS cost, NULL::DOUBLE AS total_cost, 0.0::DOUBLE AS running
+  FROM s WHERE k = 1
+  UNION ALL
+  SELECT n.symbol, n.ts, n.close, n.k, n.position, n.is_open, n.entry,
+         abs(n.position - n.prev) * n.close * 0.001,
+         n.running + abs(n.position - n.prev) * n.close * 0.001,
+         n.running + abs(n.position - n.prev) * n.close * 0.001
+  FROM (
+    SELECT s.symbol, s.ts, s.close, s.k, led.position AS prev, led.running,
+      CASE WHEN NOT led.is_open THEN s.raw * 0.1::DOUBLE
+           WHEN (s.close - led.entry) / led.entry <= -0.02 OR (s.close - led.entry) / led.entry >= 0.05 THEN 0.0::DOUBLE
+           ELSE led.position END AS position,
+      CASE WHEN NOT led.is_open THEN true
+           WHEN (s.close - led.entry) / led.entry <= -0.02 OR (s.close - led.entry) / led.entry >= 0.05 THEN false
+           ELSE true END AS is_open,
+      CASE WHEN NOT led.is_open THEN s.close ELSE led.entry END AS entry
+    FROM led JOIN s ON s.symbol = led.symbol AND s.k = led.k + 1) n
+)
+SELECT symbol, ts, position, cost, total_cost FROM led
+"""
