@@ -519,3 +519,39 @@ led AS (
 )
 SELECT symbol, ts, position, cost, total_cost FROM led
 """
+
+MA_CROSSOVER_BACKTEST_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+m AS (
+  SELECT symbol, ts, close, row_number() OVER w AS rn,
+    round(avg(close) OVER w20, 9) AS s, round(avg(close) OVER w50, 9) AS l
+  FROM clean
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts),
+         w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+),
+st AS (SELECT *, CASE WHEN s > l AND rn > 20 THEN 1 ELSE 0 END AS state FROM m),
+sg AS (
+  SELECT *, CASE WHEN rn < 50 THEN 0
+                 ELSE state - coalesce(lag(state) OVER (PARTITION BY symbol ORDER BY ts), state) END AS signal
+  FROM st
+),
+seq AS (SELECT symbol, ts, close, signal, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k FROM sg),
+led AS (
+  SELECT symbol, k, close,
+    CASE WHEN signal = 1 THEN 0.0 ELSE 10000.0 END::DOUBLE AS cash,
+    CASE WHEN signal = 1 THEN 10000.0 / close ELSE 0.0 END::DOUBLE AS units,
+    CASE WHEN signal = 1 THEN 1 ELSE 0 END AS trades
+  FROM seq WHERE k = 1
+  UNION ALL
+  SELECT q.symbol, q.k, q.close,
+    CASE WHEN q.signal = 1 AND led.units = 0 THEN 0.0
+         WHEN q.signal = -1 AND led.units > 0 THEN led.units * q.close ELSE led.cash END,
+    CASE WHEN q.signal = 1 AND led.units = 0 THEN led.cash / q.close
+         WHEN q.signal = -1 AND led.units > 0 THEN 0.0 ELSE led.units END,
+    led.trades + CASE WHEN (q.signal = 1 AND led.units = 0) OR (q.signal = -1 AND led.units > 0) THEN 1 ELSE 0 END
+  FROM led JOIN seq q ON q.symbol = led.symbol AND q.k = led.k + 1
+),
+final AS (SELECT symbol, arg_max(cash + units * close, k) AS fb, arg_max(trades, k) AS n FROM led GROUP BY symbol)
+SELECT symbol, fb AS final_balance, (fb / 10000.0 - 1) * 100 AS return_pct, CAST(n AS BIGINT) AS num_trades FROM final
+"""
