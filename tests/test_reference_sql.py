@@ -45,6 +45,7 @@ CASES = [
     ("whole_share_ledger", strategy_runs.whole_share_ledger, q.WHOLE_SHARE_LEDGER_SQL, ["symbol", "ts"]),
     ("stop_take_positions", strategy_runs.stop_take_positions, q.STOP_TAKE_POSITIONS_SQL, ["symbol", "ts"]),
     ("ma_crossover_backtest", equity_bars.ma_crossover_backtest, q.MA_CROSSOVER_BACKTEST_SQL, ["symbol"]),
+    ("rsi_backtest", equity_bars.rsi_backtest, q.RSI_BACKTEST_SQL, ["symbol"]),
 ]
 
 

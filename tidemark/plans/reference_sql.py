@@ -555,3 +555,43 @@ led AS (
 final AS (SELECT symbol, arg_max(cash + units * close, k) AS fb, arg_max(trades, k) AS n FROM led GROUP BY symbol)
 SELECT symbol, fb AS final_balance, (fb / 10000.0 - 1) * 100 AS return_pct, CAST(n AS BIGINT) AS num_trades FROM final
 """
+
+RSI_BACKTEST_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+d AS (
+  SELECT symbol, ts, close,
+    coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) AS delta
+  FROM clean
+),
+g AS (
+  SELECT symbol, ts, close, count(*) OVER w AS n,
+    avg(greatest(delta, 0)) OVER w AS gain, avg(greatest(-delta, 0)) OVER w AS loss
+  FROM d WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+r AS (
+  SELECT *, CASE WHEN n < 14 THEN NULL WHEN loss = 0 AND gain > 0 THEN 100.0 WHEN loss = 0 THEN NULL
+                 ELSE 100 - 100 / (1 + gain / loss) END AS rsi FROM g
+),
+seq AS (
+  SELECT symbol, ts, close, CASE WHEN rsi > 70 THEN -1 WHEN rsi < 30 THEN 1 ELSE 0 END AS signal,
+    row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k
+  FROM r
+),
+led AS (
+  SELECT symbol, k, close,
+    CASE WHEN signal = 1 THEN 0.0 ELSE 10000.0 END::DOUBLE AS cash,
+    CASE WHEN signal = 1 THEN 10000.0 / close ELSE 0.0 END::DOUBLE AS units,
+    CASE WHEN signal = 1 THEN 1 ELSE 0 END AS trades
+  FROM seq WHERE k = 1
+  UNION ALL
+  SELECT q.symbol, q.k, q.close,
+    CASE WHEN q.signal = 1 AND led.units = 0 THEN 0.0
+         WHEN q.signal = -1 AND led.units > 0 THEN led.units * q.close ELSE led.cash END,
+    CASE WHEN q.signal = 1 AND led.units = 0 THEN led.cash / q.close
+         WHEN q.signal = -1 AND led.units > 0 THEN 0.0 ELSE led.units END,
+    led.trades + CASE WHEN (q.signal = 1 AND led.units = 0) OR (q.signal = -1 AND led.units > 0) THEN 1 ELSE 0 END
+  FROM led JOIN seq q ON q.symbol = led.symbol AND q.k = led.k + 1
+),
+final AS (SELECT symbol, arg_max(cash + units * close, k) AS fb, arg_max(trades, k) AS n FROM led GROUP BY symbol)
+SELECT symbol, fb AS final_balance, (fb / 10000.0 - 1) * 100 AS return_pct, CAST(n AS BIGINT) AS num_trades FROM final
+"""
