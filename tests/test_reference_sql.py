@@ -46,6 +46,7 @@ CASES = [
     ("stop_take_positions", strategy_runs.stop_take_positions, q.STOP_TAKE_POSITIONS_SQL, ["symbol", "ts"]),
     ("ma_crossover_backtest", equity_bars.ma_crossover_backtest, q.MA_CROSSOVER_BACKTEST_SQL, ["symbol"]),
     ("rsi_backtest", equity_bars.rsi_backtest, q.RSI_BACKTEST_SQL, ["symbol"]),
+    ("transition_table", strategy_runs.transition_table, q.TRANSITION_TABLE_SQL, ["symbol", "ts"]),
 ]
 
 

@@ -595,3 +595,41 @@ led AS (
 final AS (SELECT symbol, arg_max(cash + units * close, k) AS fb, arg_max(trades, k) AS n FROM led GROUP BY symbol)
 SELECT symbol, fb AS final_balance, (fb / 10000.0 - 1) * 100 AS return_pct, CAST(n AS BIGINT) AS num_trades FROM final
 """
+
+TRANSITION_TABLE_SQL = f"""
+WITH RECURSIVE {CLEAN_BARS_CTE},
+d AS (
+  SELECT symbol, ts, close,
+    coalesce(close - lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) AS delta,
+    lead(close) OVER (PARTITION BY symbol ORDER BY ts) AS next_close
+  FROM clean
+),
+g AS (
+  SELECT *, count(*) OVER w AS n, avg(greatest(delta, 0)) OVER w AS gain, avg(greatest(-delta, 0)) OVER w AS loss
+  FROM d WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+a AS (
+  SELECT symbol, ts, close, next_close, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k,
+    CASE WHEN n < 14 OR (loss = 0 AND gain = 0) THEN 0
+         WHEN loss = 0 THEN -1
+         WHEN 100 - 100 / (1 + gain / loss) > 70 THEN -1
+         WHEN 100 - 100 / (1 + gain / loss) < 30 THEN 1 ELSE 0 END AS signal
+  FROM g
+),
+led AS (
+  SELECT symbol, ts, close, next_close, k, signal,
+    CASE WHEN signal = 1 THEN CAST(floor(10000.0 / close) AS BIGINT) ELSE 0 END AS shares,
+    CASE WHEN signal = 1 THEN 10000.0 - floor(10000.0 / close) * close ELSE 10000.0 END::DOUBLE AS cash
+  FROM a WHERE k = 1
+  UNION ALL
+  SELECT a.symbol, a.ts, a.close, a.next_close, a.k, a.signal,
+    CASE WHEN a.signal = 1 AND led.shares = 0 THEN CAST(floor(led.cash / a.close) AS BIGINT)
+         WHEN a.signal = -1 AND led.shares > 0 THEN 0 ELSE led.shares END,
+    CASE WHEN a.signal = 1 AND led.shares = 0 THEN led.cash - floor(led.cash / a.close) * a.close
+         WHEN a.signal = -1 AND led.shares > 0 THEN led.cash + led.shares * a.close ELSE led.cash END
+  FROM led JOIN a ON a.symbol = led.symbol AND a.k = led.k + 1
+)
+SELECT symbol, ts, CAST(CASE WHEN signal = 1 THEN 1 WHEN signal = -1 THEN 2 ELSE 0 END AS INTEGER) AS action,
+  shares, cash, (next_close / close - 1) * shares AS reward
+FROM led WHERE next_close IS NOT NULL
+"""
