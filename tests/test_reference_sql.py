@@ -47,6 +47,8 @@ CASES = [
     ("ma_crossover_backtest", equity_bars.ma_crossover_backtest, q.MA_CROSSOVER_BACKTEST_SQL, ["symbol"]),
     ("rsi_backtest", equity_bars.rsi_backtest, q.RSI_BACKTEST_SQL, ["symbol"]),
     ("transition_table", strategy_runs.transition_table, q.TRANSITION_TABLE_SQL, ["symbol", "ts"]),
+    ("volume_indicators", equity_bars.volume_indicators, q.VOLUME_INDICATORS_SQL, ["symbol", "ts"]),
+    ("rolling_beta", equity_bars.rolling_beta, q.ROLLING_BETA_SQL, ["symbol", "ts"]),
 ]
 
 

@@ -633,3 +633,44 @@ SELECT symbol, ts, CAST(CASE WHEN signal = 1 THEN 1 WHEN signal = -1 THEN 2 ELSE
   shares, cash, (next_close / close - 1) * shares AS reward
 FROM led WHERE next_close IS NOT NULL
 """
+
+VOLUME_INDICATORS_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+v AS (
+  SELECT symbol, ts, close, coalesce(volume, 0)::DOUBLE AS vol, (high + low + close) / 3 AS tp,
+    lag(close) OVER w AS pc, lag((high + low + close) / 3) OVER w AS ptp,
+    row_number() OVER w AS rn
+  FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+f AS (
+  SELECT *,
+    CASE WHEN pc IS NULL THEN vol WHEN close > pc THEN vol WHEN close < pc THEN -vol ELSE 0 END AS signed,
+    CASE WHEN tp > ptp THEN tp * vol ELSE 0 END AS pos, CASE WHEN tp < ptp THEN tp * vol ELSE 0 END AS neg
+  FROM v
+),
+s AS (
+  SELECT symbol, ts, rn, sum(signed) OVER run AS obv, sum(pos) OVER w14 AS p, sum(neg) OVER w14 AS n
+  FROM f WINDOW run AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, obv, CASE WHEN rn <= 14 THEN NULL WHEN p + n = 0 THEN 0.0 ELSE 100 * p / (p + n) END AS mfi FROM s
+"""
+
+ROLLING_BETA_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (
+  SELECT symbol, ts, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS ret FROM clean
+),
+m AS (SELECT ts, avg(ret) AS market_ret FROM r GROUP BY ts),
+j AS (
+  SELECT r.symbol, r.ts, r.ret, m.market_ret,
+    CASE WHEN r.ret IS NOT NULL AND m.market_ret IS NOT NULL THEN r.ret END AS x,
+    CASE WHEN r.ret IS NOT NULL AND m.market_ret IS NOT NULL THEN m.market_ret END AS y
+  FROM r JOIN m ON m.ts = r.ts
+),
+b AS (
+  SELECT symbol, ts, market_ret, count(y) OVER w AS k, covar_samp(x, y) OVER w AS c, var_samp(y) OVER w AS v
+  FROM j WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 251 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, ts, market_ret, CASE WHEN k = 252 AND v <> 0 THEN c / v END AS beta FROM b
+"""
