@@ -49,6 +49,8 @@ CASES = [
     ("transition_table", strategy_runs.transition_table, q.TRANSITION_TABLE_SQL, ["symbol", "ts"]),
     ("volume_indicators", equity_bars.volume_indicators, q.VOLUME_INDICATORS_SQL, ["symbol", "ts"]),
     ("rolling_beta", equity_bars.rolling_beta, q.ROLLING_BETA_SQL, ["symbol", "ts"]),
+    ("covariance_matrix", equity_research.covariance_matrix, q.COVARIANCE_MATRIX_SQL, ["a", "b"]),
+    ("bollinger_squeeze", equity_bars.bollinger_squeeze, q.BOLLINGER_SQUEEZE_SQL, ["symbol", "ts"]),
 ]
 
 

@@ -93,12 +93,18 @@ def with_bollinger(bars: DataFrame, keys: list[str] = SYMBOL, n: int = 5, k: flo
     """
     w = series_window(keys)
     frame = trailing(w, n)
-    full = F.count("close").over(frame) == n
-    middle = F.avg("close").over(frame)
-    dev = F.stddev_pop("close").over(frame)
-    out = (bars.withColumn("middle", F.when(full, middle))
-               .withColumn("upper", F.when(full, middle + k * dev))
-               .withColumn("lower", F.when(full, middle - k * dev)))
+    # Moments of the sorted window: equal sets of closes give bit-identical bands
+    # and widths whatever their order, so ties in the width rank are exact ties.
+    out = bars.withColumn("_win", F.array_sort(F.collect_list("close").over(frame)))
+    full = F.size("_win") == n
+    middle = F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + x) / n
+    out = out.withColumn("_mid", F.when(full, middle))
+    var = F.aggregate("_win", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mid")) * (x - F.col("_mid"))) / n
+    dev = F.sqrt(var)
+    out = (out.withColumn("middle", F.col("_mid"))
+              .withColumn("upper", F.when(full, F.col("_mid") + k * dev))
+              .withColumn("lower", F.when(full, F.col("_mid") - k * dev))
+              .drop("_win", "_mid"))
     out = out.withColumn("width", safe_div(F.col("upper") - F.col("lower"), F.col("middle")))
     widths = F.collect_list("width").over(trailing(w, rank_window))
     out = out.withColumn("_widths", widths)

@@ -674,3 +674,51 @@ b AS (
 )
 SELECT symbol, ts, market_ret, CASE WHEN k = 252 AND v <> 0 THEN c / v END AS beta FROM b
 """
+
+COVARIANCE_MATRIX_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+r AS (
+  SELECT symbol, ts, close / lag(close) OVER (PARTITION BY symbol ORDER BY ts) - 1 AS ret FROM clean
+),
+syms AS (SELECT DISTINCT symbol FROM r),
+p AS (
+  SELECT x.symbol AS a, y.symbol AS b, x.ret AS ra, y.ret AS rb
+  FROM r x JOIN r y ON x.ts = y.ts AND x.symbol <= y.symbol
+  WHERE x.ret IS NOT NULL AND y.ret IS NOT NULL
+),
+s AS (
+  SELECT a, b, count(*) AS n_obs, covar_samp(ra, rb) AS c, stddev_samp(ra) AS sa, stddev_samp(rb) AS sb
+  FROM p GROUP BY a, b
+),
+mu AS (SELECT symbol, avg(ret) * 252 AS mu_a FROM r GROUP BY symbol)
+SELECT s.a, s.b, s.n_obs, CASE WHEN s.n_obs >= 2 THEN s.c * 252 END AS cov,
+  CASE WHEN s.n_obs >= 2 AND s.sa > 0 AND s.sb > 0 THEN s.c / (s.sa * s.sb) END AS corr, mu.mu_a
+FROM s JOIN mu ON mu.symbol = s.a
+"""
+
+BOLLINGER_SQUEEZE_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+s AS (
+  SELECT symbol, ts, list_sort(list(close) OVER w5) AS win
+  FROM clean WINDOW w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+),
+m AS (SELECT symbol, ts, win, CASE WHEN len(win) = 5 THEN list_reduce(win, lambda a, x: a + x) / 5 END AS middle FROM s),
+b AS (
+  SELECT symbol, ts, middle,
+    sqrt(list_reduce(list_prepend(0.0::DOUBLE, list_transform(win, lambda x: (x - middle) * (x - middle))),
+                     lambda a, x: a + x) / 5) AS sd
+  FROM m
+),
+u AS (SELECT symbol, ts, middle, middle + 2 * sd AS upper, middle - 2 * sd AS lower FROM b),
+w AS (SELECT *, (upper - lower) / middle AS width FROM u),
+l AS (
+  SELECT *, list(width) FILTER (WHERE width IS NOT NULL) OVER (PARTITION BY symbol ORDER BY ts
+                                 ROWS BETWEEN 251 PRECEDING AND CURRENT ROW) AS ws
+  FROM w
+)
+SELECT symbol, ts, middle, upper, lower, width,
+  CASE WHEN len(ws) = 252 AND width IS NOT NULL THEN
+    (len(list_filter(ws, lambda x: x < width)) + (len(list_filter(ws, lambda x: x = width)) + 1) / 2.0) / 252 END
+    AS squeeze_rank
+FROM l
+"""
