@@ -138,7 +138,7 @@ def test_bar_signals_and_alerts_equal_windows_over_closed_bars(spark, data_root,
     from tidemark.streaming.runner import stream_path
     root = os.path.join(data_root, "sf0.001")
     run_dir = os.path.join(scratch, "run")
-    bars = jobs.tick_bars_run(spark, stream_path(root, "ticks"), run_dir)
+    bars = jobs.tick_bars_run(spark, stream_path(spark, root, "ticks"), run_dir)
     jobs.bar_consumers_run(spark, run_dir)
     got = spark.read.parquet(run_dir + "/signals")
     keys = ["symbol", "venue"]

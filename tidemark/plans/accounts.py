@@ -13,6 +13,7 @@ from tidemark.functions import sizing
 from tidemark.operators import indicators, ledgers, metrics
 from tidemark.operators.joins import daily_asof
 from tidemark.operators.touches import first_touch_by_month
+from tidemark.session import path_exists, scratch_path
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.tables import read_table
 
@@ -98,12 +99,11 @@ def append_trade_report(trades: DataFrame, report_dir: str, ledger_dir: str) ->
     """
     spark = trades.sparkSession
     rows = trade_report_rows(trades)
-    try:
+    last, fresh = None, rows
+    if path_exists(spark, ledger_dir):  # any failed read of an existing ledger must stop the append
         done = spark.read.parquet(ledger_dir)
         last = done.agg(F.max("batch")).collect()[0][0]
         fresh = rows.join(done.select("trade_id"), "trade_id", "left_anti")
-    except Exception:
-        last, fresh = None, rows
     batch = 0 if last is None else int(last) + 1
     fresh = fresh.dropDuplicates(["trade_id"]).cache()
     n = fresh.count()
@@ -121,7 +121,6 @@ def trade_report_append(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the rows recorded as appended, one per valid trade.
     """
-    from tidemark.session import scratch_path
     base = scratch_path(spark, "trade-report")
     report, ledger = base + "/report", base + "/appended"
     trades = _trades(spark, root)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import sizing
 from tidemark.functions.columns import series_window
 from tidemark.operators import indicators, signals
-from tidemark.session import scratch_path
+from tidemark.session import path_exists, scratch_path
 from tidemark.sources.daily_bars import clean_daily_bars
 from tidemark.sources.tables import TableRoot
 from tidemark.streaming.runner import read_stream, run_foreach_batch, stream_path
@@ -64,14 +64,13 @@ def research_run(spark: SparkSession, root: str) -> DataFrame:
 def _raw_bar_store_append(batch: DataFrame, store: str) -> None:
     """Append vendor bar rows later than each symbol's last stored date (new symbols whole)."""
     spark = batch.sparkSession
-    try:
+    fresh = batch
+    if path_exists(spark, store):
         stored = spark.read.schema(batch.schema).parquet(store)
         latest = stored.groupBy("stock_symbol").agg(F.max("trade_date").alias("_latest"))
         fresh = (batch.join(latest, "stock_symbol", "left")
                       .filter(F.col("_latest").isNull() | (F.col("trade_date") > F.col("_latest")))
                       .drop("_latest"))
-    except Exception:
-        fresh = batch
     fresh.select(*batch.columns).write.mode("append").parquet(store)
 
 
@@ -103,7 +102,7 @@ def stream_risk_monitor(spark: SparkSession, root: str) -> DataFrame:
     Returns the latest batch's outputs in long form (kind, account, symbol, detail as JSON).
     """
     run_dir = scratch_path(spark, "risk-monitor")
-    monitor_run(spark, root, stream_path(root, "daily_bars"), run_dir)
+    monitor_run(spark, root, stream_path(spark, root, "daily_bars"), run_dir)
     parts = []
     for kind in ["orders", "cuts", "performance", "alerts"]:
         df = spark.read.parquet(f"{run_dir}/{kind}")
@@ -158,7 +157,7 @@ def refresh_run(spark: SparkSession, bars_path: str, run_dir: str, history: int
 def refresh_models(spark: SparkSession, root: str) -> DataFrame:
     """Weekly refits of the direction models as daily bars stream in; one row per published version."""
     run_dir = scratch_path(spark, "model-refresh")
-    refresh_run(spark, stream_path(root, "daily_bars"), run_dir)
+    refresh_run(spark, stream_path(spark, root, "daily_bars"), run_dir)
     return spark.read.parquet(run_dir + "/versions")
 
 
@@ -225,7 +224,7 @@ def rebalance_run(spark: SparkSession, root: str, balances_path: str, run_dir: s
 def rebalance_loop(spark: SparkSession, root: str) -> DataFrame:
     """Rebalance orders recomputed on every batch of balance snapshots; the latest batch's orders."""
     run_dir = scratch_path(spark, "rebalance-loop")
-    rebalance_run(spark, root, stream_path(root, "balances"), run_dir)
+    rebalance_run(spark, root, stream_path(spark, root, "balances"), run_dir)
     orders = spark.read.parquet(run_dir + "/orders")
     last = orders.agg(F.max("batch_id")).collect()[0][0]
     return orders.filter(F.col("batch_id") == last)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -39,13 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and state, as the cluster names it.
 
-    On a cluster ``spark.checkpoint.dir`` points at shared storage and is used
-    as is.  Only when it is unset (local runs, tests) a fresh folder is made
-    under the system temp folder and recorded in the session.
+    ``spark.checkpoint.dir`` is used as is.  A local session without it gets
+    a fresh temporary folder, recorded in the session.  A cluster session
+    without it is an error: its executors share no temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
     local = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -53,12 +57,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the checkpoint folder for one run's output."""
-    base = checkpoint_dir(spark)
-    prefix = base.rstrip("/") + "/" + name + "-"
-    if "://" in base and not base.startswith("file:"):
-        import uuid
-        return prefix + uuid.uuid4().hex
-    local_base = base[len("file:"):] if base.startswith("file:") else base
-    os.makedirs(local_base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=name + "-", dir=local_base)
+    """A new, unused path under the checkpoint folder for one run's output; its writer creates it."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, asked of the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(target) and fs.getFileStatus(target).isDirectory()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh scratch path and return it as read back.
+
+    This cuts the lineage with files every executor can read, and gives the
+    optimizer the true size of the table.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

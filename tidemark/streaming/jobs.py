@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import normalized_side, utc_date
 from tidemark.plans.accounts import daily_loss_rows, hourly_performance_rows
-from tidemark.session import scratch_path
+from tidemark.session import path_exists, scratch_path
 from tidemark.sources.daily_bars import clean_daily_bars
 from tidemark.sources.tables import read_table
 from tidemark.streaming import bars as bar_streams
@@ -47,13 +47,13 @@ def bar_consumers_run(spark: SparkSession, run_dir: str) -> None:
 def stream_tick_bars(spark: SparkSession, root: str) -> DataFrame:
     """Closed hourly bars kept current from the tick stream (late ticks and replays dropped)."""
     run_dir = scratch_path(spark, "tick-stream")
-    return tick_bars_run(spark, stream_path(root, "ticks"), run_dir)
+    return tick_bars_run(spark, stream_path(spark, root, "ticks"), run_dir)
 
 
 def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     """Trend and RSI signals on every closed hourly bar of the tick stream."""
     run_dir = scratch_path(spark, "tick-stream")
-    tick_bars_run(spark, stream_path(root, "ticks"), run_dir)
+    tick_bars_run(spark, stream_path(spark, root, "ticks"), run_dir)
     bar_consumers_run(spark, run_dir)
     return spark.read.schema(bar_streams.SIGNAL_SCHEMA).parquet(run_dir + "/signals")
 
@@ -61,7 +61,7 @@ def stream_signals(spark: SparkSession, root: str) -> DataFrame:
 def stream_volatility_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts when the range of the last 24 hourly closes exceeds 5% of their mean, as bars close."""
     run_dir = scratch_path(spark, "tick-stream")
-    tick_bars_run(spark, stream_path(root, "ticks"), run_dir)
+    tick_bars_run(spark, stream_path(spark, root, "ticks"), run_dir)
     bar_consumers_run(spark, run_dir)
     return spark.read.schema(bar_streams.ALERT_SCHEMA).parquet(run_dir + "/alerts")
 
@@ -85,7 +85,7 @@ def loss_halt_run(spark: SparkSession, trades_path: str, accounts: DataFrame, ru
 def daily_loss_halt_stream(spark: SparkSession, root: str) -> DataFrame:
     """Accounts halted for the rest of a UTC day once realised losses exceed 5% of capital (as a stream)."""
     run_dir = scratch_path(spark, "loss-halt")
-    return loss_halt_run(spark, stream_path(root, "trades"), read_table(spark, root, "accounts"), run_dir)
+    return loss_halt_run(spark, stream_path(spark, root, "trades"), read_table(spark, root, "accounts"), run_dir)
 
 
 def performance_run(spark: SparkSession, trades_path: str, run_dir: str, max_files: int | None = None) -> DataFrame:
@@ -102,7 +102,7 @@ def performance_run(spark: SparkSession, trades_path: str, run_dir: str, max_fil
 def stream_performance(spark: SparkSession, root: str) -> DataFrame:
     """Hourly running profit, trade count and win rate per account from the trade stream."""
     run_dir = scratch_path(spark, "performance")
-    return performance_run(spark, stream_path(root, "trades"), run_dir)
+    return performance_run(spark, stream_path(spark, root, "trades"), run_dir)
 
 
 def stop_alert_rows(trades: DataFrame, bars: DataFrame) -> DataFrame:
@@ -156,13 +156,11 @@ def stop_alerts_run(spark: SparkSession, trades_path: str, bars_path: str, run_d
 def stream_stop_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert the first time a daily close crosses an open trade's stop, from trade and bar streams."""
     run_dir = scratch_path(spark, "stop-alerts")
-    return stop_alerts_run(spark, stream_path(root, "trades"), stream_path(root, "daily_bars"), run_dir)
+    return stop_alerts_run(spark, stream_path(spark, root, "trades"), stream_path(spark, root, "daily_bars"), run_dir)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    import os
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -225,4 +223,4 @@ def breaker_run(spark: SparkSession, ticks_path: str, run_dir: str, max_files: i
 def stream_circuit_breaker(spark: SparkSession, root: str) -> DataFrame:
     """Circuit-breaker breaches from the tick stream; the final table equals the batch definition."""
     run_dir = scratch_path(spark, "circuit-breaker")
-    return breaker_run(spark, stream_path(root, "ticks"), run_dir)
+    return breaker_run(spark, stream_path(spark, root, "ticks"), run_dir)

@@ -9,22 +9,22 @@ output.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import is_folder, path_exists
 from tidemark.sources.tables import SCHEMAS
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """Watch pattern for a landed table: its folder, or a one-file glob for a single file."""
     folder = f"{root.rstrip('/')}/{name}"
-    if os.path.isdir(folder):
+    if path_exists(spark, folder):
         return folder
     single = f"{root.rstrip('/')}/{name}.parquet"
-    if os.path.isdir(single):
+    if is_folder(spark, single):
         return single
     # The file source watches folders or globs; a bracket keeps the pattern to this one file.
     return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
