@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, mixing, simhash, toxicity
+from tidemark.llm import byte_bpe, embedding_groups, html_text, license_notices, mixing, nearest, simhash, toxicity
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -47,3 +47,26 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint every document and group near duplicates."""
     return simhash.simhash_components(read(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def article_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    return html_text.extract_text(read(spark, root, "pages")).withColumnRenamed("id", "page_id")
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings at a cosine of 0.95; the smallest id of each group is kept."""
+    groups = embedding_groups.near_vectors(read(spark, root, "embeddings"))
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in every document, with the exact places of the three most common names."""
+    base = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    found = license_notices.license_notices(read(spark, root, "documents"))
+    return license_notices.license_report(found, base).withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest of all embeddings, by inner product, for every twentieth id."""
+    return nearest.nearest(read(spark, root, "embeddings"), F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
