@@ -53,8 +53,13 @@ def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def inner_pairs(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray, rows: int = 1 << 14) -> np.ndarray:
+    """Inner products of ``left[a]`` with ``right[b]``, a bounded number of pairs at a time."""
+    return np.concatenate([np.zeros(0), *(inner(left[a[i:i + rows]], right[b[i:i + rows]]) for i in range(0, len(a), rows))])
+
+
 def nearest(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
-            errors: float = 2.5, seed: int = 7) -> DataFrame:
+            errors: float = 1.9, seed: int = 7) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row where ``is_query`` (of column ``id``) holds.
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score`` (the inner product of the original
@@ -101,7 +106,7 @@ def _search(block: pa.Table, k: int, turn: np.ndarray, errors: float) -> Iterato
         itself = own_ids[:, None] == ids[None, :]
         guess[itself] = -np.inf
         first = np.argpartition(-guess, min(k, len(ids)) - 1, axis=1)[:, :k]
-        scores = inner(np.repeat(own, first.shape[1], axis=0), vectors[first.ravel()]).reshape(first.shape)
+        scores = inner_pairs(own, np.repeat(np.arange(len(own)), first.shape[1]), vectors, first.ravel()).reshape(first.shape)
         scores[np.take_along_axis(itself, first, axis=1)] = -np.inf
         reached = scores.min(axis=1) if first.shape[1] == k else np.full(len(own), -np.inf)
         q, v = np.nonzero((guess + bound >= (reached - 1e-6 * np.abs(reached))[:, None].astype(np.float32)) & ~itself)
@@ -109,7 +114,7 @@ def _search(block: pa.Table, k: int, turn: np.ndarray, errors: float) -> Iterato
         np.put_along_axis(seen, first, True, axis=1)
         seen[q, v] = True
         q, v = np.nonzero(seen & ~itself)
-        score = inner(own[q], vectors[v])
+        score = inner_pairs(own, q, vectors, v)
         order = np.lexsort((ids[v], -score, q))
         q, v, score = q[order], v[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
