@@ -15,6 +15,9 @@ from tidemark.llm.components import Forest, connected_components, split_hot_grou
 from tidemark.llm.vectors import matrix, usable_vectors
 from tidemark.session import stored
 
+#: Single precision decides cosines farther than this from the limit; double precision decides the rest.
+ROUGH = 2e-5
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -23,7 +26,7 @@ class ForestSettings:
     leaf_rows: int = 512
     #: Half width of the overlap at a split, in standard deviations of the gap that the split sees
     #: between two vectors at the least similarity.
-    spill: float = 0.8
+    spill: float = 0.6
     #: Splits are fitted on so many vectors at most, those whose ids hash lowest; all vectors are then dealt to leaves.
     sample: int = 8192
     seed: int = 11
@@ -91,7 +94,7 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     sample = np.array([r.vector for r in distinct.orderBy(F.xxhash64("id"), "id").limit(settings.sample).select("vector").collect()], dtype=np.float64)
     depth = max(0, int(np.ceil(np.log2(count / settings.leaf_rows))))
     trees = fit_trees(sample / np.linalg.norm(sample, axis=1, keepdims=True), depth, least, settings)
-    found = stored(_search(_to_leaves(distinct, trees), least, 2 * settings.leaf_rows), "vector-links")
+    found = stored(_search(_to_leaves(distinct, trees), least, 4 * settings.leaf_rows), "vector-links")
     nodes = connected_components(found.filter("b is not null").select("a", "b"))
     links = found.filter("b is null").groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("others"))
     groups = (distinct.withColumnRenamed("id", "first_id").join(links, "first_id", "left")
@@ -141,27 +144,37 @@ def _compare(table: pa.Table, least: float) -> pa.RecordBatch:
     ids, copies, part = (table[k].to_numpy() for k in ("id", "copies", "part"))
     unit = matrix(table["vector"])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    leaves = table["leaves"].combine_chunks()
-    codes, rows = leaves.flatten().to_numpy(), np.repeat(np.arange(len(ids)), leaves.value_lengths().to_numpy())
-    earlier = codes < table["leaf"][0].as_py()
-    names, column = np.unique(codes[earlier], return_inverse=True)
-    before = np.zeros((len(ids), len(names)), dtype=np.float32)
-    before[rows[earlier], column] = 1
+    rough = unit.astype(np.float32)
+    before = _earlier_leaves(table)
     across = table["lo"][0].as_py() != table["hi"][0].as_py()
     links, forest = np.zeros(len(ids), dtype=np.int64), Forest(len(ids))
     for i in range(0, len(ids), 512):
-        own = slice(i, i + 512)
-        near = unit[own] @ unit.T >= least
-        near[np.arange(near.shape[0]), np.arange(i, i + near.shape[0])] = False
-        if across:
-            near &= part[own, None] != part[None, :]
-        a, b = np.nonzero(near)
-        forest.join(a + i, b)
-        near &= before[own] @ before.T == 0
-        links[own] = near @ copies
+        cosines = rough[i:i + 512] @ rough.T
+        all_a, all_b = np.nonzero(cosines >= least - ROUGH)
+        sure = cosines[all_a, all_b] >= least + ROUGH
+        for j in range(0, len(all_a), 1 << 16):
+            a, b, known = all_a[j:j + (1 << 16)] + i, all_b[j:j + (1 << 16)], sure[j:j + (1 << 16)].copy()
+            close = np.flatnonzero(~known)
+            known[close] = np.einsum("ij,ij->i", unit[a[close]], unit[b[close]]) >= least
+            known &= (part[a] != part[b]) if across else (a != b)
+            a, b = a[known], b[known]
+            forest.join(a, b)
+            new = ~(before[a] & before[b]).any(axis=1)
+            np.add.at(links, a[new], copies[b[new]])
     item, root = forest.branches()
     some = np.flatnonzero(links)
     none = pa.nulls(len(some), pa.int64())
     return pa.RecordBatch.from_arrays([
         pa.array(np.concatenate([ids[item], ids[some]])), pa.concat_arrays([pa.array(ids[root]), none]),
         pa.concat_arrays([pa.nulls(len(item), pa.int64()), pa.array(links[some])])], ["a", "b", "links"])
+
+
+def _earlier_leaves(table: pa.Table) -> np.ndarray:
+    """One bit per vector and leaf for the leaves that come before this one, packed: two vectors that share a bit have met before."""
+    leaves = table["leaves"].combine_chunks()
+    codes, rows = leaves.flatten().to_numpy(), np.repeat(np.arange(len(leaves)), leaves.value_lengths().to_numpy())
+    earlier = codes < table["leaf"][0].as_py()
+    names, column = np.unique(codes[earlier], return_inverse=True)
+    bits = np.zeros((len(leaves), 64 * (len(names) // 64 + 1)), dtype=bool)
+    bits[rows[earlier], column] = True
+    return np.packbits(bits, axis=1).view(np.uint64)
