@@ -45,17 +45,17 @@ def estimate(codes: np.ndarray, norms: np.ndarray, cosines: np.ndarray, queries:
     return products, np.linalg.norm(queries, axis=1)[:, None].astype(np.float32) * spread.astype(np.float32)
 
 
-def inner(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Inner products row by row in double precision, summed component by component, so equal vectors score equally."""
+def inner(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of ``left[a]`` with ``right[b]``, summed component by component, so equal vectors score equally."""
     total = np.zeros(len(a))
-    for k in range(a.shape[1]):
-        total += a[:, k] * b[:, k]
+    for x, y in zip(left.T, right.T):
+        total += x[a] * y[b]
     return total
 
 
-def inner_pairs(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray, rows: int = 1 << 14) -> np.ndarray:
-    """Inner products of ``left[a]`` with ``right[b]``, a bounded number of pairs at a time."""
-    return np.concatenate([np.zeros(0), *(inner(left[a[i:i + rows]], right[b[i:i + rows]]) for i in range(0, len(a), rows))])
+def rough_inner(left: np.ndarray, a: np.ndarray, right: np.ndarray, b: np.ndarray, rows: int = 1 << 14) -> np.ndarray:
+    """The same up to rounding, a bounded number of pairs at a time."""
+    return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", left[a[i:i + rows]], right[b[i:i + rows]]) for i in range(0, len(a), rows))])
 
 
 def nearest(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -67,7 +67,7 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
     ``usable_vectors``) take no part.
 
     Every row is in the index.  Codes give each inner product with an error bound; the vectors whose bound
-    reaches the k-th best known so far are ranked by their original values.
+    reaches the k-th best already known are ranked by their original values.
     """
     rows = stored(usable_vectors(table, id_col, vector_col), "vectors").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
     sizes = rows.agg(F.count("*").alias("n"), F.sum(F.col("is_query").cast("int")).alias("queries"), F.max(F.size("vector")).alias("size")).first()
@@ -100,21 +100,25 @@ def _search(block: pa.Table, k: int, turn: np.ndarray, errors: float) -> Iterato
     if not len(q_ids) or not len(ids):
         return
     index = encode(vectors, turn)
+    norms = np.linalg.norm(queries, axis=1) * index[1].max()  # the scale of rounding errors
     for i in range(0, len(q_ids), 256):
         own, own_ids = queries[i:i + 256], q_ids[i:i + 256]
         guess, bound = estimate(*index, own, turn, errors)
         itself = own_ids[:, None] == ids[None, :]
         guess[itself] = -np.inf
-        first = np.argpartition(-guess, min(k, len(ids)) - 1, axis=1)[:, :k]
-        scores = inner_pairs(own, np.repeat(np.arange(len(own)), first.shape[1]), vectors, first.ravel()).reshape(first.shape)
+        few = min(10 * k, len(ids))
+        first = np.argpartition(-guess, few - 1, axis=1)[:, :few]
+        scores = rough_inner(own, np.repeat(np.arange(len(own)), few), vectors, first.ravel()).reshape(first.shape)
         scores[np.take_along_axis(itself, first, axis=1)] = -np.inf
-        reached = scores.min(axis=1) if first.shape[1] == k else np.full(len(own), -np.inf)
-        q, v = np.nonzero((guess + bound >= (reached - 1e-6 * np.abs(reached))[:, None].astype(np.float32)) & ~itself)
-        seen = np.zeros(guess.shape, dtype=bool)  # those ranked first stay in, whatever their bound
-        np.put_along_axis(seen, first, True, axis=1)
-        seen[q, v] = True
-        q, v = np.nonzero(seen & ~itself)
-        score = inner_pairs(own, q, vectors, v)
+        # The k-th best of those that look best is a score that every other one has to reach.
+        reached = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if few >= k else np.full(len(own), -np.inf)
+        reached -= 1e-9 * norms[i:i + 256]
+        open_ = guess + bound >= reached[:, None].astype(np.float32) - np.float32(1e-5) * norms[i:i + 256, None].astype(np.float32)
+        np.put_along_axis(open_, first, True, axis=1)
+        q, v = np.nonzero(open_ & ~itself)
+        kept = rough_inner(own, q, vectors, v) >= reached[q]
+        q, v = q[kept], v[kept]
+        score = inner(own, q, vectors, v)
         order = np.lexsort((ids[v], -score, q))
         q, v, score = q[order], v[order], score[order]
         place = np.arange(len(q)) - np.searchsorted(q, q)
