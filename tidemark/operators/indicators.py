@@ -164,7 +164,7 @@ def with_rolling_beta(returns: DataFrame, keys: list[str] = SYMBOL, n: int = 252
     calendar, not by the number of instruments; it is broadcast.
     """
     index = market_index(returns)
-    joined = returns.join(F.broadcast(index), "ts", "left")
+    joined = returns.join(index, "ts", "left")
     w = series_window(keys)
     frame = trailing(w, n)
     both = F.col("ret").isNotNull() & F.col("market_ret").isNotNull()

@@ -43,7 +43,7 @@ def curve_stats(series: DataFrame, keys: list[str], ret: str, level: str, period
     total_return is last level / first level - 1.
     """
     w = series_window(keys)
-    with_peak = series.withColumn("_dd", F.col(level) / F.max(level).over(running(w)) - 1)
+    with_peak = series.withColumn("_dd", safe_div(F.col(level), F.max(level).over(running(w))) - 1)
     excess = F.col(ret) - rf / periods
     agg = with_peak.groupBy(*keys).agg(
         F.max_by(F.col(level), F.col("ts")).alias("_last"),
@@ -137,7 +137,7 @@ def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PER
     if n_symbols == 0:
         spark = returns.sparkSession
         return spark.createDataFrame([], "a string, b string, n_obs long, cov double, corr double")
-    indexed = clean.join(F.broadcast(index), key).select("ts", "idx", "ret")
+    indexed = clean.join(index, key).select("ts", "idx", "ret")
     # Every partition emits up to N(N+1)/2 partial sums, so the dates go to few
     # partitions: about one per `dates_per_block` dates.
     n_dates = clean.select("ts").distinct().count()
@@ -158,7 +158,7 @@ def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PER
     corr = F.when((var_a > 0) & (var_b > 0), cov_raw / F.sqrt(var_a * var_b))
     names_a = index.select(F.col("idx").alias("ia"), F.col(key).alias("a"))
     names_b = index.select(F.col("idx").alias("ib"), F.col(key).alias("b"))
-    out = (sums.join(F.broadcast(names_a), "ia").join(F.broadcast(names_b), "ib")
+    out = (sums.join(names_a, "ia").join(names_b, "ib")
                .select("a", "b", F.col("n").alias("n_obs"), (cov_raw * periods).alias("cov"),
                        F.when(cov_raw.isNotNull() & (F.col("a") == F.col("b")) & corr.isNotNull(), F.lit(1.0))
                         .when(cov_raw.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr")))
@@ -174,12 +174,13 @@ def alternative_data_features(images: DataFrame, spend: DataFrame, key: str = "s
 
     images: (symbol, pixels array<double>) with any number of images per
     symbol; spend: (symbol, ts, spend) daily series.  Pixel means are exact
-    sums and counts over all images; growth is spend / previous spend - 1 per
+    sums and counts over the known pixels of all images; growth is spend / previous spend - 1 per
     symbol in date order, averaged over the days that have a previous value.
     """
-    px = (images.select(key, F.aggregate("pixels", F.lit(0.0), lambda acc, x: acc + x).alias("_s"),
-                        F.size("pixels").alias("_n"))
-                .groupBy(key).agg((F.sum("_s") / F.sum("_n")).alias("mean_pixel")))
+    known = F.filter(F.coalesce("pixels", F.array().cast("array<double>")), lambda x: x.isNotNull() & ~F.isnan(x))
+    px = (images.select(key, known.alias("_px"))
+                .select(key, F.aggregate("_px", F.lit(0.0), lambda acc, x: acc + x).alias("_s"), F.size("_px").alias("_n"))
+                .groupBy(key).agg(safe_div(F.sum("_s"), F.sum("_n")).alias("mean_pixel")))
     w = series_window([key])
     growth = (spend.withColumn("_g", safe_div(F.col("spend"), F.lag("spend", 1).over(w)) - 1)
                    .groupBy(key).agg(F.avg("_g").alias("spend_growth")))

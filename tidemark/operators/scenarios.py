@@ -61,9 +61,9 @@ def shock_factor(condition: Column, rn: Column, n: Column, noise: Column) -> Col
 def condition_stress(bars: DataFrame, runs: int = 100, seed: int = 7) -> DataFrame:
     """Crossover and RSI backtests under shocked closes, summarised per (symbol, strategy, condition).
 
-    Deterministic conditions give the same result in every run, so each is
-    evaluated once and reported for all ``runs``; the volatile condition
-    draws a fresh N(0, 0.02) shock per run, symbol and bar.
+    The volatile condition draws a fresh N(0, 0.02) shock per run, symbol and
+    bar.  The runs of the other conditions see the same prices, so they share
+    one backtest, whose result then stands for each of them.
     """
     whole = Window.partitionBy("symbol")
     base = (bars.select("symbol", "ts", "close")
@@ -76,14 +76,14 @@ def condition_stress(bars: DataFrame, runs: int = 100, seed: int = 7) -> DataFra
     shocked = expanded.withColumn("close", F.col("close") * shock_factor(F.col("condition"), F.col("_rn"),
                                                                           F.col("_n"), noise))
     keys = ["symbol", "condition", "run"]
-    crossed = signals.ma_crossover_signal(shocked, keys, name="_ma", prefix_sums=True)
+    crossed = signals.ma_crossover_signal(shocked, keys, name="_ma")
     both = signals.rsi_level_signal(crossed, keys, name="_rsi_signal")
     results = backtest.backtest_summaries(both, keys, {"ma_crossover": "_ma", "rsi": "_rsi_signal"})
-    volatile = F.col("condition") == "volatile"
-    summary = results.groupBy("symbol", "strategy", "condition").agg(
-        F.when(F.first(volatile), F.count(F.lit(1))).otherwise(F.lit(runs)).cast("long").alias("runs"),
+    alike = F.sequence(F.lit(0), F.when(F.col("condition") == "volatile", 0).otherwise(runs - 1))
+    summary = results.withColumn("_alike", F.explode(alike)).groupBy("symbol", "strategy", "condition").agg(
+        F.count("_alike").alias("runs"),
         F.avg("return_pct").alias("mean_return_pct"),
-        F.when(F.first(volatile), F.stddev_pop("return_pct")).otherwise(F.lit(0.0)).alias("std_return_pct"),
+        F.stddev_pop("return_pct").alias("std_return_pct"),
         F.min("return_pct").alias("min_return_pct"),
         F.max("return_pct").alias("max_return_pct"))
     return summary

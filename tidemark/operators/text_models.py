@@ -25,7 +25,8 @@ def fit_topics(docs: DataFrame, k: int = 5, seed: int = 3, min_df: float = 2.0,
     features = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\p{L}+", gaps=False, toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="terms"),
-        CountVectorizer(inputCol="terms", outputCol="tf", minDF=min_df, maxDF=max_df),
+        CountVectorizer(inputCol="terms", outputCol="tf", minDF=min_df, maxDF=max_df,
+                        vocabSize=2**31 - 1),
         IDF(inputCol="tf", outputCol="idf_part"),
     ]).fit(docs)
     idf_model = features.stages[-1]
@@ -37,16 +38,16 @@ def fit_topics(docs: DataFrame, k: int = 5, seed: int = 3, min_df: float = 2.0,
     prepared = features.transform(docs)
     weighted_model = weighting.fit(prepared)
     weighted = weighted_model.transform(prepared)
-    lda = LDA(k=k, seed=seed, maxIter=30, optimizer="online", featuresCol="features")
+    lda = LDA(k=k, seed=seed, maxIter=30, optimizer="online", subsamplingRate=1.0, featuresCol="features")
     lda_model = lda.fit(weighted)
     model = PipelineModel(stages=[*features.stages, *weighted_model.stages, lda_model])
     model.write().overwrite().save(model_path or scratch_path(spark, "news-topics-model"))
     distinct_text = docs.select("text").distinct()
     mixes = model.transform(distinct_text).select("text", vector_to_array("topicDistribution").alias("topic_mix"))
+    # A text without any kept term says nothing about its topics: all are equally likely.
+    even = F.array(*[F.lit(1.0 / k)] * k)
+    mixes = mixes.withColumn("topic_mix", F.when(F.exists("topic_mix", lambda x: x > 0), F.col("topic_mix")).otherwise(even))
     top = F.array_position("topic_mix", F.array_max("topic_mix")) - 1
     return (docs.join(mixes, "text", "left")
                 .select("news_id", "article_no", "topic_mix", top.cast("int").alias("top_topic")))
 
-
-def load_topic_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

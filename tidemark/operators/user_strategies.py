@@ -1,7 +1,7 @@
 """User strategies written as plain pandas functions over a symbol's history.
 
-Each strategy sees the bars up to and including the current one (at most
-``lookback`` of them) and returns -1, 0 or +1.  Strategies run per symbol in
+Each strategy sees all bars up to and including the current one (or the last
+``lookback`` of them, where it asks for less) and returns -1, 0 or +1.  Strategies run per symbol in
 one grouped pandas task; an exception in one strategy on one bar becomes an
 error entry for that row and never stops the other strategies or bars.
 """
@@ -18,12 +18,12 @@ SeriesStrategy = Callable[[pd.DataFrame], int]
 OUTPUT_SCHEMA = "symbol string, ts date, strategy string, signal int, error string"
 
 
-def _runner(strategies: dict[str, SeriesStrategy], lookback: int):
+def _runner(strategies: dict[str, SeriesStrategy], lookback: int | None):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts").reset_index(drop=True)
         rows = []
         for i in range(len(pdf)):
-            history = pdf.iloc[max(0, i - lookback + 1):i + 1]
+            history = pdf.iloc[0 if lookback is None else max(0, i - lookback + 1):i + 1]
             for name, fn in strategies.items():
                 try:
                     value = int(fn(history))
@@ -37,7 +37,7 @@ def _runner(strategies: dict[str, SeriesStrategy], lookback: int):
     return run
 
 
-def run_series_strategies(bars: DataFrame, strategies: dict[str, SeriesStrategy], lookback: int = 60) -> DataFrame:
+def run_series_strategies(bars: DataFrame, strategies: dict[str, SeriesStrategy], lookback: int | None = None) -> DataFrame:
     """Signals of every strategy on every bar, with the error text where a strategy failed."""
     cols = ["symbol", "ts", "open", "high", "low", "close", "volume"]
     return bars.select(*cols).groupBy("symbol").applyInPandas(_runner(strategies, lookback), OUTPUT_SCHEMA)

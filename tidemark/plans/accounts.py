@@ -242,8 +242,7 @@ def value_series(holdings: DataFrame, bars: DataFrame) -> DataFrame:
     contrib = (h.join(deltas, "symbol")
                 .groupBy("account_id", "ts").agg(F.sum(F.col("quantity") * F.col("_d")).alias("_dv")))
     dates = bars.select("ts").distinct()
-    # Dates are bounded by the calendar, so the date axis is broadcast.
-    axis = start.join(F.broadcast(dates), F.col("ts") >= F.col("_start")).select("account_id", "ts")
+    axis = start.join(dates, F.col("ts") >= F.col("_start")).select("account_id", "ts")
     series = axis.join(contrib, ["account_id", "ts"], "left")
     wa = series_window(["account_id"])
     # Contributions before the start date are folded into the first value.
@@ -277,9 +276,9 @@ def portfolio_alerts(spark: SparkSession, root: str) -> DataFrame:
                     .withColumn("_vol", F.when(F.count("r").over(w.rowsBetween(-19, 0)) == 20,
                                                F.stddev_samp("r").over(w.rowsBetween(-19, 0)))))
     last = series.groupBy("account_id").agg(F.max_by(F.struct("value", "_peak", "_vol"), "ts").alias("x"))
-    last = last.select("account_id", (F.col("x.value") / F.col("x._peak") - 1).alias("drawdown"),
+    last = last.select("account_id", (safe_div(F.col("x.value"), F.col("x._peak")) - 1).alias("drawdown"),
                        F.col("x._vol").alias("vol"))
-    volume = (holdings.join(last_closes(bars), "symbol")
+    volume = (holdings.filter(F.col("quantity") != 0).join(last_closes(bars), "symbol")
                       .groupBy("account_id").agg(F.sum(F.coalesce("last_volume", F.lit(0))).cast("double")
                                                  .alias("volume")))
     stats = last.join(volume, "account_id", "left")
@@ -471,8 +470,8 @@ def monte_carlo_var(spark: SparkSession, root: str, draws: int = 10000, seed: in
 def signals_to_orders(spark: SparkSession, root: str) -> DataFrame:
     """Volatility-sized buys for flat accounts and full sells for long ones, from each symbol's latest score.
 
-    The latest bar per symbol (one row per instrument) is broadcast and
-    paired with every account; the result is filtered to actual orders.
+    Only symbols with a positive score meet the accounts, to be bought; those
+    with a negative one are looked up among the holdings, to be sold.
     """
     from tidemark.plans.equity_research import regime_score_rows
     scored = regime_score_rows(load_daily_bars(spark, root))
@@ -480,8 +479,10 @@ def signals_to_orders(spark: SparkSession, root: str) -> DataFrame:
                                           .alias("x")).select("symbol", "x.*")
     accounts = _accounts(spark, root).select("account_id", "initial_capital", "risk_per_trade", "max_position_size")
     holdings = latest_holdings(spark, root).filter(F.col("quantity") != 0).select("account_id", "symbol", "quantity")
-    pairs = accounts.join(F.broadcast(latest), how="inner", on=F.lit(True))
-    pairs = pairs.join(holdings, ["account_id", "symbol"], "left")
+    buys = (accounts.join(latest.filter("score_confirmed > 0"), how="inner", on=F.lit(True))
+                    .join(holdings, ["account_id", "symbol"], "left"))
+    sells = (holdings.join(latest.filter("score_confirmed < 0"), "symbol").join(accounts, "account_id"))
+    pairs = buys.unionByName(sells)
     raw_size = F.floor(safe_div(F.col("initial_capital") * F.col("risk_per_trade"),
                                 F.col("ret_std20") * F.col("close")))
     # least() skips NULLs; a missing volatility must give no size, not the cap.

@@ -92,7 +92,7 @@ def positions_from_balances(spark: SparkSession, root: str) -> DataFrame:
     accounts = read_table(spark, root, "balances").select("account_id").distinct()
     pairs = traded_pairs(spark, root).withColumn("asset", F.split("symbol", "/").getItem(0))
     held = cur.groupBy("account_id", "asset").agg(F.sum("total").alias("quantity"))
-    grid = accounts.join(F.broadcast(pairs), how="inner", on=F.lit(True))
+    grid = accounts.join(pairs, how="inner", on=F.lit(True))
     return (grid.join(held, ["account_id", "asset"], "left")
                 .select("account_id", "symbol", F.coalesce("quantity", F.lit(0.0)).alias("quantity")))
 

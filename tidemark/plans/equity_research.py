@@ -212,12 +212,12 @@ def align_returns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def liquidity_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Market impact 0.1 x vol x sqrt(quantity / adv) per trade, and the impact-adjusted quantity."""
+    """Market impact 0.1 x vol x sqrt(quantity / adv) per trade, and the impact-adjusted quantity; both NULL at an adv of 0."""
     rets = indicators.with_returns(load_daily_bars(spark, root))
     profile = rets.groupBy("symbol").agg(F.avg("volume").alias("adv"), F.stddev_samp("ret").alias("vol"))
     profile = profile.filter(F.col("adv").isNotNull() & F.col("vol").isNotNull())
     trades = read_table(spark, root, "trades").select("trade_id", "symbol", "quantity")
-    impact = 0.1 * F.col("vol") * F.sqrt(F.col("quantity") / F.col("adv"))
+    impact = 0.1 * F.col("vol") * F.sqrt(safe_div(F.col("quantity"), F.col("adv")))
     return (trades.join(profile, "symbol")
                   .select("trade_id", "symbol", "adv", "vol", impact.alias("impact"),
                           (F.col("quantity") * (1 - impact)).alias("adjusted_quantity")))
@@ -275,3 +275,14 @@ def append_new_bars(spark: SparkSession, root: str, split: str = "2023-07-01",
         stored = spark.read.parquet(store)
         append_later_rows(stored, batch, ["symbol"]).select(*BAR_COLUMNS).write.mode("append").parquet(store)
     return spark.read.parquet(store).select(*BAR_COLUMNS)
+
+
+def alt_data_features(spark: SparkSession, root: str) -> DataFrame:
+    """Mean pixel value of satellite images and mean daily growth of card spend per equity.
+
+    Repeated spend rows count once; days without an amount are left out, so
+    growth then spans to the last known day.
+    """
+    spend = (read_table(spark, root, "card_spend").dropDuplicates(["symbol", "spend_date"]).dropna(subset=["amount"])
+             .select("symbol", F.col("spend_date").alias("ts"), F.col("amount").alias("spend")))
+    return metrics.alternative_data_features(read_table(spark, root, "satellite_images"), spend)

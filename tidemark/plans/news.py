@@ -48,7 +48,7 @@ def news_polarity(spark: SparkSession, root: str) -> DataFrame:
         polarity(F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("description", F.lit("")))).alias("f"))
     per_symbol = scored.groupBy("symbol").agg(F.count(F.lit(1)).alias("articles"), F.avg("t").alias("title_polarity"),
                                               F.avg("f").alias("full_polarity"))
-    symbols = load_daily_bars(spark, root).select("symbol").distinct()
+    symbols = read_table(spark, root, "daily_bars").select(F.col("stock_symbol").alias("symbol")).dropna().distinct()
     return (symbols.join(per_symbol, "symbol", "left")
                    .select("symbol", F.coalesce("articles", F.lit(0)).cast("long").alias("articles"),
                            F.coalesce("title_polarity", F.lit(0.0)).alias("title_polarity"),

@@ -67,7 +67,8 @@ def delta_hedge(spark: SparkSession, root: str, days: float = 30.0, rf: float =
     """Option contracts that delta-hedge each current holding, from at-the-money implied volatility."""
     atm = atm_rows(read_table(spark, root, "option_quotes"), load_daily_bars(spark, root))
     holdings = latest_holdings(spark, root).select("account_id", "symbol", "quantity", "as_of")
-    joined = asof_join(holdings, atm.select("symbol", "quote_date", "call_iv", "put_iv"), ["symbol"], "as_of",
+    # One look-up and one delta per symbol and date, however many accounts hold it.
+    joined = asof_join(holdings.select("symbol", "as_of").distinct(), atm.select("symbol", "quote_date", "call_iv", "put_iv"), ["symbol"], "as_of",
                        "quote_date", ["call_iv", "put_iv"])
     sigma = (F.col("call_iv") + F.col("put_iv")) / 2
     t = days / 365.0
@@ -75,5 +76,6 @@ def delta_hedge(spark: SparkSession, root: str, days: float = 30.0, rf: float =
     out = joined.withColumn("sigma", sigma).withColumn("_d1", F.when(F.col("sigma") > 0, d1))
     out = out.withColumn("delta", standard_normal_cdf(F.col("_d1")))
     out = out.withColumn("delta", F.when(~F.isnan("delta"), F.col("delta")))
+    out = holdings.join(out.select("symbol", "as_of", "sigma", "delta"), ["symbol", "as_of"])
     return out.select("account_id", "symbol", "sigma", "delta",
                       F.when(F.col("delta") != 0, 0.0 - F.col("quantity") / (100 * F.col("delta"))).alias("contracts"))

@@ -45,7 +45,8 @@ def bracket_exits(spark: SparkSession, root: str, take_pct: float = 0.20, stop_p
     events = load_order_events(spark, root)
     entries = events.filter((F.col("status") == "fill") & (F.col("order_type") == "market"))
     grp = ["account_id", "strategy", "symbol"]
-    w = Window.partitionBy(*grp).orderBy(F.unix_micros("ts")).rangeBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy(*grp).orderBy(-F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
+    # From the last fill backwards the frame only ever grows, so each fill is added once.
     next_sell = F.min(F.when(F.col("side") == "sell", F.col("ts"))).over(w)
     next_buy = F.min(F.when(F.col("side") == "buy", F.col("ts"))).over(w)
     long = F.col("side") == "buy"

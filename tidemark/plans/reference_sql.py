@@ -171,9 +171,8 @@ WITH latest AS (
 )
 SELECT symbol, venue, make_timestamptz(open_ms * 1000) AS ts, open, high, low, close, volume
 FROM latest
-WHERE close IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
-  AND open > 0 AND high > 0 AND low > 0 AND close > 0
-  AND high >= low AND high >= greatest(open, close) AND low <= least(open, close)
+WHERE close > 0 AND coalesce(open > 0, true) AND coalesce(high > 0, true) AND coalesce(low > 0, true)
+  AND coalesce(high >= low, true) AND coalesce(high >= greatest(open, close), true) AND coalesce(low <= least(open, close), true)
   AND (volume IS NULL OR volume >= 0)
 """
 
@@ -236,9 +235,8 @@ latest AS (
 ),
 hourly AS (
   SELECT symbol, venue, make_timestamptz(open_ms * 1000) AS ts, open, high, low, close, volume FROM latest
-  WHERE close IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
-    AND open > 0 AND high > 0 AND low > 0 AND close > 0
-    AND high >= low AND high >= greatest(open, close) AND low <= least(open, close)
+  WHERE close > 0 AND coalesce(open > 0, true) AND coalesce(high > 0, true) AND coalesce(low > 0, true)
+    AND coalesce(high >= low, true) AND coalesce(high >= greatest(open, close), true) AND coalesce(low <= least(open, close), true)
     AND (volume IS NULL OR volume >= 0)
 )"""
 

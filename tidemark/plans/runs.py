@@ -133,12 +133,9 @@ def refresh_run(spark: SparkSession, bars_path: str, run_dir: str, history: int
         bars = clean_daily_bars(session.read.schema(batch.schema).parquet(store))
         newest = bars.agg(F.max("ts")).collect()[0][0]
         week = newest.isocalendar()[0] * 100 + newest.isocalendar()[1]
-        try:
-            published = session.read.parquet(run_dir + "/versions")
-            if published.filter(F.col("week") >= week).limit(1).count():
-                return
-        except Exception:
-            pass
+        versions = run_dir + "/versions"
+        if path_exists(session, versions) and session.read.parquet(versions).filter(F.col("week") >= week).limit(1).count():
+            return
         w = series_window(["symbol"])
         recent = (indicators.with_returns(bars)
                   .withColumn("_back", F.row_number().over(w.orderBy(F.col("ts").desc())))

@@ -49,7 +49,6 @@ def _latest_candles(candles: DataFrame) -> DataFrame:
 def _candle_problem() -> F.Column:
     o, h, lo, c, v = (F.col(x) for x in ["open", "high", "low", "close", "volume"])
     return (F.when(c.isNull(), "close is missing")
-             .when(o.isNull() | h.isNull() | lo.isNull(), "price is missing")
              .when((o <= 0) | (h <= 0) | (lo <= 0) | (c <= 0), "price is not positive")
              .when(h < lo, "high below low")
              .when(h < F.greatest(o, c), "high below open or close")

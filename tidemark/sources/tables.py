@@ -42,6 +42,9 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("dividend_yield", _D), ("book_value", _D), ("debt_to_equity", _D)),
     "option_quotes": _schema(("symbol", _S), ("quote_date", _DT), ("expiry", _DT), ("kind", _S),
                              ("strike", _D), ("implied_vol", _D), ("open_interest", _L)),
+    "satellite_images": _schema(("image_id", _L), ("symbol", _S), ("taken_at", _TS), ("height", _I), ("width", _I),
+                                ("pixels", T.ArrayType(_D))),
+    "card_spend": _schema(("symbol", _S), ("spend_date", _DT), ("amount", _D)),
 }
 
 
