@@ -26,7 +26,7 @@ class ForestSettings:
     leaf_rows: int = 512
     #: Half width of the overlap at a split, in standard deviations of the gap that the split sees
     #: between two vectors at the least similarity.
-    spill: float = 0.6
+    spill: float = 0.8
     #: Splits are fitted on so many vectors at most, those whose ids hash lowest; all vectors are then dealt to leaves.
     sample: int = 8192
     seed: int = 11
