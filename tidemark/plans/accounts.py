@@ -65,6 +65,51 @@ def trade_pnl(spark: SparkSession, root: str) -> DataFrame:
     return t.select("trade_id", "account_id", "symbol", "ts", "side", pnl.alias("pnl"))
 
 
+def fifo_lots(trades: DataFrame) -> DataFrame:
+    """Match each sale to the oldest open purchases of its account and symbol, one row per sale and lot.
+
+    Purchases lie end to end on an axis of shares bought.  Sales lie on the same axis,
+    each where the one before ended, as far as shares are held; what
+    overlaps is a matched lot.  The shares held are the net of all trades since it was last at
+    its lowest, so a sale without shares never uses up a later purchase.  All
+    of it are running sums over one shuffle by account and symbol.  Quantities count to 9 decimals.
+    """
+    number = F.col("quantity")
+    t = (trades.withColumn("side", normalized_side("side"))
+               .filter(F.col("side").isNotNull() & (number > 0) & (number < float("inf")))
+               .select("trade_id", "account_id", "symbol", "ts", "side", "price", number.cast("decimal(38,9)").alias("q")))
+    keys = ["account_id", "symbol"]
+    w = running(series_window(keys, ["ts", "trade_id"]))
+    buy, none = F.col("side") == "BUY", F.lit(0).cast("decimal(38,9)")
+    t = (t.withColumn("bought", F.sum(F.when(buy, F.col("q")).otherwise(none)).over(w))
+          .withColumn("net", F.sum(F.when(buy, F.col("q")).otherwise(-F.col("q"))).over(w)))
+    t = t.withColumn("sold", F.col("bought") - F.col("net") + F.least(none, F.min("net").over(w)))
+    t = t.withColumn("matched", F.col("sold") - F.coalesce(F.lag("sold").over(series_window(keys, ["ts", "trade_id"])), none))
+    trade = F.struct("trade_id", "ts", "price")
+    t = (t.withColumn("at", F.when(buy, F.col("bought")).otherwise(F.col("sold")))
+          .withColumn("purchase", F.when(buy, trade)).withColumn("sale", F.when(~buy & (F.col("matched") > 0), trade)))
+    # Seen from the far end, the last purchase and sale that end at or beyond a place are those that cover it.
+    back = Window.partitionBy(*keys).orderBy(F.desc("at"))
+    part = F.struct(F.last("sale", True).over(back).alias("sale"), F.last("purchase", True).over(back).alias("purchase"),
+                    (F.col("at") - F.coalesce(F.lead("at").over(back), none)).alias("quantity"))
+    rest = F.struct(F.when(~buy, trade).alias("sale"), F.lit(None).cast(t.schema["purchase"].dataType).alias("purchase"),
+                    (F.col("q") - F.col("matched")).alias("quantity"))
+    t = t.select(*keys, part.alias("part"), rest.alias("rest"))
+    open_lot = F.col("part.purchase").isNull()
+    lots = F.array(F.when(~open_lot, F.col("part")), F.col("rest"))
+    return (t.select(*keys, F.explode(lots).alias("lot")).select(*keys, "lot.*")
+             .filter("sale is not null and quantity > 0").withColumn("quantity", F.col("quantity").cast("double")))
+
+
+def fifo_realized_gains(spark: SparkSession, root: str) -> DataFrame:
+    """Realised gain and holding time of every lot sold, oldest purchases first; shares sold without a lot have neither."""
+    gain = F.col("quantity") * (F.col("sale.price") - F.col("purchase.price"))
+    return fifo_lots(_trades(spark, root)).select(
+        F.col("sale.trade_id").alias("sell_trade_id"), F.col("purchase.trade_id").alias("buy_trade_id"), "account_id", "symbol",
+        F.col("sale.ts").alias("sell_ts"), "quantity", gain.alias("gain"),
+        F.date_diff(utc_date("sale.ts"), utc_date("purchase.ts")).alias("holding_days"))
+
+
 def valid_large_orders(spark: SparkSession, root: str, limit: float = 1000.0) -> DataFrame:
     """valid: lower-cased side is buy or sell (white space counts); large: notional above the limit."""
     t = _trades(spark, root)

@@ -28,6 +28,28 @@ def ingest_exchange_candles(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("date")
 
 
+def missing_candles(bars: DataFrame, page: int = 1000) -> DataFrame:
+    """Fetch requests of at most ``page`` candles that cover every hour without a bar, per pair and venue.
+
+    A series reaches from its own first bar to the latest hour of any bar.
+    Requests of a gap are full but for the last.  A series has one row per
+    hour at most, so its window is bounded by the calendar.
+    """
+    hours = bars.select("symbol", "venue", F.floor(F.unix_seconds("ts") / 3600).alias("hour")).distinct()
+    latest = hours.agg(F.max("hour")).first()[0]
+    following = F.coalesce(F.lead("hour").over(series_window(["symbol", "venue"], "hour")), F.lit(latest) + 1)
+    gaps = hours.withColumn("end", following - 1).filter("end > hour")
+    starts = gaps.withColumn("start", F.explode(F.sequence(F.col("hour") + 1, F.col("end"), F.lit(page).cast("long"))))
+    last = F.least(F.col("start") + page - 1, F.col("end"))
+    return starts.select("symbol", "venue", F.timestamp_seconds(F.col("start") * 3600).alias("from_ts"),
+                         F.timestamp_seconds(last * 3600).alias("to_ts"), (last - F.col("start") + 1).alias("candles"))
+
+
+def candle_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly candles to fetch again: missing from the feed or rejected, as page-sized requests."""
+    return missing_candles(load_candles(spark, root))
+
+
 def latest_bars(spark: SparkSession, root: str, recent: int = 24, window: int = 100) -> DataFrame:
     """Status view per pair and venue: latest bar, its close, the last 24 closes and bars available."""
     bars = load_candles(spark, root)

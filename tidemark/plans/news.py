@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import utc_date
+from tidemark.functions.columns import running, safe_div, series_window, utc_date
+from tidemark.operators.indicators import with_returns
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.news import load_articles
 from tidemark.sources.tables import read_table
@@ -96,6 +97,42 @@ def pooled_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return pooled_sentiment_rows(scored_headlines(spark, root), days)
 
 
+def event_study(bars: DataFrame, reach: int = 5) -> DataFrame:
+    """Mean abnormal return around events, per kind of event and distance in bars, with its t statistic and sum.
+
+    ``bars`` has ``symbol``, ``ts``, ``ret`` and ``event`` (the kind of event on that bar, or null).  A return is
+    abnormal by its distance from the mean return of all symbols on the date.  Bars near
+    several events count for each of them.
+    """
+    market = bars.groupBy("ts").agg(F.avg("ret").alias("market"))
+    w = series_window(["symbol"])
+    around = F.array(*[F.struct(F.lit(k).alias("bar_offset"), F.lag("event", k).over(w).alias("sentiment"))
+                       for k in range(-reach, reach + 1)])
+    near = (bars.withColumn("around", around).filter("ret is not null").withColumn("near", F.explode("around"))
+                .filter("near.sentiment is not null").join(market, "ts")
+                .select("near.*", (F.col("ret") - F.col("market")).alias("abnormal")))
+    stats = near.groupBy("sentiment", "bar_offset").agg(
+        F.count("*").alias("events"), F.avg("abnormal").alias("mean_abnormal"), F.stddev_samp("abnormal").alias("deviation"))
+    t = safe_div(F.col("mean_abnormal") * F.sqrt("events"), F.col("deviation"))
+    return stats.select("sentiment", "bar_offset", "events", "mean_abnormal", t.alias("t_stat"),
+                        F.sum("mean_abnormal").over(running(series_window(["sentiment"], "bar_offset"))).alias("cumulative"))
+
+
+def news_event_study(spark: SparkSession, root: str, threshold: float = 0.999) -> DataFrame:
+    """How equities move, relative to the market, in the days around strongly positive or negative news.
+
+    An event is a day whose pooled sentiment passes the news bot's threshold, unless the
+    bar before it did so with the same sentiment.
+    """
+    bars = with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret")
+    pooled = pooled_sentiment_rows(scored_headlines(spark, root), bars)
+    strong = F.when((F.col("probability") > threshold) & (F.col("sentiment") != "neutral"), F.col("sentiment"))
+    w = series_window(["symbol"])
+    days = bars.join(pooled.select("symbol", "ts", strong.alias("strong")), ["symbol", "ts"])
+    first = ~F.col("strong").eqNullSafe(F.lag("strong").over(w))
+    return event_study(days.withColumn("event", F.when(first, F.col("strong"))))
+
+
 def news_topics(spark: SparkSession, root: str, k: int = 5, seed: int = 3) -> DataFrame:
     """Five latent topics over all article text, fitted once; each article's topic mixture.
 

@@ -720,3 +720,19 @@ SELECT symbol, ts, middle, upper, lower, width,
     AS squeeze_rank
 FROM l
 """
+
+DIRECTION_SEQUENCES_SQL = f"""
+WITH {CLEAN_BARS_CTE},
+w AS (
+  SELECT symbol, ts, lead(close) OVER s / close - 1 AS next_ret,
+         list([open, high, low, close, volume::DOUBLE]) OVER (s ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS seq
+  FROM clean WINDOW s AS (PARTITION BY symbol ORDER BY ts)
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS n, count(*) OVER (PARTITION BY symbol) AS total
+  FROM w WHERE next_ret IS NOT NULL
+)
+SELECT symbol, ts, seq, CASE WHEN next_ret > 0 THEN 1 ELSE 0 END AS label,
+       CASE WHEN n <= floor(total * 0.8) THEN 'train' ELSE 'test' END AS role
+FROM r WHERE len(seq) = 10
+"""
