@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -75,9 +76,15 @@ def find(text: str | None, notices: tuple[Notice, ...] = NOTICES) -> tuple[int,
         near = sorted(p for p in places if p[0])
         ends = sorted((s, e) for _, s, e in exact)
         kept = exact + _apart(near, ends)
-        found += [{"label": notice.label, "phrase": notice.phrase, "word": line.count(b" ", 0, s) - 1, "errors": errors,
-                   "words": line.count(b" ", s, e) + 1} for errors, s, e in kept]
-    return len(words), found
+        found += [(notice, errors, s, e) for errors, s, e in kept]
+    if not found:
+        return len(words), []
+    # Every place starts and ends beside a gap, so the gaps before it tell its words.
+    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+    first = np.searchsorted(gaps, [s for _, _, s, _ in found]).tolist()
+    after = np.searchsorted(gaps, [e for _, _, _, e in found]).tolist()
+    return len(words), [{"label": notice.label, "phrase": notice.phrase, "word": a - 1, "errors": errors, "words": b - a + 1}
+                        for (notice, errors, _, _), a, b in zip(found, first, after)]
 
 
 def _apart(near: list[tuple[int, int, int]], ends: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
