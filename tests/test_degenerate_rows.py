@@ -79,5 +79,5 @@ def test_an_unreadable_ledger_stops_the_trade_report(spark):
         file.write("not a table")  # deliberately broken, made up for this test
     trade = spark.createDataFrame([(1, datetime(2024, 1, 2), "A", "BUY", 1.0, 2.0)], "trade_id long, ts timestamp, symbol string, side string, quantity double, price double")
     with pytest.raises(Exception):
-        accounts.append_trade_report(trade, base + "/report", base + "/ledger")
+        accounts.append_trade_report(trade, base + "/report", base + "/ledger", base + "/rejected")
     assert not os.path.exists(base + "/report")

@@ -8,10 +8,12 @@ from collections import defaultdict, deque
 from datetime import date, datetime, timedelta, timezone
 from statistics import mean, pvariance, stdev
 
+import numpy as np
 import pytest
 
 from tests.sql_oracle import compare
-from tidemark.plans import accounts, crypto, equity_research, models, news
+from tidemark.operators.volatility_models import fit_garch, fit_student_garch, garch_loglik
+from tidemark.plans import accounts, crypto, equity_research, models, news, signal_research
 from tidemark.plans import reference_sql as q
 
 
@@ -134,3 +136,35 @@ def test_return_scores(spark):
     assert got["B"].r2 is None and got["B"].mse == pytest.approx(0.18)
     assert got[None].rows == 4 and got[None].variance == pytest.approx(pvariance([0.1, -0.1, 0.3, 0.3]))
     assert got[None].mse == pytest.approx((0.025 + 0.18) / 2)
+
+
+def test_news_bot_closes_positions_at_their_levels(spark):
+    day = lambda i: date(2024, 1, 1) + timedelta(days=i)
+    # Made-up bars: open, high, low, close, probability, sentiment.
+    bars = [(100.0, 100.0, 100.0, 100.0, 1.0, "positive"), (100.0, 119.0, 96.0, 100.0, 0.0, "neutral"), (125.0, 126.0, 90.0, 100.0, 0.0, "neutral"),
+            (100.0, 100.0, 100.0, 100.0, 1.0, "negative"), (70.0, 75.0, 70.0, 75.0, 1.0, "positive"), (80.0, 95.0, 80.0, 90.0, 0.0, "neutral")]
+    df = spark.createDataFrame([("A", day(i), *b) for i, b in enumerate(bars)],
+                               "symbol string, ts date, open double, high double, low double, close double, probability double, sentiment string")
+    got = [(r.ts, r.action, r.side, r.quantity, r.price) for r in signal_research.news_bot_orders(df, 0.999, 1000.0, 0.5, 0.2, 0.05).collect()]
+    assert got == [(day(0), "entry", "buy", 5, 100.0), (day(2), "stop", "sell", 5, 95.0), (day(3), "entry", "sell", 5, 100.0),
+                   (day(4), "take", "buy", 5, 70.0), (day(4), "entry", "buy", 8, 75.0), (day(5), "take", "sell", 8, 90.0)]
+
+
+def test_sequence_model_finds_a_planted_pattern(spark):
+    # Made-up closes that rise two days and fall two days, so the bars before tell the next direction.
+    close = [100.0 + (0, 1, 2, 1)[i % 4] for i in range(200)]
+    rows = [("A", date(2024, 1, 1) + timedelta(days=i), c, c, c, c, None) for i, c in enumerate(close)]
+    bars = spark.createDataFrame(rows, "symbol string, ts date, open double, high double, low double, close double, volume long")
+    got = signal_research.sequence_probabilities(bars).orderBy("ts").collect()
+    assert len(got) == 190
+    assert all((r.sequence > 0.5) == (close[i + 1] > close[i]) for i, r in enumerate(got[:-1], 10))
+
+
+def test_student_errors_fit_heavy_tails_better():
+    rng = np.random.default_rng(8)
+    e = rng.standard_t(4, 1500) / math.sqrt(2)
+    e -= e.mean()
+    omega, alpha, beta, freedom, loglik = fit_student_garch(e)
+    assert 3 < freedom < 6 and loglik > fit_garch(e)[3] + 20
+    assert garch_loglik(e, omega, alpha, beta, float(np.var(e, ddof=1)), 1e7) == pytest.approx(
+        garch_loglik(e, omega, alpha, beta, float(np.var(e, ddof=1))), rel=1e-3)

@@ -16,12 +16,15 @@ from tidemark.sources.tables import read_table
 
 def test_trade_report_append_is_idempotent(spark, sf001):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    report, ledger = os.path.join(base, "report"), os.path.join(base, "ids")
+    report, ledger, rejected = (os.path.join(base, name) for name in ("report", "ids", "rejected"))
     trades = read_table(spark, sf001, "trades")
-    first = accounts.append_trade_report(trades, report, ledger)
-    second = accounts.append_trade_report(trades, report, ledger)
+    first = accounts.append_trade_report(trades, report, ledger, rejected)
+    second = accounts.append_trade_report(trades, report, ledger, rejected)
     valid = trades.filter(F.upper(F.trim("side")).isin("BUY", "SELL")).count()
     assert first == valid and second == 0
+    refused = spark.read.parquet(rejected)
+    assert refused.count() == trades.count() - valid > 0
+    assert {r.side for r in refused.select("side").collect()} == {"HOLD"}
     lines = []
     for path in glob.glob(os.path.join(report, "batch=*", "*.csv")):
         with open(path) as fh:
@@ -33,11 +36,11 @@ def test_trade_report_append_is_idempotent(spark, sf001):
     import shutil
     more = trades.limit(5).withColumn("trade_id", F.col("trade_id") + 10**15)
     ledger_parts = sorted(glob.glob(os.path.join(ledger, "batch=*")))
-    assert accounts.append_trade_report(more, report, ledger) == more.filter(
+    assert accounts.append_trade_report(more, report, ledger, rejected) == more.filter(
         F.upper(F.trim("side")).isin("BUY", "SELL")).count()
     new_part = sorted(set(glob.glob(os.path.join(ledger, "batch=*"))) - set(ledger_parts))[0]
     shutil.rmtree(new_part)
-    redo = accounts.append_trade_report(more, report, ledger)
+    redo = accounts.append_trade_report(more, report, ledger, rejected)
     assert redo == more.filter(F.upper(F.trim("side")).isin("BUY", "SELL")).count()
     total = sum(1 for path in glob.glob(os.path.join(report, "batch=*", "*.csv"))
                 for line in open(path) if line.strip())

@@ -41,6 +41,9 @@ def test_normalize_and_backfill_pages(spark):
     assert bars.count() == 4
     kept = files.backfill_bars(bars, "2024-01-01 00:00:00", "2024-01-01 01:00:00", keys=["symbol"])
     assert sorted(r.close for r in kept.collect()) == [1.5, 1.8]
+    first, again = bars.withColumn("page", F.lit(1)), bars.withColumn("page", F.lit(2)).withColumn("close", F.col("close") + 1)
+    kept = files.backfill_bars(first.union(again), "2024-01-01 00:00:00", "2024-01-01 01:00:00", keys=["symbol"], fetched="page")
+    assert sorted(r.close for r in kept.collect()) == [2.5, 2.8] and kept.columns == first.columns
 
 
 def test_order_log_csv_offsets_and_quarantine(spark):

@@ -125,19 +125,23 @@ def order_acceptance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_report_rows(trades: DataFrame) -> DataFrame:
-    """Valid trades in report form: side trimmed and upper-cased, whole-share quantity (half to even)."""
+    """Trades in report form: side trimmed and upper-cased, whole-share quantity (half to even).
+
+    A trade whose side is neither buy nor sell has no side and quantity here; ``rejected`` holds it as it came.
+    """
     side = normalized_side("side")
-    return (trades.withColumn("side", side).filter(F.col("side").isNotNull())
-                  .select("trade_id", "ts", "symbol", "side",
-                          F.bround("quantity", 0).cast("long").alias("quantity"), "price"))
+    return trades.select("trade_id", "ts", "symbol", side.alias("side"),
+                         F.when(side.isNotNull(), F.bround("quantity", 0)).cast("long").alias("quantity"), "price",
+                         F.when(side.isNull(), F.struct(*trades.columns)).alias("rejected"))
 
 
-def append_trade_report(trades: DataFrame, report_dir: str, ledger_dir: str) -> int:
+def append_trade_report(trades: DataFrame, report_dir: str, ledger_dir: str, rejected_dir: str) -> int:
     """Append unreported valid trades to a headerless CSV report, exactly once per trade_id.
 
     Each append is a numbered batch: its report lines go to
-    ``report_dir/batch=<n>`` and its trade ids to ``ledger_dir/batch=<n>``,
-    both written in overwrite mode, the ledger last.  A batch counts as
+    ``report_dir/batch=<n>``, trades with an unknown side as they came to
+    ``rejected_dir/batch=<n>``, and all their ids to ``ledger_dir/batch=<n>``,
+    each written in overwrite mode, the ledger last.  A batch counts as
     done once its ledger part exists; an interrupted append is redone under
     the same number with the same rows, so a retry or restart neither skips
     nor repeats a trade.  Returns the number of rows appended.
@@ -151,14 +155,16 @@ def append_trade_report(trades: DataFrame, report_dir: str, ledger_dir: str) ->
         fresh = rows.join(done.select("trade_id"), "trade_id", "left_anti")
     batch = 0 if last is None else int(last) + 1
     fresh = fresh.dropDuplicates(["trade_id"]).cache()
-    n = fresh.count()
+    n, valid = fresh.agg(F.count("*"), F.count("side")).first()
     if n:
-        (fresh.select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").alias("ts"), "symbol", "side",
+        (fresh.filter("side is not null")
+              .select(F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").alias("ts"), "symbol", "side",
                       "quantity", "price")
               .write.mode("overwrite").option("header", False).csv(f"{report_dir}/batch={batch}"))
-        fresh.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch}")
+        fresh.filter("side is null").select("rejected.*").write.mode("overwrite").parquet(f"{rejected_dir}/batch={batch}")
+        fresh.drop("rejected").write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch}")
     fresh.unpersist()
-    return n
+    return valid
 
 
 def trade_report_append(spark: SparkSession, root: str) -> DataFrame:
@@ -167,11 +173,11 @@ def trade_report_append(spark: SparkSession, root: str) -> DataFrame:
     Returns the rows recorded as appended, one per valid trade.
     """
     base = scratch_path(spark, "trade-report")
-    report, ledger = base + "/report", base + "/appended"
+    places = base + "/report", base + "/appended", base + "/rejected"
     trades = _trades(spark, root)
-    append_trade_report(trades, report, ledger)
-    append_trade_report(trades, report, ledger)
-    return spark.read.parquet(ledger).select("trade_id", "ts", "symbol", "side", "quantity", "price")
+    append_trade_report(trades, *places)
+    append_trade_report(trades, *places)
+    return spark.read.parquet(places[1]).filter("side is not null").select("trade_id", "ts", "symbol", "side", "quantity", "price")
 
 
 # ---- sizing and exits ---------------------------------------------------------------------

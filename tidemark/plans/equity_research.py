@@ -98,18 +98,20 @@ def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
     return sequence_rows(load_daily_bars(spark, root)).select("symbol", "ts", "seq", "target")
 
 
+def with_bar_windows(bars: DataFrame, n: int = 10) -> DataFrame:
+    """Add ``seq``: the n bars before each bar, or fewer, oldest first, each as [open, high, low, close, volume]."""
+    values = F.array(*[F.col(c).cast("double") for c in ["open", "high", "low", "close", "volume"]])
+    return bars.withColumn("seq", F.collect_list(values).over(series_window(["symbol"]).rowsBetween(-n, -1)))
+
+
 def direction_sequence_rows(bars: DataFrame, n: int = 10) -> DataFrame:
     """Windows of the n bars before each labelled bar, with the bar's direction label and chronological role.
 
-    Each bar of a window is the list [open, high, low, close, volume], oldest
-    first.  The labelled bar itself is a gap: it isn't in its window, so a
+    The labelled bar itself is a gap: it isn't in its window, so a
     prediction can be made while that bar is still open.  Roles are dealt
     over all labelled bars, then those with a shorter history are left out.
     """
-    w = series_window(["symbol"])
-    values = F.array(*[F.col(c).cast("double") for c in ["open", "high", "low", "close", "volume"]])
-    windows = bars.withColumn("seq", F.collect_list(values).over(w.rowsBetween(-n, -1)))
-    return split_roles(next_bar_label_rows(windows), folds=0).filter(F.size("seq") == n)
+    return split_roles(next_bar_label_rows(with_bar_windows(bars, n)), folds=0).filter(F.size("seq") == n)
 
 
 def direction_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,9 @@ strategies, the news-driven order book and the fat-tail path stress test."""
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from tidemark.functions.columns import series_window, trailing
 from tidemark.operators import indicators, ledgers, scenarios, signals
 from tidemark.operators.scan import ordered_scan
 from tidemark.operators.user_strategies import breakout_strategy, momentum_strategy, run_series_strategies
-from tidemark.plans.equity_research import (clean_fundamentals, next_bar_label_rows, regime_score_rows,
-                                            split_roles, with_fundamentals)
+from tidemark.plans.equity_research import (clean_fundamentals, direction_sequence_rows, next_bar_label_rows,
+                                            regime_score_rows, split_roles, with_bar_windows, with_fundamentals)
 from tidemark.plans.news import pooled_sentiment_rows, scored_headlines
 from tidemark.sources.daily_bars import load_daily_bars
 
@@ -51,11 +53,25 @@ def composite_signal(spark: SparkSession, root: str) -> DataFrame:
                                                 F.col("momentum10")).alias("signal"))
 
 
+def sequence_probabilities(bars: DataFrame) -> DataFrame:
+    """Up-probability per bar from a logistic model of the ten bars before it, fitted on chronological train rows.
+
+    The model sees each bar's open, high, low and close relative to the last
+    close of the window.  Bars with a shorter history get no row.
+    """
+    last = F.element_at("seq", -1)[3]
+    relative = F.flatten(F.transform("seq", lambda bar: F.transform(F.slice(bar, 1, 4), lambda x: F.coalesce(x / last - 1, F.lit(0.0)))))
+    train = direction_sequence_rows(bars).filter("role = 'train'").select("label", array_to_vector(relative).alias("features"))
+    model = LogisticRegression(regParam=1e-4).fit(train)
+    windows = with_bar_windows(bars).filter(F.size("seq") == 10).select("symbol", "ts", array_to_vector(relative).alias("features"))
+    return model.transform(windows).select("symbol", "ts", vector_to_array("probability")[1].alias("sequence"))
+
+
 def blend_signal(spark: SparkSession, root: str) -> DataFrame:
     """Blend of ensemble, sequence, policy and adaptive votes with the trend into buy, sell or hold.
 
     Components per bar: ensemble = 1 when the pooled return model predicts a
-    rise, else 0; sequence = that model's up-probability proxy (1 or 0);
+    rise, else 0; sequence = the up-probability of a model of the last ten bars (0 without them);
     policy = the RSI action (+1 buy, -1 sell, 0 hold); adaptive = the
     adaptive crossover/RSI signal; trend = +1 / -1 by SMA 20 vs 50.
     """
@@ -66,10 +82,10 @@ def blend_signal(spark: SparkSession, root: str) -> DataFrame:
     sig = signals.ma_trend_signal(sig, name="trend")
     sig = sig.withColumnRenamed("ma_signal", "ma_crossover").withColumnRenamed("rsi_signal", "rsi")
     sig = signals.adaptive_choice(sig, ["ma_crossover", "rsi"]).withColumnRenamed("signal", "adaptive")
-    joined = sig.join(pred, ["symbol", "ts"], "left")
+    joined = sig.join(pred, ["symbol", "ts"], "left").join(sequence_probabilities(bars), ["symbol", "ts"], "left")
     ensemble = F.when(F.col("pred_ret") > 0, 1).otherwise(0)
-    score, decision = signals.blend_decision(ensemble, ensemble, F.col("rsi"), F.col("adaptive"), F.col("trend"))
-    return joined.select("symbol", "ts", ensemble.cast("int").alias("ensemble"), F.col("rsi").alias("policy"),
+    score, decision = signals.blend_decision(ensemble, F.col("sequence"), F.col("rsi"), F.col("adaptive"), F.col("trend"))
+    return joined.select("symbol", "ts", ensemble.cast("int").alias("ensemble"), "sequence", F.col("rsi").alias("policy"),
                          "adaptive", "trend", score.alias("score"), decision.alias("decision"))
 
 
@@ -117,29 +133,55 @@ def news_sentiment_orders(spark: SparkSession, root: str, threshold: float = 0.9
     exceeds the price, a positive reading buys and a negative one sells
     short, quantity = cash x fraction / price rounded half to even; an
     opposite position is closed first, a repeat adds a lot.  Each entry
-    carries 20% take and 5% stop levels.  The ledger runs per symbol.
+    carries 20% take and 5% stop levels, which close it on the first later bar
+    that reaches one (the stop if both), before that day's news is
+    acted on.  The ledger runs per symbol.
     """
     bars = load_daily_bars(spark, root)
     pooled = pooled_sentiment_rows(scored_headlines(spark, root), bars.select("symbol", "ts"))
-    days = bars.select("symbol", "ts", "close").join(pooled, ["symbol", "ts"])
+    days = bars.select("symbol", "ts", "open", "high", "low", "close").join(pooled, ["symbol", "ts"])
+    return news_bot_orders(days, threshold, cash, fraction, take, stop)
+
+
+def bracket_exit(side: int, stop: float, take: float, open_: float, high: float, low: float) -> tuple[str, float] | None:
+    """Which level of a long (+1) or short (-1) position a bar reaches, the stop first, and the price it fills at."""
+    if (low <= stop) if side > 0 else (high >= stop):
+        return "stop", min(open_, stop) if side > 0 else max(open_, stop)
+    if (high >= take) if side > 0 else (low <= take):
+        return "take", max(open_, take) if side > 0 else min(open_, take)
+    return None
+
+
+def news_bot_orders(days: DataFrame, threshold: float, cash: float, fraction: float, take: float, stop: float) -> DataFrame:
+    """Orders of the news bot on daily bars with their pooled ``probability`` and ``sentiment``."""
+    columns = ["symbol", "ts", "open", "high", "low", "close", "probability", "sentiment"]
     schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("ts", T.DateType()),
                            T.StructField("action", T.StringType()), T.StructField("side", T.StringType()),
                            T.StructField("quantity", T.LongType()), T.StructField("price", T.DoubleType()),
                            T.StructField("take_price", T.DoubleType()), T.StructField("stop_price", T.DoubleType())])
 
     def step(seg: pd.DataFrame, state):
-        s = state or {"cash": float(cash), "pos": 0}
+        s = state or {"cash": float(cash), "lots": []}  # open lots: signed quantity, stop, take
         rows = []
-        for sym, ts, price, prob, sent in zip(seg["symbol"], seg["ts"], seg["close"], seg["probability"],
-                                             seg["sentiment"]):
+        for sym, ts, open_, high, low, price, prob, sent in seg[columns].itertuples(index=False):
+            held = []
+            for lot in s["lots"]:
+                qty, sp, tp = lot
+                hit = bracket_exit(qty, sp, tp, open_, high, low)
+                if hit is None:
+                    held.append(lot)
+                    continue
+                rows.append((sym, ts, hit[0], "sell" if qty > 0 else "buy", abs(qty), hit[1], None, None))
+                s["cash"] += qty * hit[1]
+            s["lots"] = held
             if prob is None or prob <= threshold or sent == "neutral" or not s["cash"] > price:
                 continue
             want = 1 if sent == "positive" else -1
-            if s["pos"] * want < 0:
-                side = "buy" if s["pos"] < 0 else "sell"
-                rows.append((sym, ts, "close", side, abs(s["pos"]), price, None, None))
-                s["cash"] += s["pos"] * price
-                s["pos"] = 0
+            pos = sum(lot[0] for lot in s["lots"])
+            if pos * want < 0:
+                rows.append((sym, ts, "close", "buy" if pos < 0 else "sell", abs(pos), price, None, None))
+                s["cash"] += pos * price
+                s["lots"] = []
             qty = int(round(s["cash"] * fraction / price))
             if qty <= 0:
                 continue
@@ -147,12 +189,11 @@ def news_sentiment_orders(spark: SparkSession, root: str, threshold: float = 0.9
             tp = price * (1 + take) if want > 0 else price * (1 - take)
             sp = price * (1 - stop) if want > 0 else price * (1 + stop)
             rows.append((sym, ts, "entry", side, qty, price, tp, sp))
-            s["pos"] += want * qty
+            s["lots"].append((want * qty, sp, tp))
             s["cash"] -= want * qty * price
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields]), s
 
-    return ordered_scan(days.select("symbol", "ts", "close", "probability", "sentiment"), ["symbol"], ["ts"],
-                        step, schema)
+    return ordered_scan(days.select(*columns), ["symbol"], ["ts"], step, schema)
 
 
 def fat_tail_stress_test(spark: SparkSession, root: str, paths: int = 1000, bins: int = 20, seed: int = 5

@@ -38,11 +38,18 @@ def normalize_ohlcv(raw: DataFrame, array_col: str = "row", keys: list[str] | No
                         for i, n in enumerate(["open", "high", "low", "close", "volume"], start=1)])
 
 
-def backfill_bars(bars: DataFrame, start: str, end: str, keys: list[str] | None = None) -> DataFrame:
-    """Bars of overlapping landed pages in [start, end]: one row per key and ts, pages' overshoot trimmed."""
-    keys = keys or ["symbol", "venue"]
-    return (bars.dropDuplicates([*keys, "ts"])
-                .filter(F.col("ts").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"))))
+def backfill_bars(bars: DataFrame, start: str, end: str, keys: list[str] | None = None,
+                  fetched: str | None = None) -> DataFrame:
+    """Bars of overlapping landed pages in [start, end]: one row per key and ts, pages' overshoot trimmed.
+
+    Of several copies of a bar the one with the latest ``fetched`` column is kept; without that column they must be equal.
+    """
+    keys = [*(keys or ["symbol", "venue"]), "ts"]
+    inside = bars.filter(F.col("ts").between(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")))
+    if fetched is None:
+        return inside.dropDuplicates(keys)
+    latest = inside.groupBy(*keys).agg(F.max_by(F.struct(*bars.columns), fetched).alias("bar"))
+    return latest.select("bar.*")
 
 
 def load_panel(bars: DataFrame, symbols: list[str] | None = None, venues: list[str] | None = None) -> DataFrame:
