@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 
 from tests.sql_oracle import compare
+from tidemark.operators import ledgers
 from tidemark.operators.volatility_models import fit_garch, fit_student_garch, garch_loglik
-from tidemark.plans import accounts, crypto, equity_research, models, news, signal_research
+from tidemark.plans import accounts, crypto, equity_research, models, news, runs, signal_research
 from tidemark.plans import reference_sql as q
 
 
@@ -168,3 +169,24 @@ def test_student_errors_fit_heavy_tails_better():
     assert 3 < freedom < 6 and loglik > fit_garch(e)[3] + 20
     assert garch_loglik(e, omega, alpha, beta, float(np.var(e, ddof=1)), 1e7) == pytest.approx(
         garch_loglik(e, omega, alpha, beta, float(np.var(e, ddof=1))), rel=1e-3)
+
+
+def test_live_trades_stop_and_halt(spark):
+    at = lambda i: datetime(2024, 1, 1) + timedelta(hours=i)
+    # Made-up bars: hour, open, low, close, decision.  Each buy puts all of the balance in, with a stop 10% below.
+    bars = [(0, 10.0, 10.0, 10.0, "buy"), (1, 10.0, 9.5, 10.0, "buy"), (2, 8.0, 8.0, 9.0, "sell"), (3, 9.0, 9.0, 9.0, "buy"),
+            (24, 10.0, 10.0, 10.0, "buy"), (25, 10.0, 10.0, 11.0, "sell"), (26, 11.0, 11.0, 11.0, "blocked")]
+    rows = [("A", at(h), at(h).date(), o, lo, c, d, 1000 / c, 0.9 * c) for h, o, lo, c, d in bars]
+    df = spark.createDataFrame(rows, "symbol string, ts timestamp, day date, open double, low double, close double, decision string, quantity double, stop double")
+    got = [(r.side, r.traded, r.price, r.profit, r.halted) for r in ledgers.guarded_trades(df, ["symbol"], 1000.0).orderBy("ts").collect()]
+    none = (None, None, None, None)
+    assert got == [("BUY", 100.0, 10.0, None, False), (*none, False), ("SELL", 100.0, 8.0, -200.0, True), (*none, True),
+                   ("BUY", 80.0, 10.0, None, False), ("SELL", 80.0, 11.0, 80.0, False), (*none, False)]
+
+
+def test_live_loop_trades_in_turn(spark, data_root):
+    rows = runs.live_signal_loop(spark, os.path.join(data_root, "sf0.001")).filter("side is not null").orderBy("symbol", "venue", "ts").collect()
+    sides = defaultdict(list)
+    for r in rows:
+        sides[r.symbol, r.venue].append(r.side)
+    assert rows and all(s == ["BUY", "SELL"] * (len(s) // 2) + ["BUY"] * (len(s) % 2) for s in sides.values())

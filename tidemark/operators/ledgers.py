@@ -144,6 +144,47 @@ def transition_table(signals: DataFrame, keys: list[str], cash: float = 10000.0)
     return ordered_scan(signals.select(*keys, "ts", "close", "next_close", "signal"), keys, ["ts"], step, schema)
 
 
+def guarded_trades(decisions: DataFrame, keys: list[str], balance: float, day_loss: float = 0.05) -> DataFrame:
+    """Trade each series' decisions with one position at a time, stops and a daily loss halt.
+
+    Input columns: keys, ts, day, open, low, close, decision, quantity (sized for
+    ``balance``) and stop.  An open position is sold when a bar reaches its
+    stop, at the stop or a lower open, or else at the close of a bar that decides to sell.  A
+    flat series buys on a buy decision, its quantity in proportion to the balance it has by
+    then, unless the losses realised since the day began exceed ``day_loss``
+    of that day's first balance.  Every input row comes back with its trade, if any.
+    """
+    added = [("side", T.StringType()), ("traded", T.DoubleType()), ("price", T.DoubleType()), ("profit", T.DoubleType()),
+             ("halted", T.BooleanType())]
+    schema = T.StructType([*decisions.schema.fields, *_schema(added).fields])
+    used = ["day", "open", "low", "close", "decision", "quantity", "stop"]
+
+    def step(seg: pd.DataFrame, state):
+        s = state or {"balance": balance, "held": 0.0, "paid": 0.0, "stop": 0.0, "day": None, "start": balance, "lost": 0.0}
+        rows = []
+        for day, open_, low, close, decision, quantity, stop in seg[used].itertuples(index=False):
+            if day != s["day"]:
+                s.update(day=day, start=s["balance"], lost=0.0)
+            trade = (None, None, None, None)
+            stopped = s["held"] > 0 and low <= s["stop"]
+            if stopped or s["held"] > 0 and decision == "sell":
+                price = min(open_, s["stop"]) if stopped else close
+                profit = s["held"] * (price - s["paid"])
+                trade = ("SELL", s["held"], price, profit)
+                s["balance"] += profit
+                s["lost"] += max(0.0, -profit)
+                s["held"] = 0.0
+            halted = s["lost"] > day_loss * s["start"]
+            if trade[0] is None and not s["held"] and not halted and decision == "buy" and quantity > 0:
+                s.update(held=quantity * s["balance"] / balance, paid=close, stop=stop)
+                trade = ("BUY", s["held"], close, None)
+            rows.append((*trade, halted))
+        out = pd.DataFrame(rows, columns=[name for name, _ in added], index=seg.index)
+        return pd.concat([seg, out.astype({"traded": float, "price": float, "profit": float})], axis=1), s
+
+    return ordered_scan(decisions, keys, ["ts"], step, schema)
+
+
 def shared_cash_ledger(scores: DataFrame, portfolio_keys: list[str], cash: float = 1_000_000.0,
                        fraction: float = 0.1) -> DataFrame:
     """One cash pool trading all symbols of a portfolio, by date and then symbol.

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import sizing
-from tidemark.functions.columns import series_window
-from tidemark.operators import indicators, signals
+from tidemark.functions.columns import series_window, utc_date
+from tidemark.operators import indicators, ledgers, metrics, signals
 from tidemark.session import path_exists, scratch_path
 from tidemark.sources.daily_bars import clean_daily_bars
+from tidemark.sources.sinks import publish
 from tidemark.sources.tables import TableRoot
 from tidemark.streaming.runner import read_stream, run_foreach_batch, stream_path
 
@@ -163,8 +164,10 @@ def live_signal_loop(spark: SparkSession, root: str, balance: float = 100000.0,
 
     Per closed bar of each pair and venue: trend and RSI signals; an up-probability
     from a logistic model fitted on each series' first 80% of bars; a blended score
-    and decision; a risk-based size at a 2% stop; and a guard flag when a price
-    breach blocked the pair in the hour before the bar's close.
+    and decision; a risk-based size at a 2% stop; a guard flag when a price
+    breach blocked the pair in the hour before the bar's close; and the trade made, if any,
+    with its profit.  A series that lost over 5% in a UTC day buys nothing more on that day.  Trades and
+    their statistics per pair and venue are written beside the returned table.
     """
     from tidemark.plans.crypto import circuit_breaker
     from tidemark.streaming.jobs import stream_tick_bars
@@ -195,10 +198,14 @@ def live_signal_loop(spark: SparkSession, root: str, balance: float = 100000.0,
                  .withColumn("score", score).withColumn("decision", decision))
     stop = F.col("close") * (1 - stop_pct)
     qty = sizing.size_by_risk(F.lit(balance), F.col("close"), stop)
-    return out.select("symbol", "venue", "ts", "close", "prob_up", "score",
-                      F.when(F.col("blocked"), F.lit("blocked")).otherwise(F.col("decision")).alias("decision"),
-                      F.when(~F.col("blocked") & (F.col("decision") != "hold"), qty).alias("quantity"),
-                      F.when(~F.col("blocked") & (F.col("decision") != "hold"), stop).alias("stop"), "blocked")
+    decided = out.select("symbol", "venue", "ts", utc_date("ts").alias("day"), "open", "low", "close", "prob_up", "score",
+                         F.when(F.col("blocked"), F.lit("blocked")).otherwise(F.col("decision")).alias("decision"),
+                         F.when(~F.col("blocked") & (F.col("decision") != "hold"), qty).alias("quantity"),
+                         F.when(~F.col("blocked") & (F.col("decision") != "hold"), stop).alias("stop"), "blocked")
+    loop = publish(spark, ledgers.guarded_trades(decided, ["symbol", "venue"], balance).drop("day", "open", "low"), "live_decisions")
+    trades = loop.filter("side is not null").select("symbol", "venue", "ts", "side", F.col("traded").alias("quantity"), "price", "profit")
+    publish(spark, trades, "live_trades", extra={"statistics": metrics.trade_stats(trades, ["symbol", "venue"])})
+    return loop
 
 
 def rebalance_run(spark: SparkSession, root: str, balances_path: str, run_dir: str,
