@@ -22,6 +22,22 @@ def test_article_element_decides_place():
     assert main_text("<main><p>only</p></main><nav>" + LONG) == "only"
 
 
+def test_open_page_in_a_language_without_stop_words():
+    # Made-up sentences.
+    polish = "Wczoraj wieczorem nad jeziorem zebrali się mieszkańcy wsi, żeby wspólnie obejrzeć pokaz sztucznych ogni."
+    russian = "Вчера вечером жители деревни собрались у озера, чтобы вместе посмотреть большой праздничный салют."
+    japanese = "昨日の夜、村の人々は湖のほとりに集まり、みんなで大きな花火を見ました。とても楽しい夜でした。"
+    for text in (polish, russian, japanese):
+        page = f"<div><a href='/'>{text}</a></div><div>{text}</div><div>{text}</div><div class='footer'>{text}</div>"
+        assert main_text(page) == f"{text}\n\n{text}"
+    assert main_text(f"<div>{LONG}</div><div>{polish}</div><div><a href='/'>{LONG}</a></div><div>{LONG}</div>").count(LONG) == 2
+
+
+def test_links_in_an_article_reject_only_themselves():
+    assert main_text("<article><p>One.</p><p><a href='/x'>More of this</a></p><p>Two.</p></article>") == "One.\n\nTwo."
+    assert second_pass([False, None, True, None, False], [2] * 5) == [False, True, True, True, False]
+
+
 def test_undecided_blocks_follow_the_nearest_decided_one():
     assert second_pass([None, False, None, None, True, None], [1] * 6) == [False, False, False, True, True, True]
     assert second_pass([False, None, True], [1, 1, 1]) == [False, True, True]

@@ -43,6 +43,8 @@ STOP_WORDS = frozenset("""a about all an and are as at be been but by can do for
     al como con del donde el ella ellos era esta este fue ha hay las lo los más me mi muy nos o para pero por porque
     ser si sin sobre su sus también tiene una y ya""".split())
 WORD = re.compile(r"[^\W\d_]+")
+#: Letters of Chinese, Japanese and Korean, which say as much as two or three others.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -130,18 +132,38 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
-def first_pass(block: Block, landmark: bool, rules: Rules) -> bool | None:
+def length(text: str) -> int:
+    """Characters, wide letters counted twice."""
+    return len(text) if text.isascii() else len(text) + len(WIDE.findall(text))
+
+
+def first_pass(found: list[Block], rules: Rules) -> list[bool | None]:
     """True for article text, False for the rest, None where length and stop words don't tell.
 
     Decided at once: what stands beside the article, blocks made of links, and
-    long blocks with the stop words of running text.
+    long blocks with the stop words of running text.  If most of the text in a page's
+    long blocks lacks them, its language has no list, and all its long blocks are article text.
     """
-    if block.place == 0 or landmark and block.place == 1 or block.link_chars > rules.links * len(block.text):
-        return False
-    if len(block.text) < rules.short:
-        return None
-    words = WORD.findall(block.text.lower())
-    return True if words and sum(w in STOP_WORDS for w in words) >= rules.stop_words * len(words) else None
+    landmark = any(b.place == 2 for b in found)
+    labels: list[bool | None] = []
+    lacking: list[int] = []
+    listed = unlisted = 0
+    for i, block in enumerate(found):
+        label = None
+        if block.place == 0 or landmark and block.place == 1 or block.link_chars > rules.links * len(block.text):
+            label = False
+        elif (size := length(block.text)) >= rules.short and (words := WORD.findall(block.text.lower())):
+            if sum(w in STOP_WORDS for w in words) >= rules.stop_words * len(words):
+                label = True
+                listed += size
+            else:
+                lacking.append(i)
+                unlisted += size
+        labels.append(label)
+    if unlisted > listed:
+        for i in lacking:
+            labels[i] = True
+    return labels
 
 
 def second_pass(labels: list[bool | None], places: list[int]) -> list[bool]:
@@ -149,9 +171,10 @@ def second_pass(labels: list[bool | None], places: list[int]) -> list[bool]:
 
     A neighbour in the same place (the article or the open page) is nearer than any
     other.  Of two at the same distance, article text wins.  Without a decided neighbour in its
-    place, a block in an article is article text, and any other follows the rest of the page.
+    place, a block follows the rest of the page.  In an article, only links are rejected, which says
+    nothing about the blocks around them: all undecided ones are article text.
     """
-    out = [bool(x) for x in labels]
+    out = [bool(x) or x is None and place == 2 for x, place in zip(labels, places)]
     for same in (False, True):  # neighbours in the same place have the last word
         before: list[int | None] = []
         for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
@@ -166,18 +189,15 @@ def second_pass(labels: list[bool | None], places: list[int]) -> list[bool]:
                 before = seen
         for i, label in enumerate(labels):
             near = [(abs(i - j), not labels[j]) for j in (before[i], seen[i]) if j is not None]
-            if label is None and near:
+            if label is None and places[i] != 2 and near:
                 out[i] = not min(near)[1]
-            elif label is None and places[i] == 2 and same:
-                out[i] = True
     return out
 
 
 def main_text(html: str | None, rules: Rules = Rules()) -> str:
     """The article's blocks in page order, an empty line between them; empty if there are none."""
     found = blocks(html or "")
-    landmark = any(b.place == 2 for b in found)
-    labels = second_pass([first_pass(b, landmark, rules) for b in found], [b.place for b in found])
+    labels = second_pass(first_pass(found, rules), [b.place for b in found])
     return "\n\n".join(b.text for b, kept in zip(found, labels) if kept)
 
 
