@@ -21,10 +21,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.simhash_components(docs, shingle=3, max_bits=3)
-    kept = groups.filter("id = component_id").select("id")
-    return docs.join(kept, docs["doc_id"] == kept["id"], "left_semi")
+    """Keep one document of each group of near duplicates: that with the smallest id, or any if none has an id.
+
+    Ids can be null or repeated, so rows are told apart by a key of their own.  It
+    depends on how the table is read, so it is stored with the documents.
+    """
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = simhash.simhash_components(keyed.select("key", "row.text"), "key", shingle=3, max_bits=3)
+    ids = keyed.select(F.col("key").alias("id"), F.col("row.doc_id").alias("doc_id"))
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "id").alias("first"))
+    kept = groups.join(ids, "id").groupBy("component_id").agg(first.alias("first")).select("first.id")
+    return keyed.join(kept, keyed["key"] == kept["id"], "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
