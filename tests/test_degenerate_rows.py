@@ -13,7 +13,7 @@ from tidemark.operators import metrics
 from tidemark.operators.text_models import fit_topics
 from tidemark.operators.user_strategies import run_series_strategies
 from tidemark.operators.volatility_models import garch_forecast_frame
-from tidemark.plans import accounts, equity_research, models
+from tidemark.plans import accounts, allocation, equity_research, models
 from tidemark.sources.market_feeds import clean_candles
 
 DAYS = [date(2024, 1, 1) + timedelta(days=i) for i in range(200)]
@@ -41,6 +41,15 @@ def test_a_symbol_without_volume_has_no_impact_figure(spark):
     assert got["A"] is None and got["B"] > 0
 
 
+def test_without_complete_dates_every_pair_stays_with_nulls(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    bars = [(d, s, 1.0, 1.0, 1.0, 1.0 + i % k, 5) for k, s in ((2, "A"), (3, "B"), (5, "C")) for i, d in enumerate(DAYS[:1 if s == "C" else 9])]
+    spark.createDataFrame(bars, "trade_date date, stock_symbol string, open double, high double, low double, close double, volume long").write.parquet(root + "/daily_bars.parquet")
+    got = sorted(map(tuple, allocation.shrunk_covariance(spark, root).collect()))
+    assert got == [(a, b, None, None) for a, b in ("AA", "AB", "AC", "BB", "BC", "CC")]
+    assert sorted(map(tuple, allocation.shrunk_sharpe_weights(spark, root).collect())) == [(s, None, None) for s in "ABC"]
+
+
 def test_direction_models_learn_from_any_number_of_symbols(spark):
     rows = [(f"S{s}", float(s + i), 1.0, 1.0, float(i), 5, 0.1 * (i % 3), (s + i) % 2) for s in range(200) for i in range(3)]
     df = spark.createDataFrame(rows, "symbol string, open double, high double, low double, close double, volume long, ret double, label int")

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.columns import safe_div
 from tidemark.operators import allocation, indicators, metrics
 from tidemark.plans.accounts import latest_holdings
 from tidemark.plans.equity_bars import ma_crossover_backtest, rsi_backtest
 from tidemark.plans.equity_research import covariance_matrix
+from tidemark.session import stored
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.tables import read_table
 
@@ -46,71 +48,67 @@ def max_sharpe_weights(spark: SparkSession, root: str) -> DataFrame:
     return max_sharpe_rows(covariance_matrix(spark, root))
 
 
-def complete_returns(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    """Returns on the dates where every symbol has a non-NULL return, and the universe size."""
+def complete_returns(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Returns on the dates where every symbol has a non-NULL return, and the symbols of the universe."""
     rets = indicators.with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret")
-    n_symbols = rets.select("symbol").distinct().count()
+    symbols = rets.select("symbol").distinct()
     present = rets.filter(F.col("ret").isNotNull())
-    full_dates = present.groupBy("ts").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == n_symbols)
-    return present.join(full_dates.select("ts"), "ts"), n_symbols
+    full_dates = present.groupBy("ts").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == symbols.count())
+    return present.join(full_dates.select("ts"), "ts"), symbols
 
 
-def shrunk_covariance_rows(complete: DataFrame, periods: int = 252) -> DataFrame:
-    """Ledoit-Wolf shrinkage toward a scaled identity over complete dates (pairs a <= b).
+def shrunk_covariance_rows(complete: DataFrame, symbols: DataFrame, periods: int = 252) -> DataFrame:
+    """Ledoit-Wolf shrinkage toward a scaled identity over complete dates, for all pairs a <= b of ``symbols``.
 
     S (population) comes from Gram blocks; the dispersion term uses
     sum_t ||x_t x_t' - S||^2 = sum_t ||x_t||^4 - T ||S||^2, so only per-date
-    sums of squares are needed besides S.
+    sums of squares are needed besides S.  With fewer than two complete dates every pair has NULL values.
     """
     w_all = complete.groupBy("symbol").agg(F.avg("ret").alias("_m"))
     centred = complete.join(w_all, "symbol").withColumn("x", F.col("ret") - F.col("_m"))
     quartic = (centred.groupBy("ts").agg(F.sum(F.col("x") * F.col("x")).alias("_sq"))
-                      .agg(F.sum(F.col("_sq") * F.col("_sq")).alias("q4"), F.count(F.lit(1)).alias("t_dates")))
+                      .agg(F.sum(F.col("_sq") * F.col("_sq")).alias("q4"), F.count(F.lit(1)).alias("t")))
     pairs = metrics.pairwise_moments(centred.select("symbol", "ts", F.col("x").alias("ret")), periods=1)
-    table = pairs.crossJoin(quartic)
-
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = int(pdf["t_dates"].iloc[0]) if len(pdf) else 0
-        symbols = sorted(set(pdf["a"]).union(pdf["b"]))
-        pos = {s: i for i, s in enumerate(symbols)}
-        n = len(symbols)
-        if t < 2 or n == 0:
-            return pd.DataFrame({"a": pdf["a"], "b": pdf["b"], "shrunk_cov": None, "shrinkage": None})
-        s = np.zeros((n, n))
-        for a, b, c in zip(pdf["a"], pdf["b"], pdf["cov"]):
-            s[pos[a], pos[b]] = s[pos[b], pos[a]] = float(c) * (t - 1) / t
-        m = np.trace(s) / n
-        d2 = float(np.sum((s - m * np.eye(n)) ** 2) / n)
-        b2_raw = (float(pdf["q4"].iloc[0]) - t * float(np.sum(s ** 2))) / (n * t * t)
-        b2 = min(d2, b2_raw)
-        delta = b2 / d2 if d2 != 0 else 0.0
-        shrunk = ((1 - delta) * s + delta * m * np.eye(n)) * periods
-        return pd.DataFrame({"a": pdf["a"], "b": pdf["b"],
-                             "shrunk_cov": [shrunk[pos[a], pos[b]] for a, b in zip(pdf["a"], pdf["b"])],
-                             "shrinkage": delta})
-
-    schema = "a string, b string, shrunk_cov double, shrinkage double"
-    return (table.select("a", "b", "cov", "q4", "t_dates").withColumn("_g", F.lit(0))
-                 .groupBy("_g").applyInPandas(finish, schema))
+    same = F.col("a") == F.col("b")
+    s = stored(pairs.crossJoin(quartic).select("a", "b", "q4", "t", (F.col("cov") * (F.col("t") - 1) / F.col("t")).alias("s")),
+               "pair-moments")
+    mean = s.filter(same).agg(F.avg("s").alias("m"), F.count(F.lit(1)).alias("n"))
+    # A pair a < b stands for two cells of the matrix.
+    off = F.when(same, F.col("s") - F.col("m")).otherwise(F.col("s") * F.sqrt(F.lit(2.0)))
+    cell = F.when(same, F.col("s")).otherwise(F.col("s") * F.sqrt(F.lit(2.0)))
+    sums = s.crossJoin(mean).agg(F.sum(off * off).alias("d2"), F.sum(cell * cell).alias("s2"), F.max("q4").alias("q4"),
+                                 F.max("t").alias("t"), F.max("m").alias("m"), F.max("n").alias("n"))
+    spread = safe_div(F.col("q4") - F.col("t") * F.col("s2"), F.col("t") * F.col("t"))  # both terms times n
+    shrinkage = F.when(F.col("d2") == 0, 0.0).when(spread >= F.col("d2"), 1.0).otherwise(safe_div(spread, F.col("d2")))
+    delta = sums.select("m", shrinkage.alias("shrinkage"))
+    every = symbols.select(F.col("symbol").alias("a")).join(symbols.select(F.col("symbol").alias("b")), F.col("a") <= F.col("b"))
+    target = F.when(same, F.col("shrinkage") * F.col("m")).otherwise(0.0)
+    shrunk = ((1 - F.col("shrinkage")) * F.col("s") + target) * periods
+    return (every.join(s.select("a", "b", "s"), ["a", "b"], "left").crossJoin(delta)
+                 .select("a", "b", shrunk.alias("shrunk_cov"), "shrinkage"))
 
 
 def shrunk_covariance(spark: SparkSession, root: str) -> DataFrame:
     """Ledoit-Wolf shrunk covariance of daily returns, annualised, over dates where every equity trades."""
-    complete, _ = complete_returns(spark, root)
-    return shrunk_covariance_rows(complete)
+    return shrunk_covariance_rows(*complete_returns(spark, root))
 
 
 def shrunk_sharpe_weights(spark: SparkSession, root: str, rf: float = RISK_FREE, periods: int = 252) -> DataFrame:
-    """Maximum-Sharpe weights from compounded annual growth and the shrunk covariance, cleaned."""
-    complete, _ = complete_returns(spark, root)
+    """Maximum-Sharpe weights from compounded annual growth and the shrunk covariance, cleaned.
+
+    Weights are NULL where the covariance is, with fewer than two complete dates.
+    """
+    complete, universe = complete_returns(spark, root)
     growth = complete.groupBy("symbol").agg(F.product(1 + F.col("ret")).alias("_g"), F.count(F.lit(1)).alias("_t"))
     growth = growth.select(F.col("symbol").alias("a"),
                            (F.pow(F.col("_g"), F.lit(float(periods)) / F.col("_t")) - 1).alias("mu_a"))
-    shrunk = shrunk_covariance_rows(complete).withColumnRenamed("shrunk_cov", "cov")
+    shrunk = shrunk_covariance_rows(complete, universe).withColumnRenamed("shrunk_cov", "cov")
     table = shrunk.join(growth, "a", "left")
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         symbols, mu, cov = allocation.moments_frame(pdf)
+        if pdf["cov"].isna().any():
+            return pd.DataFrame({"symbol": symbols, "weight": None, "sharpe": None})
         cov = allocation.clip_psd(cov)
         n = len(symbols)
         if np.any(mu > rf):
