@@ -3,19 +3,17 @@
 Spark reduces the return history to moments (means and a covariance
 table); each (portfolio, date) problem is then small, N x N over its own
 instruments, and is solved inside one grouped pandas task with NumPy.
-Long-only problems on the simplex are solved exactly for small universes by
-enumerating supports (each support's equality-constrained optimum in closed
-form) and by accelerated projected gradient beyond that.
+The largest Sharpe ratio is found by an active-set method that ends on the
+optimality conditions; mean-variance weights by accelerated projected gradient.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pandas as pd
 
-EXACT_SUPPORT_LIMIT = 12
+#: Added to each symbol's scaled variance of 1, so that symbols which replicate each other have one solution.
+RIDGE = 1e-10
 
 
 def project_simplex(v: np.ndarray) -> np.ndarray:
@@ -42,37 +40,65 @@ def sharpe(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, rf: float) -> float:
     return float((w @ mu - rf) / vol)
 
 
-def _support_sharpe_candidates(mu: np.ndarray, cov: np.ndarray, rf: float):
-    n = len(mu)
-    excess = mu - rf
-    for size in range(1, n + 1):
-        for support in itertools.combinations(range(n), size):
-            idx = list(support)
-            sub = cov[np.ix_(idx, idx)]
-            y = np.linalg.lstsq(sub, excess[idx], rcond=None)[0]
-            if y.sum() <= 0 or np.any(y < -1e-12):
-                continue
-            w = np.zeros(n)
-            w[idx] = np.maximum(y, 0.0) / np.maximum(y, 0.0).sum()
-            yield w
-
-
-def max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float, iterations: int = 20000) -> np.ndarray:
-    """Long-only, fully invested weights with the largest (w'mu - rf) / sqrt(w' cov w)."""
-    n = len(mu)
+def nonnegative_optimum(gain: np.ndarray, cov: np.ndarray) -> np.ndarray:
+    """The x >= 0 with the largest gain'x - x'cov x / 2, for a positive definite ``cov``.
+
+    Solves for the free entries alone, frees the one with the steepest slope and
+    fixes those that would turn negative at 0, until no fixed entry has a rising slope.
+    """
+    x = np.zeros(len(gain))
+    free = np.zeros(len(gain), dtype=bool)
+    barred = free.copy()  # freed in vain since the last gain: their slope is rounding
+    best, tolerance = 0.0, 1e-10 * np.abs(gain).max()
+    while True:
+        slope = np.where(free | barred, -np.inf, gain - cov @ x)
+        enter = int(np.argmax(slope))
+        if slope[enter] <= tolerance:
+            return x
+        trial, active = x.copy(), free.copy()
+        active[enter] = True
+        while active.any():
+            target = np.zeros(len(gain))
+            target[active] = np.linalg.solve(cov[np.ix_(active, active)], gain[active])
+            falling = active & (target <= 0)
+            if not falling.any():
+                trial = target
+                break
+            reach = np.full(len(gain), np.inf)
+            reach[falling] = trial[falling] / np.maximum(trial[falling] - target[falling], np.finfo(float).tiny)
+            trial = trial + reach.min() * (target - trial)
+            active &= reach > reach.min()
+            trial[~active] = 0.0
+        value = gain @ trial - trial @ cov @ trial / 2
+        if value > best:
+            x, free, best = trial, active, value
+            barred[:] = False
+        else:
+            barred[enter] = True
+
+
+def max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float) -> np.ndarray:
+    """Long-only, fully invested weights with the largest (w'mu - rf) / sqrt(w' cov w).
+
+    If a mean exceeds ``rf``, the weights are those of the best x >= 0 for
+    x'(mu - rf) - x'cov x / 2, whose scale is free.  Otherwise the ratio is largest at a single symbol.
+    """
     cov = clip_psd(cov)
-    candidates = [np.full(n, 1.0 / n)] + [np.eye(n)[i] for i in range(n)]
-    if n <= EXACT_SUPPORT_LIMIT and np.any(mu > rf):
-        candidates.extend(_support_sharpe_candidates(mu, cov, rf))
-    w = np.full(n, 1.0 / n)
-    step = 1.0 / max(np.linalg.eigvalsh(cov).max(), 1e-12) / 50.0
-    for _ in range(iterations if n > EXACT_SUPPORT_LIMIT else 2000):
-        vol = np.sqrt(max(w @ cov @ w, 1e-18))
-        ex = w @ mu - rf
-        grad = mu / vol - ex * (cov @ w) / vol ** 3
-        w = project_simplex(w + step * grad * vol)
-    candidates.append(w)
-    return max(candidates, key=lambda c: sharpe(c, mu, cov, rf))
+    excess = mu - rf
+    var = np.diag(cov)
+    risky = var > len(mu) * np.finfo(float).eps * var.sum()  # below that, a variance is rounding
+    w = np.zeros(len(mu))
+    if np.any(excess[~risky] > 0):  # a return above rf without risk
+        w[np.argmax(np.where(risky, -np.inf, excess))] = 1.0
+    elif np.any(excess > 0):
+        vol = np.sqrt(var[risky])
+        scaled = cov[np.ix_(risky, risky)] / np.outer(vol, vol)
+        scaled[np.diag_indices_from(scaled)] += RIDGE
+        w[risky] = nonnegative_optimum(excess[risky] / vol, scaled) / vol
+        w /= w.sum()
+    else:
+        w[np.argmax(np.where(risky, excess / np.sqrt(np.where(risky, var, 1.0)), -np.inf))] = 1.0
+    return w
 
 
 def mean_variance(mu: np.ndarray, cov: np.ndarray, gamma: float, iterations: int = 20000) -> np.ndarray:
