@@ -121,7 +121,10 @@ def stream_risk_monitor(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_run(spark: SparkSession, bars_path: str, run_dir: str, history: int = 252,
                 max_files: int | None = None, trees: int = 100) -> None:
-    """Refit the direction models when a batch brings a new ISO week; each refit is a published version."""
+    """Refit the direction models for every new ISO week of a batch, in order; each refit is a published version.
+
+    A week's models learn from the last ``history`` bars of each symbol up to its end.
+    """
     from tidemark.plans.equity_research import next_bar_label_rows
     from tidemark.plans.models import direction_rows, fit_direction_models
     store = run_dir + "/bar_store"
@@ -132,22 +135,25 @@ def refresh_run(spark: SparkSession, bars_path: str, run_dir: str, history: int
             return
         _raw_bar_store_append(batch, store)
         bars = clean_daily_bars(session.read.schema(batch.schema).parquet(store))
-        newest = bars.agg(F.max("ts")).collect()[0][0]
-        week = newest.isocalendar()[0] * 100 + newest.isocalendar()[1]
         versions = run_dir + "/versions"
-        if path_exists(session, versions) and session.read.parquet(versions).filter(F.col("week") >= week).limit(1).count():
-            return
+        published = session.read.parquet(versions).agg(F.max("week")).first()[0] if path_exists(session, versions) else 0
+        iso_week = F.expr("extract(YEAROFWEEK FROM ts) * 100 + weekofyear(ts)").cast("int")
+        weeks = bars.groupBy(iso_week.alias("week")).agg(F.max("ts").alias("newest")).filter(F.col("week") > published)
         w = series_window(["symbol"])
-        recent = (indicators.with_returns(bars)
-                  .withColumn("_back", F.row_number().over(w.orderBy(F.col("ts").desc())))
-                  .filter(F.col("_back") <= history + 1).drop("_back"))
-        train = direction_rows(next_bar_label_rows(recent))
-        path = f"{run_dir}/models/week={week}"
-        fit_direction_models(train, trees=trees, path=path)
-        version = session.createDataFrame(
-            [(int(batch_id), int(week), newest, train.count(), path)],
-            "batch_id long, week int, trained_through date, train_rows long, path string")
-        version.write.mode("append").parquet(run_dir + "/versions")
+        for week, newest in sorted(map(tuple, weeks.collect())):
+            recent = (indicators.with_returns(bars.filter(F.col("ts") <= F.lit(newest)))
+                      .withColumn("_back", F.row_number().over(w.orderBy(F.col("ts").desc())))
+                      .filter(F.col("_back") <= history + 1).drop("_back"))
+            train = direction_rows(next_bar_label_rows(recent))
+            n_rows = train.count()
+            if not n_rows:  # no symbol has a second bar yet
+                continue
+            path = f"{run_dir}/models/week={week}"
+            fit_direction_models(train, trees=trees, path=path)
+            version = session.createDataFrame(
+                [(int(batch_id), week, newest, n_rows, path)],
+                "batch_id long, week int, trained_through date, train_rows long, path string")
+            version.write.mode("append").parquet(versions)
 
     run_foreach_batch(read_stream(spark, bars_path, "daily_bars", max_files), handle, run_dir + "/ckpt")
 
