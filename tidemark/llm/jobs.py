@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, embedding_groups, html_text, license_notices, mixing, nearest, simhash, toxicity
+from tidemark.llm import (byte_bpe, collocations, embedding_groups, html_text, license_notices, mixing, nearest, simhash,
+                          token_counts, toxicity, whitening)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -70,3 +71,19 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest of all embeddings, by inner product, for every twentieth id."""
     return nearest.nearest(read(spark, root, "embeddings"), F.col("id") % 20 == 0).withColumnRenamed("id", "vec_id")
+
+
+def frequent_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to five words in the documents of each language."""
+    return collocations.collocations(read(spark, root, "documents"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document in bytes and in tokens of the tokenizer in ``TOKENIZER_DIR``; over 512 tokens it needs cutting."""
+    splitter = token_counts.read_pre_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_counts.token_counts(read(spark, root, "documents"), splitter).withColumnRenamed("id", "doc_id")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings on their first 32 principal components, at equal variance."""
+    return whitening.whitened_vectors(read(spark, root, "embeddings")).withColumnRenamed("id", "vec_id")
