@@ -34,9 +34,9 @@ def test_parts_add_up_to_the_whole_text(splitter):
     check()
 
 
-@pytest.mark.parametrize("share", [1 << 19, 20])
-def test_counts_equal_the_library(spark, splitter, monkeypatch, share):
-    monkeypatch.setattr(module, "COMMON_SHARE", share)
+@pytest.mark.parametrize("common", [200_000, 3])
+def test_counts_equal_the_library(spark, splitter, monkeypatch, common):
+    monkeypatch.setattr(module, "COMMON", common)
     rng = random.Random(1)
     texts = [None, "", "<|endoftext|>" * 3, "x" * 300_000, " word" * 50_000] + ["".join(rng.choices(PIECES, k=rng.randint(1, 700))) for _ in range(200)]
     rows = [(i if i % 50 else None, t, 5, "x", "y") for i, t in enumerate(texts)] + [(3, texts[3], 5, "x", "y")] * 2

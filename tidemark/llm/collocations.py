@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path, stored
 
-#: Signs that end a piece; no phrase reaches across them.
-PIECE_END = r"[.,;:!?\x0A-\x0D]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: Signs that end a piece; no phrase reaches across them.
+PIECE_END = ".,;:!?\n\x0b\x0c\r"
 #: Tables of up to this many bytes are broadcast to the tasks that look phrases up; larger ones are joined by shuffles.
 BROADCAST_BYTES = 64 << 20
 
@@ -45,47 +43,50 @@ def collocations(docs: DataFrame, group_col: str = "lang", text_col: str = "text
 def frequent_phrases(docs: DataFrame, counts: DataFrame, group_col: str, text_col: str, min_count: int, longest: int) -> DataFrame:
     """``lang``, ``words`` and ``a`` of every phrase of 1 to ``longest`` words with at least ``min_count`` places.
 
-    An occurrence relation holds one row per place of a frequent phrase: piece,
-    position and phrase number.  Relations are stored in buckets of whole pieces, so that each merge-join of a phrase
-    with the word after it reads both sides where they lie.
+    An occurrence relation holds one row per place of a frequent phrase: its piece,
+    the position after it and its number.  Relations are stored in sorted buckets of whole pieces, so that each merge-join
+    of a phrase with the word after it reads both sides where they lie, in order.
     """
     spark = docs.sparkSession
     found = [stored(counts.filter(F.col("a") >= min_count).select(
         F.monotonically_increasing_id().alias("phrase"), "lang", "word", F.array("word").alias("words"), "a"), "phrases-1")]
-    with _relations(spark) as save:
+    with _Relations(spark) as relations:
         places = _look_up(_places(docs, group_col, text_col), found[0].select("lang", "word", "phrase"), ["lang", "word"])
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        words = save(places.select("piece", "pos", "phrase").repartition(buckets, "piece"), "words")
-        longer = words
+        words = relations.save(places.select("piece", "pos", "phrase").repartition(relations.buckets, "piece"), "words", "pos")
+        longer = words.select("piece", (F.col("pos") + 1).alias("after"), "phrase")
         for size in range(2, longest + 1):
-            after = words.select("piece", (F.col("pos") - (size - 1)).alias("pos"), F.col("phrase").alias("next"))
-            pairs = save(longer.withColumnRenamed("phrase", "start").join(after, ["piece", "pos"]), f"pairs_{size}")
+            pairs = (longer.withColumnRenamed("phrase", "start").join(words.withColumnsRenamed({"pos": "after", "phrase": "next"}), ["piece", "after"])
+                           .select("piece", (F.col("after") + 1).alias("after"), "start", "next"))
+            if size < longest:
+                pairs = relations.save(pairs, f"pairs_{size}", "after")
             often = stored(pairs.groupBy("start", "next").agg(F.count("*").alias("a")).filter(F.col("a") >= min_count)
                                 .withColumn("phrase", F.monotonically_increasing_id()), f"frequent-{size}")
             first = found[-1].select(F.col("phrase").alias("start"), "lang", "words")
             last = found[0].select(F.col("phrase").alias("next"), "word")
             found.append(stored(often.join(first, "start").join(last, "next").select(
                 "phrase", "lang", F.array_append("words", F.col("word")).alias("words"), "a"), f"phrases-{size}"))
-            longer = _look_up(pairs, often.select("start", "next", "phrase"), ["start", "next"]).select("piece", "pos", "phrase")
+            longer = _look_up(pairs, often.select("start", "next", "phrase"), ["start", "next"]).select("piece", "after", "phrase")
+            if 2 < size < longest:
+                relations.drop(f"pairs_{size - 1}")
     return reduce(DataFrame.union, [f.select("lang", "words", "a") for f in found])
 
 
-def _lower_text(docs: DataFrame, group_col: str, text_col: str) -> DataFrame:
+def _lower_text(docs: DataFrame, group_col: str, text_col: str, end: str) -> DataFrame:
+    """Lower-cased texts with a space for each tab and ``end`` for each end of a piece."""
     return docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"),
-                       F.translate(F.col(text_col).cast("string"), UPPER, LOWER).alias("text"))
+                       F.translate(F.col(text_col).cast("string"), UPPER + "\t" + PIECE_END, LOWER + " " + end * len(PIECE_END)).alias("text"))
 
 
 def _words(docs: DataFrame, group_col: str, text_col: str) -> DataFrame:
     """``lang`` and ``word``, a row per word."""
-    cut = F.split("text", PIECE_END[:-1] + r"\x20\x09]+")
-    return _lower_text(docs, group_col, text_col).select("lang", F.explode(cut).alias("word")).filter("word <> ''")
+    return _lower_text(docs, group_col, text_col, " ").select("lang", F.explode(F.split("text", " ")).alias("word")).filter("word <> ''")
 
 
 def _places(docs: DataFrame, group_col: str, text_col: str) -> DataFrame:
     """``lang``, ``piece``, ``pos`` and ``word``, a row per word; pieces are numbered across all texts."""
-    pieces = _lower_text(docs, group_col, text_col).select("lang", F.explode(F.split("text", PIECE_END)).alias("text"))
+    pieces = _lower_text(docs, group_col, text_col, "\n").select("lang", F.explode(F.split("text", "\n")).alias("text"))
     numbered = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), "text")
-    return numbered.select("lang", "piece", F.posexplode(F.split("text", r"[\x20\x09]+")).alias("pos", "word")).filter("word <> ''")
+    return numbered.select("lang", "piece", F.posexplode(F.array_remove(F.split("text", " "), "")).alias("pos", "word"))
 
 
 def _look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
@@ -95,23 +96,34 @@ def _look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(F.broadcast(table) if size <= BROADCAST_BYTES else table, keys)
 
 
-@contextmanager
-def _relations(spark: SparkSession) -> Iterator:
+class _Relations:
     """Saves relations as tables of a database of their own, bucketed by piece and sorted; drops them at the end."""
-    name, option = f"occurrences_{uuid.uuid4().hex}", "spark.sql.requireAllClusterKeysForCoPartition"
-    before = spark.conf.get(option)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{scratch_path(spark, 'occurrences')}'")
-    spark.conf.set(option, "false")  # pieces alone decide the bucket, so joins by piece and position find both sides together
-
-    def save(relation: DataFrame, table: str) -> DataFrame:
-        relation.write.bucketBy(buckets, "piece").sortBy("piece", "pos").saveAsTable(f"{name}.{table}")
-        return spark.table(f"{name}.{table}")
-    try:
-        yield save
-    finally:
-        spark.conf.set(option, before)
-        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+    #: Pieces alone decide the bucket, so joins by piece and position find both sides together; buckets of one file are in order.
+    options = {"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.database = spark, f"occurrences_{uuid.uuid4().hex}"
+
+    def __enter__(self) -> _Relations:
+        self.before = {k: self.spark.conf.get(k) for k in self.options}
+        self.buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.sql(f"CREATE DATABASE {self.database} LOCATION '{scratch_path(self.spark, 'occurrences')}'")
+        for key, value in self.options.items():
+            self.spark.conf.set(key, value)
+        return self
+
+    def save(self, relation: DataFrame, table: str, position: str) -> DataFrame:
+        relation.write.bucketBy(self.buckets, "piece").sortBy("piece", position).saveAsTable(f"{self.database}.{table}")
+        return self.spark.table(f"{self.database}.{table}")
+
+    def drop(self, table: str) -> None:
+        self.spark.sql(f"DROP TABLE {self.database}.{table}")
+
+    def __exit__(self, *_) -> None:
+        for key, value in self.before.items():
+            self.spark.conf.set(key, value)
+        self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
 
 
 def _scores(phrases: DataFrame, totals: DataFrame) -> DataFrame:

@@ -16,10 +16,10 @@ from tidemark.llm.batches import map_slices
 from tidemark.llm.byte_bpe import SPLIT
 from tidemark.session import stored
 
-#: A pre-token that makes up one in so many of all is common; there are never more common ones than this.
-COMMON_SHARE = 1 << 19
-#: Longer pre-tokens, in bytes, never count as common, so the broadcast table of common ones stays under 40 MB.
-COMMON_BYTES = 32
+#: At most so many pre-tokens, of at most so many bytes, are looked up inside the tasks; all others are joined by shuffle.
+COMMON, COMMON_BYTES = 200_000, 32
+#: Texts that decide which pre-tokens are common.  They change no result: only where a pre-token is looked up.
+TRIAL_TEXTS = 20_000
 
 
 class PreTokenizer:
@@ -70,7 +70,7 @@ class PreTokenizer:
         return found, len(parts) - 1
 
     def pieces(self, parts: list[str]) -> list[int]:
-        return [len(e) for e in self.library.encode_batch(parts, add_special_tokens=False)]
+        return [len(e) for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
 
 
 def read_pre_tokenizer(path: str) -> PreTokenizer:
@@ -82,44 +82,63 @@ def read_pre_tokenizer(path: str) -> PreTokenizer:
 def token_counts(docs: DataFrame, splitter: PreTokenizer, limit: int = 512, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id``, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) of every whole text.
 
-    Texts become frequencies of pre-tokens, each distinct pre-token is encoded once in the whole corpus, and its number of
-    pieces is joined to the frequencies and summed.  Common pre-tokens are
-    looked up by broadcast; the others are joined by shuffle, where none makes up a large share.
+    Texts become frequencies of pre-tokens.  Each distinct pre-token is encoded once, and its number of pieces is joined to
+    the frequencies and summed.  The most common ones are encoded first and looked up where the texts are split, so the
+    shuffled join sees no pre-token that makes up a large share.
 
     A null or empty text has no tokens.  Special strings inside a text count
     as one token each.  Rows with null or repeated ids each get their own row.
     """
-    used = stored(_frequencies(docs, splitter, id_col, text_col), "pre-tokens")
-    parts = used.select("row", F.explode(F.arrays_zip("part", "times")).alias("p")).select("row", "p.part", "p.times")
-    pieces = stored(_pieces(parts.groupBy("part").agg(F.sum("times").alias("times")), splitter), "pieces")
-    total = pieces.agg(F.sum("times")).first()[0] or 0
-    common = pieces.filter((F.col("times") * COMMON_SHARE >= total) & (F.octet_length("part") <= COMMON_BYTES)).select("part", "pieces")
-    rest = pieces.join(F.broadcast(common), "part", "left_anti").select("part", "pieces")
-    tokens = F.sum(F.col("times") * F.col("pieces")).alias("tokens")
-    known = parts.join(F.broadcast(common), "part").groupBy("row").agg(tokens)
-    rare = parts.join(F.broadcast(common), "part", "left_anti").join(rest, "part").groupBy("row").agg(tokens)
-    summed = known.union(rare).union(used.select("row", "special")).groupBy("row").agg(F.sum("tokens").alias("n_tokens"))
-    return used.select("row", "id", "n_bytes").join(summed, "row").select(
-        "id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
-
-
-def _frequencies(docs: DataFrame, splitter: PreTokenizer, id_col: str, text_col: str) -> DataFrame:
-    """A numbered row per text with its distinct pre-tokens and how often each stands in it."""
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
+                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), text.alias("text"))
+    used = stored(_frequencies(texts, splitter, _common(texts, splitter)), "pre-tokens")
+    rare = used.select("row", F.explode(F.arrays_zip("part", "times")).alias("p")).select("row", "p.part", "p.times")
+    pieces = stored(_pieces(rare.select("part").distinct(), splitter), "pieces")
+    summed = rare.join(pieces, "part").groupBy("row").agg(F.sum(F.col("times") * F.col("pieces")).alias("more"))
+    tokens = F.col("known") + F.coalesce("more", F.lit(0))
+    return used.join(summed, "row", "left").select("id", "n_bytes", tokens.alias("n_tokens"), (tokens > limit).alias("over_limit"))
+
+
+def _common(texts: DataFrame, splitter: PreTokenizer) -> dict[str, int]:
+    """The pieces of the pre-tokens that stand most often in some of the texts."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [splitter.count(t or "") for t in batch["text"].to_pylist()]
+        found: Counter = Counter()
+        for text in batch["text"].to_pylist():
+            found.update(splitter.count(text or "")[0])
+        return pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["part", "times"])
+    rows = texts.count()
+    some = texts.sample(min(1.0, TRIAL_TEXTS / rows), seed=0) if rows else texts
+    counts = map_slices(some.select("text"), work, "part string, times long", rows=2048).groupBy("part").agg(F.sum("times").alias("times"))
+    often = counts.filter((F.octet_length("part") <= COMMON_BYTES) & (F.col("times") > 5)).orderBy(F.desc("times"), "part").limit(COMMON)
+    return {r.part: r.pieces for r in _pieces(often.select("part"), splitter).toLocalIterator()}
+
+
+def _frequencies(texts: DataFrame, splitter: PreTokenizer, common: dict[str, int]) -> DataFrame:
+    """For each text the tokens of its special strings and common pre-tokens, and how often each other pre-token stands in it."""
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        known, part, times, pieces = [], [], [], shared.value
+        for text in batch["text"].to_pylist():
+            found, tokens = splitter.count(text or "")
+            rest = {}
+            for p, n in found.items():
+                if p in pieces:
+                    tokens += n * pieces[p]
+                else:
+                    rest[p] = n
+            known.append(tokens)
+            part.append(list(rest))
+            times.append(list(rest.values()))
         return pa.RecordBatch.from_arrays([
-            batch["row"], batch["id"], batch["n_bytes"], pa.array([s for _, s in found], pa.int64()),
-            pa.array([list(c) for c, _ in found], pa.list_(pa.string())), pa.array([list(c.values()) for c, _ in found], pa.list_(pa.int64())),
-        ], ["row", "id", "n_bytes", "special", "part", "times"])
-    text = F.col(text_col).cast("string")
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
-                       F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"), text.alias("text"))
-    return map_slices(rows, work, "row long, id long, n_bytes long, special long, part array<string>, times array<long>")
+            batch["row"], batch["id"], batch["n_bytes"], pa.array(known, pa.int64()), pa.array(part, pa.list_(pa.string())), pa.array(times, pa.list_(pa.int32())),
+        ], ["row", "id", "n_bytes", "known", "part", "times"])
+    return map_slices(texts, work, "row long, id long, n_bytes long, known long, part array<string>, times array<int>")
 
 
 def _pieces(parts: DataFrame, splitter: PreTokenizer) -> DataFrame:
     """Adds to each distinct pre-token its number of pieces."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts = pa.array(splitter.pieces(batch["part"].to_pylist()), pa.int64())
-        return pa.RecordBatch.from_arrays([batch["part"], batch["times"], counts], ["part", "times", "pieces"])
-    return map_slices(parts, work, "part string, times long, pieces long", rows=4096)
+        return pa.RecordBatch.from_arrays([batch["part"], pa.array(splitter.pieces(batch["part"].to_pylist()), pa.int64())], ["part", "pieces"])
+    return map_slices(parts, work, "part string, pieces long", rows=4096)
