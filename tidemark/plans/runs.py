@@ -14,13 +14,14 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import sizing
 from tidemark.functions.columns import series_window, utc_date
 from tidemark.operators import indicators, ledgers, metrics, signals
-from tidemark.session import path_exists, scratch_path
+from tidemark.operators.direction_trees import fit_direction_trees
+from tidemark.session import path_exists, scratch_path, stored
 from tidemark.sources.daily_bars import clean_daily_bars
 from tidemark.sources.sinks import publish
 from tidemark.sources.tables import TableRoot
@@ -119,15 +120,44 @@ def stream_risk_monitor(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+REFRESH_FEATURES = ["open", "high", "low", "close", "volume", "ret", "symbol_number"]
+
+
+def weekly_training_rows(bars: DataFrame, weeks: DataFrame, history: int) -> DataFrame:
+    """What a model of each week may learn from: the last ``history`` labelled bars of every symbol up to its end.
+
+    ``weeks`` has ``week`` and ``newest`` (last day).  A bar is labelled by the next
+    one, so only bars with a next bar by then take part.
+    """
+    w = series_window(["symbol"])
+    numbered = (indicators.with_returns(bars).withColumn("n", F.row_number().over(w))
+                .withColumn("label", (F.lead("close").over(w) > F.col("close")).cast("int"))
+                .withColumn("symbol_number", F.pmod(F.crc32("symbol"), F.lit(1024)).cast("double"))
+                .withColumn("week", iso_week("ts")))
+    # The last bar of each symbol by the end of each week, also in weeks when it doesn't trade.
+    last = numbered.groupBy("symbol", "week").agg(F.max("n").alias("n"))
+    every = numbered.select("symbol").distinct().crossJoin(F.broadcast(weeks.select("week").distinct())).withColumn("asked", F.lit(True))
+    ends = (every.unionByName(last, allowMissingColumns=True).groupBy("symbol", "week").agg(F.max("n").alias("n"), F.max("asked").alias("asked"))
+                 .withColumn("n", F.max("n").over(Window.partitionBy("symbol").orderBy("week"))).filter("asked AND n > 1"))
+    window = ends.select("symbol", F.col("week").alias("model_week"), F.explode(F.sequence(F.greatest(F.lit(1), F.col("n") - history), F.col("n") - 1)).alias("n"))
+    return numbered.join(window, ["symbol", "n"]).withColumn("volume", F.col("volume").cast("double")).select(
+        F.col("model_week").alias("week"), *REFRESH_FEATURES, "label")
+
+
+def iso_week(ts: str) -> Column:
+    """ISO year and week as one number, such as 202101."""
+    return F.expr(f"extract(YEAROFWEEK FROM {ts}) * 100 + weekofyear({ts})").cast("int")
+
+
 def refresh_run(spark: SparkSession, bars_path: str, run_dir: str, history: int = 252,
                 max_files: int | None = None, trees: int = 100) -> None:
-    """Refit the direction models for every new ISO week of a batch, in order; each refit is a published version.
+    """Refit the direction models for every ISO week that a batch brings or goes on with; each refit is a published version.
 
-    A week's models learn from the last ``history`` bars of each symbol up to its end.
+    A week's models learn from the last ``history`` bars of each symbol up to its end.  All
+    weeks of a batch are fitted in one Spark job.  A week that arrives in two batches gets a second version, fitted on all
+    of it.  ``versions`` lists the published ones; the models themselves lie in ``models``, by batch.
     """
-    from tidemark.plans.equity_research import next_bar_label_rows
-    from tidemark.plans.models import direction_rows, fit_direction_models
-    store = run_dir + "/bar_store"
+    store, versions = run_dir + "/bar_store", run_dir + "/versions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -135,25 +165,17 @@ def refresh_run(spark: SparkSession, bars_path: str, run_dir: str, history: int
             return
         _raw_bar_store_append(batch, store)
         bars = clean_daily_bars(session.read.schema(batch.schema).parquet(store))
-        versions = run_dir + "/versions"
-        published = session.read.parquet(versions).agg(F.max("week")).first()[0] if path_exists(session, versions) else 0
-        iso_week = F.expr("extract(YEAROFWEEK FROM ts) * 100 + weekofyear(ts)").cast("int")
-        weeks = bars.groupBy(iso_week.alias("week")).agg(F.max("ts").alias("newest")).filter(F.col("week") > published)
-        w = series_window(["symbol"])
-        for week, newest in sorted(map(tuple, weeks.collect())):
-            recent = (indicators.with_returns(bars.filter(F.col("ts") <= F.lit(newest)))
-                      .withColumn("_back", F.row_number().over(w.orderBy(F.col("ts").desc())))
-                      .filter(F.col("_back") <= history + 1).drop("_back"))
-            train = direction_rows(next_bar_label_rows(recent))
-            n_rows = train.count()
-            if not n_rows:  # no symbol has a second bar yet
-                continue
-            path = f"{run_dir}/models/week={week}"
-            fit_direction_models(train, trees=trees, path=path)
-            version = session.createDataFrame(
-                [(int(batch_id), week, newest, n_rows, path)],
-                "batch_id long, week int, trained_through date, train_rows long, path string")
-            version.write.mode("append").parquet(versions)
+        weeks = bars.groupBy(iso_week("ts").alias("week")).agg(F.max("ts").alias("newest"))
+        if path_exists(session, versions):
+            done = session.read.parquet(versions).select("week", F.col("trained_through").alias("newest"))
+            weeks = weeks.join(done, ["week", "newest"], "left_anti").join(done.agg(F.max("week").alias("last")), F.col("week") >= F.col("last")).drop("last")
+        weeks = stored(weeks, "refresh-weeks")
+        fitted = fit_direction_trees(weekly_training_rows(bars, weeks, history), "week", REFRESH_FEATURES, trees)
+        models = f"{run_dir}/models/batch_id={batch_id}"
+        fitted.write.mode("overwrite").parquet(models)
+        published = session.read.schema(fitted.schema).parquet(models).join(weeks, "week").select(
+            F.lit(batch_id).cast("long").alias("batch_id"), "week", F.col("newest").alias("trained_through"), "train_rows", F.lit(models).alias("path"))
+        published.coalesce(1).write.mode("append").parquet(versions)
 
     run_foreach_batch(read_stream(spark, bars_path, "daily_bars", max_files), handle, run_dir + "/ckpt")
 
