@@ -1,5 +1,9 @@
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from tidemark.llm.html_text import extract_text, main_text, second_pass
 
 LONG = "This is a sentence that the author has written for the article, and it is long enough to be decided."
@@ -44,6 +48,27 @@ def test_undecided_blocks_follow_the_nearest_decided_one():
     assert second_pass([False, None, None], [0, 2, 1]) == [False, True, False]
 
 
+@pytest.mark.parametrize("page", [
+    "<article><div class='elementor-widget text'><p>{0}</p></div><div class='elementor-widget'><p>{0}</p></div></article>",
+    "<div class='site-content has-sidebar'><p>{0}</p><p>{0}</p></div><div class='sidebar'><p>{0}</p></div>",
+    "<form action='/'><div><p>{0}</p><p>{0}</p></div><form class='login'>Name</form></form>",
+    "<p class='notice'>Ad<p>{0}<p>{0}",
+    "<svg/><p>{0}</p><p>{0}</p>",
+    "<article><p>{0}</p><p><a href='/x'>{0}</a></p><ul><li><a href='/a'>One</a> <a href='/b'>Two</a></ul></article>",
+    "<ul><li class='ad'>x<li>y</ul><div>{0}</div><div class='comment-list'><p>{0}</p><p>{0}</p><p>{0}</p></div><div>{0}</div>",
+])
+def test_wrappers_and_open_ends_keep_the_article(page):
+    assert main_text(page.format(LONG)).replace("y\n\n", "") == f"{LONG}\n\n{LONG}"
+
+
+@pytest.mark.parametrize("broken", ["<script ", "<!", "<svg <", "<a href='", "<div>", "<div class='ad'>", "</p><li>", "<!-", "<li><div>", "<p title=\"", "<span class=ad>x"])
+def test_broken_markup_takes_linear_time(broken):
+    page = broken * (2_000_000 // len(broken))
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "plain text", "<p", "<!-- open", "<script>never closed <p>x</p>", "<a href='", "&#0;&bogus;", "<p>" * 50_000 + "deep", '<a "' * 20_000, LONG * 3000]
     rows = [(i, None, p, "x", 1) for i, p in enumerate(pages)]

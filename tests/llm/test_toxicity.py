@@ -38,4 +38,5 @@ def test_without_labels_every_text_scores_a_half(spark):
     docs = spark.createDataFrame([(1, "a")], "id long, text string")
     model = fit_on_documents(docs, spark.createDataFrame([], "id long, label int"))
     assert [r.score for r in toxicity_scores(docs, model, "id").collect()] == [0.5]
+    assert without_toxic(docs, model).count() == 1
     assert toxicity_scores(docs.limit(0), model, "id").count() == 0

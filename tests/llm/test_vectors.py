@@ -66,3 +66,14 @@ def test_few_and_no_vectors(spark):
     assert near_vectors(table(spark, []).limit(0)).count() == 0
     three = table(spark, vectors()[:3])
     assert nearest(three, F.col("id") == 0, k=20).count() == 2
+
+
+def test_repeated_rows_and_shared_ids(spark):
+    east, north = [1.0, 0.0], [0.0, 1.0]
+    rows = [(1, east), (1, north), (2, east), (3, [1.0, 0.01]), (None, east), (3, [1.0, 0.01]), (4, [1.0, 0.2])]
+    table = spark.createDataFrame([(i, v, 0, "", 0) for i, v in rows], SCHEMA)
+    found = sorted((r.id or 0, r.n_links, r.component_id or 0) for r in near_vectors(table).collect())
+    assert found == [(0, 0, 0), (1, 0, 1), (1, 4, 1), (2, 4, 1), (3, 4, 1), (3, 4, 1), (4, 4, 1)]
+    twice = spark.createDataFrame([(i, [1.0, i / 50], 0, "", 0) for i in range(40)] * 2, SCHEMA)
+    best = [(r.rank, r.id) for r in nearest(twice, F.col("id") == 0, k=20).orderBy("rank").collect()]
+    assert sorted(i for _, i in best) == list(range(1, 21)) and [n for n, _ in best] == list(range(1, 21))

@@ -80,29 +80,31 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     ``component_id`` (the smallest id it reaches, its own included).  Rows
     that can't be compared (see ``usable_vectors``) link with nothing.
 
-    Equal vectors are compared once and counted as often as they stand.  Leaves are
+    Equal vectors are compared once and counted as often as they stand, whatever their
+    ids; ids may repeat, as each row has its own result.  Leaves are
     searched whole, crowded ones in several tasks; a pair that shares several
     leaves counts in the first of them.  Only counts and the links that connect something
     new leave a task.
     """
     usable = stored(usable_vectors(table, id_col, vector_col), "vectors")
-    distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
-    everything = table.select(F.col(id_col).cast("long").alias("id"))
+    distinct = stored(usable.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+                            .withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
+    everything = table.select(F.col(id_col).cast("long").alias("id"), F.when(F.col(id_col).isNotNull(), F.col(vector_col)).alias("vector"))
     count = distinct.count()
     if not count:
         return everything.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    sample = np.array([r.vector for r in distinct.orderBy(F.xxhash64("id"), "id").limit(settings.sample).select("vector").collect()], dtype=np.float64)
+    sample = np.array([r.vector for r in distinct.orderBy(F.xxhash64("vector"), "id").limit(settings.sample).select("vector").collect()], dtype=np.float64)
     depth = max(0, int(np.ceil(np.log2(count / settings.leaf_rows))))
     trees = fit_trees(sample / np.linalg.norm(sample, axis=1, keepdims=True), depth, least, settings)
     found = stored(_search(_to_leaves(distinct, trees), least, 4 * settings.leaf_rows), "vector-links")
     nodes = connected_components(found.filter("b is not null").select("a", "b"))
-    links = found.filter("b is null").groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("others"))
-    groups = (distinct.withColumnRenamed("id", "first_id").join(links, "first_id", "left")
-                      .join(nodes.withColumnRenamed("node", "first_id"), "first_id", "left")
-                      .select("vector", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                              F.coalesce("component", "first_id").alias("component_id")))
-    linked = usable.join(groups, "vector").select("id", "n_links", "component_id").distinct()
-    return everything.join(linked, "id", "left").select(
+    links = found.filter("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("others"))
+    groups = (distinct.join(links, "id", "left").join(nodes.withColumnRenamed("node", "id"), "id", "left")
+                      .select("vector", "first_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+                              F.coalesce("component", "id").alias("component")))
+    smallest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = groups.join(smallest, "component").select("vector", "n_links", "component_id")
+    return everything.join(linked, "vector", "left").select(
         "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -12,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import map_slices
 
-#: Comments, elements whose content is never text, and tags; a "<" that starts none of these is text.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|iframe|textarea|select|svg|object)\b[^>]*>.*?(?:</\1\b[^>]*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>|<[!?][^>]*>", re.S | re.I)
+#: Comments, tags and declarations; a "<" that starts none of these is text.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][\w:-]*+)((?:[^<>\"']++|\"[^\"<]*+\"|'[^'<]*+'|[\"'])*+)>|<[!?][^<>]*+>", re.S)
+#: Elements whose content is never text.
+RAW = frozenset("iframe noscript object script select style svg template textarea title".split())
 #: Elements that begin and end blocks.
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol optgroup p pre search section summary table
@@ -27,8 +28,13 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner brea
     consent contentinfo cookie cookies disclaimer disqus footer form login menu modal nav navbar navigation newsletter notice
     notices pager pagination popup promo promoted recommended related replies respond search share sharing sidebar signup skip
     social sponsor sponsored subscribe toolbar widget widgets""".split())
+#: Parts of names that mark reader comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 #: Headers of the page, as opposed to those of its article.
 HEADER_NAMES = frozenset("header masthead topbar".split())
+#: Elements that end an open one of the same kind, up to the element that holds both.
+ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}),
+        "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 #: Common function words of English, German, French and Spanish.
@@ -51,8 +57,11 @@ WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff
 class Block:
     text: str
     link_chars: int
+    links: int
     #: Where it stands: 0 beside the article, 1 in the open page, 2 in an article or main element.
     place: int
+    #: Names of elements around it that may stand beside the article.
+    doubts: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -63,20 +72,81 @@ class Rules:
     links: float = 0.33
 
 
-def is_aside(tag: str, attributes: str, inside: bool) -> bool:
-    if tag in ASIDE or tag == "header" and not inside:
-        return True
+def aside_mark(tag: str, attributes: str, inside: bool) -> str | None:
+    """Empty for an element that surely stands beside the article, a name for one that may, None for any other.
+
+    A whole class name or id such as "sidebar" is sure.  One that only contains the word, such as "has-sidebar", and a
+    form can just as well stand around the article.
+    """
+    if tag in ASIDE and tag != "form" or tag == "header" and not inside:
+        return ""
+    mark = "form" if tag == "form" else None
     if not attributes or tag in ("body", "html", "main", "article"):
-        return False
+        return mark
+    names = ASIDE_NAMES if inside else ASIDE_NAMES | HEADER_NAMES
     for name, *values in ATTRIBUTE.findall(attributes):
         value, name = "".join(values).lower(), name.lower()
         if name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-        if name in ("class", "id", "role"):
-            words = set(re.split(r"[^a-z]+", value))
-            if words & ASIDE_NAMES or not inside and words & HEADER_NAMES:
-                return True
-    return False
+            return ""
+        for word in value.split() if name in ("class", "id", "role") else ():
+            parts = set(re.split(r"[^a-z]+", word))
+            if word in names or parts & COMMENT_NAMES:
+                return ""
+            if parts & names:
+                mark = word
+    return mark
+
+
+class Elements:
+    """The open elements that matter for a block's place, closed as HTML allows it: also by what follows."""
+
+    def __init__(self) -> None:
+        self.open: list[tuple[str, str | None]] = []
+        self.tags: Counter[str] = Counter()
+        self.marks: Counter[str] = Counter()
+
+    @property
+    def article(self) -> bool:
+        return self.tags["article"] + self.tags["main"] > 0
+
+    def pop(self) -> str:
+        tag, mark = self.open.pop()
+        self.tags[tag] -= 1
+        if mark is not None:
+            self.marks[mark] -= 1
+            if not self.marks[mark]:
+                del self.marks[mark]
+        return tag
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in BLOCKS:
+            while self.open and self.open[-1][0] not in BLOCKS:
+                self.pop()
+            if self.open and self.open[-1][0] == "p":
+                self.pop()
+        same, around = ENDS.get(tag, ((), ()))
+        if any(self.tags[t] for t in same):
+            for i in range(len(self.open) - 1, -1, -1):
+                if self.open[i][0] in around:
+                    break
+                if self.open[i][0] in same:
+                    while len(self.open) > i:
+                        self.pop()
+                    break
+        if tag == "main":  # never beside itself
+            while self.marks:
+                self.pop()
+        mark = aside_mark(tag, attributes, self.article)
+        if tag in BLOCKS or mark is not None:
+            self.open.append((tag, mark))
+            self.tags[tag] += 1
+            if mark is not None:
+                self.marks[mark] += 1
+
+    def end(self, tag: str) -> None:
+        if self.tags[tag]:
+            while self.pop() != tag:
+                pass
 
 
 def blocks(html: str) -> list[Block]:
@@ -84,51 +154,71 @@ def blocks(html: str) -> list[Block]:
     found: list[Block] = []
     parts: list[str] = []
     link_parts: list[str] = []
-    article, links = 0, 0
-    aside, depth = "", 0  # the element that opened what is beside the article, and how deep it nests
+    elements, in_link, links = Elements(), False, 0
+    ends: dict[str, re.Pattern] = {}
 
     def close() -> None:
+        nonlocal links
         text = " ".join(unescape("".join(parts)).split())
         if text:
             linked = " ".join(unescape("".join(link_parts)).split())
-            found.append(Block(text, len(linked), 0 if aside else 2 if article else 1))
+            doubts = tuple(elements.marks)
+            found.append(Block(text, len(linked), links, 0 if "" in doubts else 2 if elements.article else 1, doubts))
         parts.clear()
         link_parts.clear()
+        links = int(in_link)
 
     def add(text: str) -> None:
         parts.append(text)
-        if links:
+        if in_link:
             link_parts.append(text)
 
     at = 0
-    for m in MARKUP.finditer(html):
+    while m := MARKUP.search(html, at):
         if m.start() > at:
             add(html[at:m.start()])
         at = m.end()
-        tag = (m[3] or "").lower()
+        ending, tag, attributes = m[1], (m[2] or "").lower(), m[3] or ""
         if not tag:
             continue
+        if tag in RAW:
+            if not ending and not (tag == "svg" and attributes.endswith("/")):
+                end = ends.setdefault(tag, re.compile(rf"</{tag}\b[^<>]*>?", re.I)).search(html, at)
+                at = end.end() if end else len(html)
+            continue
         if tag in BLOCKS:
             close()
         elif tag == "br":
             add(" ")
         if tag == "a":
-            links = 0 if m[2] else 1
-        if tag in VOID or (m[4] or "").endswith("/") and tag not in BLOCKS:
+            in_link = not ending
+            links += in_link
+        if tag in VOID or attributes.endswith("/") and tag not in BLOCKS:
             continue
-        if aside:
-            if tag == aside:
-                depth += -1 if m[2] else 1
-            if not depth or tag == "main" or m[2] and tag in ("body", "html"):
-                aside, depth = "", 0
-        elif not m[2] and is_aside(tag, m[4], article > 0):
-            if tag not in BLOCKS:
+        if ending:
+            if tag not in BLOCKS and elements.tags[tag]:
                 close()
-            aside, depth = tag, 1
-        if tag in ("article", "main") and not aside:
-            article = max(0, article + (-1 if m[2] else 1))
+            elements.end(tag)
+        else:
+            if tag not in BLOCKS and aside_mark(tag, attributes, elements.article) is not None:
+                close()
+            elements.start(tag, attributes)
     add(html[at:])
     close()
+    return _settle(found)
+
+
+def _settle(found: list[Block]) -> list[Block]:
+    """Put aside what doubtful elements hold, but for those whose name stands around most of the page's running text."""
+    held: Counter[str] = Counter()
+    total = 0
+    for block in found:
+        if block.place and length(block.text) >= Rules.short and block.link_chars <= Rules.links * len(block.text):
+            total += len(block.text)
+            held.update({name: len(block.text) for name in block.doubts})
+    for block in found:
+        if any(2 * held[name] <= total for name in block.doubts):
+            block.place = 0
     return found
 
 
@@ -150,7 +240,11 @@ def first_pass(found: list[Block], rules: Rules) -> list[bool | None]:
     listed = unlisted = 0
     for i, block in enumerate(found):
         label = None
-        if block.place == 0 or landmark and block.place == 1 or block.link_chars > rules.links * len(block.text):
+        linked = block.link_chars > rules.links * len(block.text)
+        # In an article a whole sentence can be a link; a list has little text to each of its links.
+        if linked and block.place == 2 and length(block.text) >= rules.short * block.links:
+            linked = False
+        if block.place == 0 or landmark and block.place == 1 or linked:
             label = False
         elif (size := length(block.text)) >= rules.short and (words := WORD.findall(block.text.lower())):
             if sum(w in STOP_WORDS for w in words) >= rules.stop_words * len(words):

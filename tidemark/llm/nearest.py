@@ -64,12 +64,12 @@ def nearest(table: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_
 
     Returns ``query_id``, ``rank`` from 1, ``id`` and ``score`` (the inner product of the original
     vectors), equal scores by id.  A row isn't its own neighbour.  Rows that can't be compared (see
-    ``usable_vectors``) take no part.
+    ``usable_vectors``) take no part.  Rows that repeat both id and vector count once.
 
     Every row is in the index.  Codes give each inner product with an error bound; the vectors whose bound
     reaches the k-th best already known are ranked by their original values.
     """
-    rows = stored(usable_vectors(table, id_col, vector_col), "vectors").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
+    rows = stored(usable_vectors(table, id_col, vector_col).distinct(), "vectors").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
     sizes = rows.agg(F.count("*").alias("n"), F.sum(F.col("is_query").cast("int")).alias("queries"), F.max(F.size("vector")).alias("size")).first()
     if not sizes.queries:
         return table.sparkSession.createDataFrame([], "query_id long, rank int, id long, score double")

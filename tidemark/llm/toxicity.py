@@ -160,7 +160,12 @@ def toxicity_scores(docs: DataFrame, model: Model, id_col: str = "doc_id", text_
 
 
 def without_toxic(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text scores below 0.5, all columns as they are; rows stay where they are."""
+    """The rows of ``docs`` whose text scores below 0.5, all columns as they are; rows stay where they are.
+
+    A model that has learned nothing, for want of labels, rejects nothing.
+    """
+    if not len(model.buckets):
+        return docs
     at = docs.columns.index(text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
