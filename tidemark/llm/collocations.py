@@ -114,7 +114,7 @@ class _Relations:
         return self
 
     def save(self, relation: DataFrame, table: str, position: str) -> DataFrame:
-        relation.write.bucketBy(self.buckets, "piece").sortBy("piece", position).saveAsTable(f"{self.database}.{table}")
+        relation.write.option("compression", "zstd").bucketBy(self.buckets, "piece").sortBy("piece", position).saveAsTable(f"{self.database}.{table}")
         return self.spark.table(f"{self.database}.{table}")
 
     def drop(self, table: str) -> None:
