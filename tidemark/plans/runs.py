@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from tidemark.functions import sizing
 from tidemark.functions.columns import series_window, utc_date
 from tidemark.operators import indicators, ledgers, metrics, signals
 from tidemark.operators.direction_trees import fit_direction_trees
+from tidemark.operators.walk_forward import predict_ahead
 from tidemark.session import path_exists, scratch_path, stored
 from tidemark.sources.daily_bars import clean_daily_bars
 from tidemark.sources.sinks import publish
@@ -191,7 +193,7 @@ def live_signal_loop(spark: SparkSession, root: str, balance: float = 100000.0,
     """The live loop over the tick stream: closed hourly bars, a model, a blended decision, size and guards.
 
     Per closed bar of each pair and venue: trend and RSI signals; an up-probability
-    from a logistic model fitted on each series' first 80% of bars; a blended score
+    from a logistic model refitted as time goes on, always on earlier bars; a blended score
     and decision; a risk-based size at a 2% stop; a guard flag when a price
     breach blocked the pair in the hour before the bar's close; and the trade made, if any,
     with its profit.  A series that lost over 5% in a UTC day buys nothing more on that day.  Trades and
@@ -204,15 +206,11 @@ def live_signal_loop(spark: SparkSession, root: str, balance: float = 100000.0,
     feats = indicators.with_returns(bars, ["symbol", "venue"])
     feats = signals.ma_trend_signal(feats, ["symbol", "venue"], name="trend")
     feats = signals.rsi_level_signal(feats, ["symbol", "venue"], name="rsi_signal", rsi_name="rsi")
-    feats = (feats.withColumn("label", F.when(F.lead("close", 1).over(w) > F.col("close"), 1.0).otherwise(0.0))
-                  .withColumn("_rn", F.row_number().over(w))
-                  .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol", "venue")))
-                  .fillna({"ret": 0.0, "rsi": 50.0}))
+    rises = (F.lead("close", 1).over(w) > F.col("close")).cast("int")
+    feats = stored(feats.withColumn("label", rises).fillna({"ret": 0.0, "rsi": 50.0}), "live-features")
     data = VectorAssembler(inputCols=["ret", "rsi", "trend"], outputCol="features").transform(feats)
-    model = LogisticRegression(labelCol="label").fit(data.filter(F.col("_rn") <= F.col("_n") * 0.8))
-    model.write().overwrite().save(scratch_path(spark, "live-model"))
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(data).withColumn("prob_up", vector_to_array("probability")[1])
+    ahead = predict_ahead(data, LogisticRegression(), vector_to_array("probability")[1], ["symbol", "venue"], "label", save=scratch_path(spark, "live-models"))
+    scored = feats.join(ahead.withColumnRenamed("ahead", "prob_up"), ["symbol", "venue", "ts"])
     ensemble = F.when(F.col("prob_up") > 0.5, 1).otherwise(0)
     score, decision = signals.blend_decision(ensemble, F.col("prob_up"), F.col("rsi_signal"), F.col("trend"),
                                              F.col("trend"))

@@ -15,36 +15,32 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import series_window, trailing
 from tidemark.operators import indicators, ledgers, scenarios, signals
 from tidemark.operators.scan import ordered_scan
+from tidemark.operators.walk_forward import predict_ahead
 from tidemark.operators.user_strategies import breakout_strategy, momentum_strategy, run_series_strategies
-from tidemark.plans.equity_research import (clean_fundamentals, direction_sequence_rows, next_bar_label_rows,
-                                            regime_score_rows, split_roles, with_bar_windows, with_fundamentals)
+from tidemark.plans.equity_research import clean_fundamentals, regime_score_rows, with_bar_windows, with_fundamentals
 from tidemark.plans.news import pooled_sentiment_rows, scored_headlines
 from tidemark.sources.daily_bars import load_daily_bars
 
 
 def _predicted_returns(bars: DataFrame) -> DataFrame:
-    """A pooled least-squares next-return model on trend features, fitted on chronological train rows."""
-    feats = indicators.with_trend_features(indicators.with_returns(bars))
-    feats = feats.fillna({"ret": 0.0, "momentum10": 0.0})
+    """Bars with ``pred_ret``: the next return as a pooled least-squares model of earlier bars foretells it; null before the first model."""
+    feats = indicators.with_trend_features(indicators.with_returns(bars)).fillna({"ret": 0.0, "momentum10": 0.0})
     feats = feats.withColumn("p2s", F.coalesce("price_to_sma50", F.lit(1.0)))
-    labelled = next_bar_label_rows(feats)
-    roles = split_roles(labelled.select("symbol", "ts")).filter(F.col("scheme") == "chrono")
-    data = VectorAssembler(inputCols=["ret", "momentum10", "p2s"], outputCol="features").transform(
-        labelled.join(roles, ["symbol", "ts"]))
-    model = LinearRegression(labelCol="next_ret").fit(data.filter(F.col("role") == "train"))
-    all_rows = VectorAssembler(inputCols=["ret", "momentum10", "p2s"], outputCol="features").transform(feats)
-    return model.transform(all_rows).withColumnRenamed("prediction", "pred_ret")
+    labelled = feats.withColumn("next_ret", F.lead("close").over(series_window(["symbol"])) / F.col("close") - 1)
+    data = VectorAssembler(inputCols=["ret", "momentum10", "p2s"], outputCol="features").transform(labelled)
+    ahead = predict_ahead(data, LinearRegression(labelCol="next_ret"), F.col("prediction"), ["symbol"], "next_ret")
+    return feats.join(ahead.withColumnRenamed("ahead", "pred_ret"), ["symbol", "ts"])
 
 
 def composite_signal(spark: SparkSession, root: str) -> DataFrame:
     """sign(model vote + 0.5 x mean-reversion vote + 0.5 x momentum vote) per bar.
 
     The model vote is the sign of a pooled linear next-return prediction
-    (+1 above 0, else -1); reversion votes +1 below 0.95 x SMA50 and -1
+    (+1 above 0, else -1) by a model fitted on earlier bars only, and missing before the first one; reversion votes +1 below 0.95 x SMA50 and -1
     above 1.05 x; momentum votes by the sign of the 10-bar mean return.
     """
     pred = _predicted_returns(load_daily_bars(spark, root))
-    vote = signals.prediction_signal(F.col("pred_ret"))
+    vote = F.when(F.col("pred_ret").isNotNull(), signals.prediction_signal(F.col("pred_ret")))
     rev = F.when(F.col("price_to_sma50") < 0.95, 1).when(F.col("price_to_sma50") > 1.05, -1).otherwise(0)
     mom = F.when(F.col("momentum10") > 0, 1).otherwise(-1)
     return pred.select("symbol", "ts", "pred_ret", vote.alias("model_vote"), rev.cast("int").alias("reversion_vote"),
@@ -54,17 +50,17 @@ def composite_signal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sequence_probabilities(bars: DataFrame) -> DataFrame:
-    """Up-probability per bar from a logistic model of the ten bars before it, fitted on chronological train rows.
+    """Up-probability per bar from a logistic model of the ten bars before it, fitted on earlier bars only.
 
     The model sees each bar's open, high, low and close relative to the last
-    close of the window.  Bars with a shorter history get no row.
+    close of the window.  Bars with a shorter history get no row; those before the first model have no probability.
     """
     last = F.element_at("seq", -1)[3]
     relative = F.flatten(F.transform("seq", lambda bar: F.transform(F.slice(bar, 1, 4), lambda x: F.coalesce(x / last - 1, F.lit(0.0)))))
-    train = direction_sequence_rows(bars).filter("role = 'train'").select("label", array_to_vector(relative).alias("features"))
-    model = LogisticRegression(regParam=1e-4).fit(train)
-    windows = with_bar_windows(bars).filter(F.size("seq") == 10).select("symbol", "ts", array_to_vector(relative).alias("features"))
-    return model.transform(windows).select("symbol", "ts", vector_to_array("probability")[1].alias("sequence"))
+    rises = (F.lead("close").over(series_window(["symbol"])) > F.col("close")).cast("int")
+    windows = with_bar_windows(bars).withColumn("label", rises).filter(F.size("seq") == 10)
+    data = windows.select("symbol", "ts", "label", array_to_vector(relative).alias("features"))
+    return predict_ahead(data, LogisticRegression(regParam=1e-4), vector_to_array("probability")[1], ["symbol"], "label").withColumnRenamed("ahead", "sequence")
 
 
 def blend_signal(spark: SparkSession, root: str) -> DataFrame:
