@@ -12,12 +12,19 @@ from tidemark.sources.order_log import load_order_events
 
 
 def ingest_order_log(spark: SparkSession, root: str) -> DataFrame:
-    """The broker order log as typed UTC events with a sequence number, written with its quarantine."""
-    from tidemark.sources.order_log import quarantined_order_lines
-    from tidemark.sources.sinks import publish
+    """The broker order log as typed UTC events with a sequence number, beside its quarantine.
+
+    Both are kept in one table per log: a rerun adds the lines that came since, and no line twice.
+    """
+    from tidemark.sources.order_log import EVENT_COLUMNS, quarantined_order_lines
+    from tidemark.sources.sinks import append_new_rows, table_place
     from tidemark.sources.tables import read_table
-    bad = quarantined_order_lines(read_table(spark, root, "order_events"))
-    return publish(spark, load_order_events(spark, root), "order_events", extra={"quarantine": bad})
+    append_new_rows(quarantined_order_lines(read_table(spark, root, "order_events")), table_place(spark, root, "order_quarantine"))
+    # Numbers depend on all lines of an account and instant, so they are given after the lines are stored.
+    lines = append_new_rows(load_order_events(spark, root).drop("seq"), table_place(spark, root, "order_events"))
+    rest = [c for c in EVENT_COLUMNS if c not in ("account_id", "ts", "seq")]
+    order = Window.partitionBy("account_id", "ts").orderBy(*rest)
+    return lines.withColumn("seq", F.row_number().over(order).cast("long")).select(*EVENT_COLUMNS)
 
 
 def fill_positions(spark: SparkSession, root: str) -> DataFrame:

@@ -85,22 +85,17 @@ def compliance_findings(spark: SparkSession, root: str) -> DataFrame:
     return pos.unionByName(wash).unionByName(spikes).unionByName(pumps)
 
 
-def write_findings(findings: DataFrame, path: str, run_date: str) -> None:
-    """Write one run date's findings; a rerun replaces that date's partition, never duplicates it."""
-    (findings.withColumn("run_date", F.lit(run_date).cast("date"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("run_date").parquet(path))
-
-
 def compliance_check(spark: SparkSession, root: str) -> DataFrame:
     """The daily regulatory check: every finding of the four rules as one table.
 
-    The findings are written under the run date (the latest bar date), so a
-    rerun for the same date replaces its findings.
+    The findings are kept under the run date (the latest bar date), so a
+    rerun for the same date replaces its findings and leaves those of other dates.
     """
-    from tidemark.session import scratch_path
+    from tidemark.sources.sinks import current_parts, replace_part, table_place
     findings = compliance_findings(spark, root)
     run_date = load_daily_bars(spark, root).agg(F.max("ts")).collect()[0][0]
-    path = scratch_path(spark, "compliance")
-    write_findings(findings, path, str(run_date))
-    return spark.read.parquet(path).filter(F.col("run_date") == F.lit(run_date)).select(*findings.columns)
+    dated = findings.withColumn("run_date", F.lit(run_date).cast("date"))
+    place = table_place(spark, root, "compliance_findings")
+    replace_part(dated, place, str(run_date))
+    kept = current_parts(spark, place, dated.schema)
+    return kept.filter(F.col("run_date").eqNullSafe(F.lit(run_date).cast("date"))).select(*findings.columns)

@@ -41,8 +41,3 @@ def quarantined_order_lines(log: DataFrame) -> DataFrame:
 
 def load_order_events(spark: SparkSession, root: str) -> DataFrame:
     return parse_order_log(read_table(spark, root, "order_events"))
-
-
-def append_events(events: DataFrame, path: str) -> None:
-    """Append parsed events to the event table, partitioned by UTC date."""
-    events.withColumn("date", F.to_date("ts")).write.mode("append").partitionBy("date").parquet(path)
