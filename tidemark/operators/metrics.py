@@ -1,15 +1,13 @@
 """Return statistics, value at risk and pairwise moments.
 
 Per-key statistics are plain aggregates (partial aggregation before the
-shuffle).  Pairwise covariance is computed from Gram blocks: each partition
-holds a slice of dates, turns it into a dense dates x symbols block and adds
-up the cross products, so no row is ever emitted per pair and per date.
+shuffle).  Pairwise covariance is a matrix product in tiles: each task
+multiplies two blocks of symbols over one span of dates, so no row is ever
+emitted per pair and per date and no task holds the whole matrix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -87,65 +85,62 @@ def symbol_index(returns: DataFrame, key: str = "symbol") -> DataFrame:
 
 
 _MOMENT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in [
-    ("block", T.IntegerType()), ("ia", T.IntegerType()), ("ib", T.IntegerType()), ("n", T.LongType()),
-    ("sa", T.DoubleType()),
-    ("sb", T.DoubleType()), ("sab", T.DoubleType()), ("saa", T.DoubleType()), ("sbb", T.DoubleType())]])
-
-
-def _gram_blocks(n_symbols: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-        frames = [b for b in batches if len(b)]
-        first_partition = TaskContext.get() is not None and TaskContext.get().partitionId() == 0
-        if not frames and not first_partition:
-            return
-        pdf = (pd.concat(frames, ignore_index=True) if frames
-               else pd.DataFrame({"ts": pd.Series([], dtype="datetime64[ns]"), "idx": [], "ret": []}))
-        dates, date_pos = np.unique(pdf["ts"].to_numpy(), return_inverse=True)
-        x = np.zeros((len(dates), n_symbols))
-        m = np.zeros((len(dates), n_symbols))
-        idx = pdf["idx"].to_numpy().astype(int)
-        x[date_pos, idx] = pdf["ret"].to_numpy(dtype=float)
-        m[date_pos, idx] = 1.0
-        n = m.T @ m
-        sa = x.T @ m          # sum of a over dates where b is present
-        sab = x.T @ x
-        saa = (x * x).T @ m
-        ia, ib = np.triu_indices(n_symbols)
-        # Pairs with no common date are emitted once, by the first partition.
-        keep = (n[ia, ib] > 0) | first_partition
-        ia, ib = ia[keep], ib[keep]
-        block = TaskContext.get().partitionId() if TaskContext.get() is not None else 0
-        yield pd.DataFrame({"block": np.full(len(ia), block, dtype="int32"),
-                            "ia": ia.astype("int32"), "ib": ib.astype("int32"),
-                            "n": n[ia, ib].astype("int64"), "sa": sa[ia, ib], "sb": sa[ib, ia],
-                            "sab": sab[ia, ib], "saa": saa[ia, ib], "sbb": saa[ib, ia]})
-    return run
+    ("span", T.LongType()), ("ia", T.IntegerType()), ("ib", T.IntegerType()), ("n", T.LongType()),
+    ("sa", T.DoubleType()), ("sb", T.DoubleType()), ("sab", T.DoubleType()), ("saa", T.DoubleType()),
+    ("sbb", T.DoubleType())]])
+
+
+def _tile_products(tile: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sums over common dates for each pair of a row block and a column block of symbols, within one span of dates."""
+    span, row_block, col_block = tile
+    pdf = pdf.sort_values("idx")
+    dates = np.unique(np.concatenate([np.asarray(d, dtype="int64") for d in pdf["dates"]]))
+
+    def dense(block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = pdf[pdf["block"] == block]
+        x, m = np.zeros((len(dates), len(rows))), np.zeros((len(dates), len(rows)))
+        for k, (d, r) in enumerate(zip(rows["dates"], rows["rets"])):
+            at = np.searchsorted(dates, np.asarray(d, dtype="int64"))
+            x[at, k], m[at, k] = np.asarray(r, dtype=float), 1.0
+        return rows["idx"].to_numpy(), x, m
+
+    ia, xa, ma = dense(row_block)
+    ib, xb, mb = (ia, xa, ma) if row_block == col_block else dense(col_block)
+    i, j = np.nonzero(ia[:, None] <= ib[None, :])
+    sums = {"n": (ma.T @ mb).round().astype("int64"), "sa": xa.T @ mb, "sb": ma.T @ xb, "sab": xa.T @ xb,
+            "saa": (xa * xa).T @ mb, "sbb": ma.T @ (xb * xb)}
+    return pd.DataFrame({"span": span, "ia": ia[i].astype("int32"), "ib": ib[j].astype("int32"),
+                         **{name: total[i, j] for name, total in sums.items()}})
 
 
 def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PERIODS_PER_YEAR,
-                     dates_per_block: int = 250, max_blocks: int = 64) -> DataFrame:
+                     block_symbols: int = 512, span_days: int = 4096) -> DataFrame:
     """Sample covariance (x periods) and Pearson correlation for each pair a <= b over common dates.
 
-    Input: (symbol, ts, ret) with NULL returns allowed.  The universe size
-    sets the block width; dates are spread over partitions, each partition
-    adds its cross products, and one aggregate sums the blocks per pair.
+    Input: (symbol, ts, ret) with NULL returns allowed, one row per symbol and date.  A matrix product in tiles: each
+    tile multiplies two blocks of ``block_symbols`` symbols over ``span_days`` calendar days in one task, so a task's
+    memory depends neither on the size of the universe nor on the length of the history.  Symbols travel as one packed
+    row per span, once for each tile that needs them.  A pair without a common date has n_obs 0 and no covariance.
     """
-    clean = returns.filter(F.col("ret").isNotNull()).select(key, "ts", "ret")
     index = symbol_index(returns.select(key), key)
-    n_symbols = index.count()
-    if n_symbols == 0:
-        spark = returns.sparkSession
-        return spark.createDataFrame([], "a string, b string, n_obs long, cov double, corr double")
-    indexed = clean.join(index, key).select("ts", "idx", "ret")
-    # Every partition emits up to N(N+1)/2 partial sums, so the dates go to few
-    # partitions: about one per `dates_per_block` dates.
-    n_dates = clean.select("ts").distinct().count()
-    parts = max(1, min(max_blocks, -(-n_dates // dates_per_block)))
-    blocks = indexed.repartition(parts, "ts").mapInPandas(_gram_blocks(int(n_symbols)), _MOMENT_SCHEMA)
-    # Partial sums are added in block order, so the result does not depend on shuffle arrival order.
+    clean = returns.filter(F.col("ret").isNotNull())
+    first = clean.agg(F.min(F.to_date("ts")).alias("first"))
+    dated = clean.join(first, how="inner", on=F.lit(True)).select(
+        key, F.floor(F.date_diff(F.to_date("ts"), "first") / span_days).cast("long").alias("span"),
+        F.struct(F.unix_micros(F.col("ts").cast("timestamp")).alias("at"), "ret").alias("point"))
+    # A symbol without returns in the first span still gets an empty row there, so that every pair comes out.
+    marks = index.select(key, F.lit(0).cast("long").alias("span"), F.lit(None).cast(dated.schema["point"].dataType).alias("point"))
+    packed = dated.unionByName(marks).groupBy(key, "span").agg(F.collect_list("point").alias("points"))
+    block = F.floor(F.col("idx") / block_symbols).cast("int")
+    last = index.agg(F.floor(F.max("idx") / block_symbols).cast("int").alias("last"))
+    tiles = (packed.join(index, key).join(last, how="inner", on=F.lit(True))
+                   .select("idx", "span", block.alias("block"), F.col("points.at").alias("dates"), F.col("points.ret").alias("rets"),
+                           F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+                   .withColumn("row_block", F.least("block", "other")).withColumn("col_block", F.greatest("block", "other")))
+    parts = tiles.groupBy("span", "row_block", "col_block").applyInPandas(_tile_products, _MOMENT_SCHEMA)
+    # Partial sums are added in date order, so the result does not depend on shuffle arrival order.
     cols = ["n", "sa", "sb", "sab", "saa", "sbb"]
-    ordered = blocks.groupBy("ia", "ib").agg(F.array_sort(F.collect_list(F.struct("block", *cols))).alias("_p"))
+    ordered = parts.groupBy("ia", "ib").agg(F.array_sort(F.collect_list(F.struct("span", *cols))).alias("_p"))
 
     def field_sum(c):
         return F.aggregate("_p", F.lit(0).cast("long") if c == "n" else F.lit(0.0), lambda acc, x: acc + x[c])
@@ -158,11 +153,10 @@ def pairwise_moments(returns: DataFrame, key: str = "symbol", periods: int = PER
     corr = F.when((var_a > 0) & (var_b > 0), cov_raw / F.sqrt(var_a * var_b))
     names_a = index.select(F.col("idx").alias("ia"), F.col(key).alias("a"))
     names_b = index.select(F.col("idx").alias("ib"), F.col(key).alias("b"))
-    out = (sums.join(names_a, "ia").join(names_b, "ib")
-               .select("a", "b", F.col("n").alias("n_obs"), (cov_raw * periods).alias("cov"),
-                       F.when(cov_raw.isNotNull() & (F.col("a") == F.col("b")) & corr.isNotNull(), F.lit(1.0))
-                        .when(cov_raw.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr")))
-    return out
+    return (sums.join(names_a, "ia").join(names_b, "ib")
+                .select("a", "b", F.col("n").alias("n_obs"), (cov_raw * periods).alias("cov"),
+                        F.when(cov_raw.isNotNull() & (F.col("a") == F.col("b")) & corr.isNotNull(), F.lit(1.0))
+                         .when(cov_raw.isNotNull(), F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr")))
 
 
 def annual_means(returns: DataFrame, key: str = "symbol", periods: int = PERIODS_PER_YEAR) -> DataFrame:

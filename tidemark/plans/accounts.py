@@ -474,20 +474,24 @@ def haircut_correlated(holdings: DataFrame, corr: DataFrame, limit: float = 0.7,
 
 def correlation_haircut(spark: SparkSession, root: str, limit: float = 0.7, cut: float = 0.8) -> DataFrame:
     """Cut holdings correlated above 0.7 with k >= 1 other holdings of the account by 0.8 ** (k + 1)."""
-    from tidemark.plans.equity_research import covariance_matrix
-    corr = covariance_matrix(spark, root).select("a", "b", "corr")
+    rets = indicators.with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret")
     holdings = latest_holdings(spark, root).select("account_id", "symbol", "quantity")
-    return haircut_correlated(holdings, corr, limit, cut)
+    return haircut_correlated(holdings, held_moments(holdings, rets).select("a", "b", "corr"), limit, cut)
+
+
+def held_moments(holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """Daily pairwise moments of the symbols that some account holds, not of the whole universe."""
+    held = holdings.filter(F.col("quantity") != 0).select("symbol").distinct()
+    return metrics.pairwise_moments(returns.join(held, "symbol", "left_semi"), periods=1)
 
 
 def account_moments(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Value weights of held symbols, daily means, and pairwise daily covariances of the universe."""
+    """Value weights of held symbols, daily means, and pairwise daily covariances of the symbols held."""
     bars = load_daily_bars(spark, root)
     rets = indicators.with_returns(bars).select("symbol", "ts", "ret")
-    weights = held_values(latest_holdings(spark, root), bars)
+    holdings = latest_holdings(spark, root)
     mu = rets.groupBy("symbol").agg(F.avg("ret").alias("mu"))
-    cov = metrics.pairwise_moments(rets, periods=1)
-    return weights, mu, cov
+    return held_values(holdings, bars), mu, held_moments(holdings, rets)
 
 
 def _ordered_sum(term):

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.columns import safe_div
 from tidemark.operators import allocation, indicators, metrics
-from tidemark.plans.accounts import latest_holdings
+from tidemark.plans.accounts import held_moments, latest_holdings
 from tidemark.plans.equity_bars import ma_crossover_backtest, rsi_backtest
 from tidemark.plans.equity_research import covariance_matrix
 from tidemark.session import stored
@@ -60,7 +60,7 @@ def complete_returns(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
 def shrunk_covariance_rows(complete: DataFrame, symbols: DataFrame, periods: int = 252) -> DataFrame:
     """Ledoit-Wolf shrinkage toward a scaled identity over complete dates, for all pairs a <= b of ``symbols``.
 
-    S (population) comes from Gram blocks; the dispersion term uses
+    S (population) comes from a tiled matrix product; the dispersion term uses
     sum_t ||x_t x_t' - S||^2 = sum_t ||x_t||^4 - T ||S||^2, so only per-date
     sums of squares are needed besides S.  With fewer than two complete dates every pair has NULL values.
     """
@@ -131,10 +131,11 @@ def mean_variance_weights(spark: SparkSession, root: str) -> DataFrame:
     bars = load_daily_bars(spark, root)
     rets = indicators.with_returns(bars).select("symbol", "ts", "ret")
     mu = rets.groupBy("symbol").agg(F.avg("ret").alias("mu"), F.count("ret").alias("n_ret"))
-    cov = metrics.pairwise_moments(rets, periods=1)
+    holdings = latest_holdings(spark, root)
+    cov = held_moments(holdings, rets)
     both = cov.unionByName(cov.filter(F.col("a") != F.col("b"))
                               .select(F.col("b").alias("a"), F.col("a").alias("b"), "n_obs", "cov", "corr"))
-    held = latest_holdings(spark, root).filter(F.col("quantity") != 0).select("account_id", "symbol")
+    held = holdings.filter(F.col("quantity") != 0).select("account_id", "symbol")
     gamma = read_table(spark, root, "accounts").select("account_id", F.col("risk_aversion").alias("gamma"))
     ha = held.select("account_id", F.col("symbol").alias("a"))
     hb = held.select("account_id", F.col("symbol").alias("b"))
