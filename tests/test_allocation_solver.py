@@ -1,11 +1,11 @@
-"""Maximum-Sharpe weights meet the optimality conditions at any size of the universe."""
+"""Maximum-Sharpe and mean-variance weights meet the optimality conditions at any size of the universe."""
 
 from __future__ import annotations
 
 import numpy as np
 import pytest
 
-from tidemark.operators.allocation import max_sharpe, sharpe
+from tidemark.operators.allocation import max_sharpe, mean_variance, sharpe
 
 
 def moments(n: int, days: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,3 +36,21 @@ def test_symbols_that_repeat_each_other_and_flat_ones():
     mu, cov = np.array([0.1, 0.1, 0.0]), np.array([[0.04, 0.04, 0.0], [0.04, 0.04, 0.0], [0.0, 0.0, 0.0]])
     w = max_sharpe(mu, cov, 0.02)
     assert w[:2].sum() == pytest.approx(1) and sharpe(w, mu, cov, 0.02) == pytest.approx(0.4)
+
+
+@pytest.mark.parametrize("n", [1, 2, 15, 120])
+@pytest.mark.parametrize("gamma", [0.01, 1.0, 5.0, 300.0])
+def test_mean_variance_weights_meet_the_optimality_conditions(n, gamma):
+    mu, cov = (m / 252 for m in moments(n + 1, 300, n))
+    mu, cov = mu[:n], cov[:n, :n]
+    w = mean_variance(mu, cov, gamma)
+    assert w.min() >= 0 and w.sum() == pytest.approx(1)
+    # The objective is concave, so no weights gain more than the steepest slope over the slope at w.
+    slope = mu - 2 * gamma * (cov @ w)
+    assert slope.max() - slope @ w < 1e-9
+
+
+def test_mean_variance_without_risk_or_aversion_takes_the_best_symbol():
+    mu, cov = np.array([0.01, 0.03, 0.02]), np.diag([0.1, 0.4, 0.1])
+    assert mean_variance(mu, cov, 0.0).tolist() == [0.0, 1.0, 0.0]
+    assert mean_variance(mu, np.zeros((3, 3)), 2.0).tolist() == [0.0, 1.0, 0.0]

@@ -3,8 +3,8 @@
 Spark reduces the return history to moments (means and a covariance
 table); each (portfolio, date) problem is then small, N x N over its own
 instruments, and is solved inside one grouped pandas task with NumPy.
-The largest Sharpe ratio is found by an active-set method that ends on the
-optimality conditions; mean-variance weights by accelerated projected gradient.
+The largest Sharpe ratio and mean-variance weights are found by an active-set
+method that ends on the optimality conditions.
 """
 
 from __future__ import annotations
@@ -16,16 +16,6 @@ import pandas as pd
 RIDGE = 1e-10
 
 
-def project_simplex(v: np.ndarray) -> np.ndarray:
-    """Euclidean projection onto {w >= 0, sum w = 1}."""
-    n = len(v)
-    u = np.sort(v)[::-1]
-    css = np.cumsum(u)
-    rho = np.nonzero(u * np.arange(1, n + 1) > (css - 1))[0][-1]
-    theta = (css[rho] - 1) / (rho + 1.0)
-    return np.maximum(v - theta, 0.0)
-
-
 def clip_psd(cov: np.ndarray) -> np.ndarray:
     """Symmetrise and set negative eigenvalues to 0."""
     sym = (cov + cov.T) / 2
@@ -40,26 +30,33 @@ def sharpe(w: np.ndarray, mu: np.ndarray, cov: np.ndarray, rf: float) -> float:
     return float((w @ mu - rf) / vol)
 
 
-def nonnegative_optimum(gain: np.ndarray, cov: np.ndarray) -> np.ndarray:
-    """The x >= 0 with the largest gain'x - x'cov x / 2, for a positive definite ``cov``.
+def nonnegative_optimum(gain: np.ndarray, cov: np.ndarray, invested: bool = False) -> np.ndarray:
+    """The x >= 0 with the largest gain'x - x'cov x / 2, for a positive definite ``cov``; if ``invested``, of those that sum to 1.
 
     Solves for the free entries alone, frees the one with the steepest slope and
     fixes those that would turn negative at 0, until no fixed entry has a rising slope.
     """
     x = np.zeros(len(gain))
     free = np.zeros(len(gain), dtype=bool)
-    barred = free.copy()  # freed in vain since the last gain: their slope is rounding
-    best, tolerance = 0.0, 1e-10 * np.abs(gain).max()
+    best, price = 0.0, 0.0  # price: what a further unit of the sum is worth
+    if invested:
+        start = int(np.argmax(gain - np.diag(cov) / 2))
+        x[start], free[start] = 1.0, True
+        best, price = gain[start] - cov[start, start] / 2, gain[start] - cov[start, start]
+    barred = np.zeros(len(gain), dtype=bool)  # freed in vain since the last gain: their slope is rounding
+    tolerance = 1e-10 * np.abs(gain).max()
     while True:
-        slope = np.where(free | barred, -np.inf, gain - cov @ x)
+        slope = np.where(free | barred, -np.inf, gain - cov @ x - price)
         enter = int(np.argmax(slope))
         if slope[enter] <= tolerance:
             return x
-        trial, active = x.copy(), free.copy()
+        trial, active, trial_price = x.copy(), free.copy(), 0.0
         active[enter] = True
         while active.any():
             target = np.zeros(len(gain))
-            target[active] = np.linalg.solve(cov[np.ix_(active, active)], gain[active])
+            unpriced, per_price = np.linalg.solve(cov[np.ix_(active, active)], np.stack([gain[active], np.ones(active.sum())], 1)).T
+            trial_price = (unpriced.sum() - 1) / per_price.sum() if invested else 0.0
+            target[active] = unpriced - trial_price * per_price
             falling = active & (target <= 0)
             if not falling.any():
                 trial = target
@@ -71,7 +68,7 @@ def nonnegative_optimum(gain: np.ndarray, cov: np.ndarray) -> np.ndarray:
             trial[~active] = 0.0
         value = gain @ trial - trial @ cov @ trial / 2
         if value > best:
-            x, free, best = trial, active, value
+            x, free, best, price = trial, active, value, trial_price
             barred[:] = False
         else:
             barred[enter] = True
@@ -101,29 +98,18 @@ def max_sharpe(mu: np.ndarray, cov: np.ndarray, rf: float) -> np.ndarray:
     return w
 
 
-def mean_variance(mu: np.ndarray, cov: np.ndarray, gamma: float, iterations: int = 20000) -> np.ndarray:
-    """Long-only, fully invested weights maximising w'mu - gamma w' cov w (a concave problem)."""
-    n = len(mu)
+def mean_variance(mu: np.ndarray, cov: np.ndarray, gamma: float) -> np.ndarray:
+    """Long-only, fully invested weights maximising w'mu - gamma w' cov w.
+
+    Without risk aversion, or without risk, the best single symbol is the maximum.
+    """
     cov = clip_psd(cov)
-    lip = 2 * gamma * max(np.linalg.eigvalsh(cov).max(), 1e-12)
-    step = 1.0 / lip
-    w = np.full(n, 1.0 / n)
-    z, t = w.copy(), 1.0
-    best, best_obj = w, -np.inf
-    for _ in range(iterations):
-        grad = mu - 2 * gamma * (cov @ z)
-        w_next = project_simplex(z + step * grad)
-        t_next = (1 + np.sqrt(1 + 4 * t * t)) / 2
-        z = w_next + ((t - 1) / t_next) * (w_next - w)
-        w, t = w_next, t_next
-        obj = w @ mu - gamma * (w @ cov @ w)
-        if obj > best_obj + 1e-15:
-            best, best_obj = w, obj
-    for i in range(n):
-        e = np.eye(n)[i]
-        if e @ mu - gamma * cov[i, i] > best_obj:
-            best, best_obj = e, e @ mu - gamma * cov[i, i]
-    return best
+    risk = 2 * gamma * cov
+    level = np.trace(risk) / len(mu)
+    if level <= 0:
+        return np.eye(len(mu))[np.argmax(mu - gamma * np.diag(cov))]
+    w = nonnegative_optimum(mu, risk + RIDGE * level * np.eye(len(mu)), invested=True)
+    return w / w.sum()
 
 
 def moments_frame(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:

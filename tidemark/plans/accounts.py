@@ -12,6 +12,7 @@ from tidemark.functions.columns import (hour_start, normalized_side, running, sa
 from tidemark.functions import sizing
 from tidemark.operators import indicators, ledgers, metrics
 from tidemark.operators.joins import daily_asof
+from tidemark.operators.prefix_scan import with_previous
 from tidemark.operators.touches import first_touch_by_month
 from tidemark.session import path_exists, scratch_path
 from tidemark.sources.daily_bars import load_daily_bars
@@ -56,8 +57,8 @@ def trade_stats(spark: SparkSession, root: str) -> DataFrame:
 def trade_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Profit credited to each trade that reverses the previous trade's side, per account and symbol."""
     t = _trades(spark, root).withColumn("side", normalized_side("side")).filter(F.col("side").isNotNull())
-    w = Window.partitionBy("account_id", "symbol").orderBy("ts", "trade_id")
-    prev_side, prev_price = F.lag("side", 1).over(w), F.lag("price", 1).over(w)
+    t = with_previous(t, ["account_id", "symbol"], {"prev_side": "side", "prev_price": "price"}, ["ts", "trade_id"])
+    prev_side, prev_price = F.col("prev_side"), F.col("prev_price")
     reversal = prev_side.isNotNull() & (prev_side != F.col("side"))
     pnl = (F.when(reversal & (F.col("side") == "SELL"), (F.col("price") - prev_price) * F.col("quantity"))
             .when(reversal, (prev_price - F.col("price")) * F.col("quantity"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import running, series_window, utc_date
+from tidemark.functions.columns import utc_date
+from tidemark.operators.prefix_scan import with_running_sums
 from tidemark.operators.touches import first_touch_by_month
 from tidemark.sources.daily_bars import load_daily_bars
 from tidemark.sources.order_log import load_order_events
@@ -35,9 +36,8 @@ def fill_positions(spark: SparkSession, root: str) -> DataFrame:
                          (-(signed * F.col("price")) - F.coalesce("trade_cost", F.lit(0.0))).alias("cf"))
     per_ts = flows.groupBy("account_id", "symbol", "ts").agg(F.sum("q").alias("net_quantity"),
                                                              F.sum("cf").alias("_cf"))
-    w = running(series_window(["account_id", "symbol"]))
-    return per_ts.select("account_id", "symbol", "ts", "net_quantity",
-                         F.sum("net_quantity").over(w).alias("position"), F.sum("_cf").over(w).alias("cash_flow"))
+    totals = with_running_sums(per_ts, ["account_id", "symbol"], {"position": "net_quantity", "cash_flow": "_cf"}, ["ts"])
+    return totals.select("account_id", "symbol", "ts", "net_quantity", "position", "cash_flow")
 
 
 def bracket_exits(spark: SparkSession, root: str, take_pct: float = 0.20, stop_pct: float = 0.05) -> DataFrame:
