@@ -282,6 +282,48 @@ def factor_exposures(spark: SparkSession, root: str) -> DataFrame:
                       F.col("ret_std20").alias("volatility"), "beta")
 
 
+FACTORS = ["size", "value", "momentum", "volatility", "beta"]
+
+
+def factor_scores(exposures: DataFrame, labels: DataFrame) -> DataFrame:
+    """How well each factor's order of the symbols foretells the order of their next returns.
+
+    exposures: (symbol, ts, a column per factor); labels: (symbol, ts, next_ret).  Per factor and date, over the symbols
+    with finite values: the correlation of both ranks, and the mean next return of the top third less that of the
+    bottom third.  Dates with fewer than three symbols, or with one value for all of them, don't count.
+    """
+    finite = lambda c: F.abs(c) < float("inf")  # NULL and NaN are not: NaN is larger than any number
+    long = (exposures.join(labels.select("symbol", "ts", "next_ret"), ["symbol", "ts"])
+                     .select("symbol", "ts", "next_ret", F.explode(F.array(*[
+                         F.struct(F.lit(f).alias("factor"), F.col(f).alias("x")) for f in FACTORS])).alias("e"))
+                     .select("symbol", "ts", "next_ret", "e.*").filter(finite("x") & finite("next_ret")))
+    day = Window.partitionBy("factor", "ts")
+
+    def mean_rank(c: str):
+        return F.rank().over(day.orderBy(c)) + (F.count(F.lit(1)).over(Window.partitionBy("factor", "ts", c)) - 1) / 2
+
+    # Dates with a single value go before the correlation, which would divide by 0 there.
+    varied = [F.min(c).over(day) < F.max(c).over(day) for c in ("x", "next_ret")]
+    ranked = long.select("factor", "ts", "next_ret", mean_rank("x").alias("rx"), mean_rank("next_ret").alias("ry"),
+                         F.row_number().over(day.orderBy("x", "symbol")).alias("place"), F.count(F.lit(1)).over(day).alias("n"),
+                         (varied[0] & varied[1]).alias("varied"))
+    third = F.floor(F.col("n") / 3)
+    spread = (F.avg(F.when(F.col("place") > F.col("n") - third, F.col("next_ret")))
+              - F.avg(F.when(F.col("place") <= third, F.col("next_ret"))))
+    days = ranked.filter("n >= 3 and varied").groupBy("factor", "ts").agg(F.corr("rx", "ry").alias("ic"), spread.alias("spread"))
+    stats = days.groupBy("factor").agg(F.count(F.lit(1)).alias("days"), F.avg("ic").alias("mean_ic"),
+                                       F.stddev_samp("ic").alias("sd"), F.avg("spread").alias("mean_spread"))
+    every = exposures.sparkSession.createDataFrame([(f,) for f in FACTORS], "factor string")
+    return every.join(stats, "factor", "left").select(
+        "factor", F.coalesce("days", F.lit(0)).cast("long").alias("days"), "mean_ic",
+        safe_div(F.col("mean_ic"), F.col("sd") / F.sqrt("days")).alias("t_stat"), "mean_spread")
+
+
+def factor_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether size, value, momentum, volatility and beta foretell the next day's returns across equities."""
+    return factor_scores(factor_exposures(spark, root), next_bar_labels(spark, root))
+
+
 def append_new_bars(spark: SparkSession, root: str, split: str = "2023-07-01",
                     batch_start: str = "2023-06-15") -> DataFrame:
     """Merge an overlapping batch into stored bar history, adding only bars later than each symbol's last.
