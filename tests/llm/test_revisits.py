@@ -12,8 +12,8 @@ START = datetime(2024, 3, 1)
 
 
 def test_canonical_url(spark):
-    same = ["http://www.Site.org/a/?b=2&a=1#x", "https://site.org:443/a?a=1&utm_source=f&b=2", "site.org/a?a=1&&b=2", " https://u:p@www2.site.org/a/?ref=z&b=2&a=1"]
-    other = ["http://site.org/A?a=1&b=2", "http://site.org/a?a=1", "http://site.org:8080/a?a=1&b=2", "", "http://"]
+    same = ["http://www.Site.org/a/?b=2&a=1#x", "https://site.org:443/a?a=1&utm_source=f&b=2", "site.org/a?a=1&&b=2", " https://u:p@www2.site.org/a/?gclid=z&b=2&a=1"]
+    other = ["http://site.org/A?a=1&b=2", "http://site.org/a?a=1", "http://site.org:8080/a?a=1&b=2", "http://site.org/a?a=1&b=2&ref=main", "", "http://"]
     df = spark.createDataFrame([(u,) for u in same + other], "u string").select("u", canonical_url(F.col("u")).alias("c"))
     got = {r.u: r.c for r in df.collect()}
     assert {got[u] for u in same} == {"site.org/a?a=1&b=2"}
@@ -42,9 +42,9 @@ def test_matches_equal_a_scan_of_all_earlier_records(spark):
         mine, old = ({k.lower(): v for k, v in (h or {}).items()} for h in (headers, best[5]))
         tags = [h["etag"].removeprefix("W/") for h in (mine, old) if "etag" in h]
         dates = [h["last-modified"] for h in (mine, old) if "last-modified" in h]
-        same = tags[0] == tags[1] if len(tags) == 2 else dates[0] == dates[1] if len(dates) == 2 else True
-        assert got[name].outcome == ("resolved" if same else "changed")
-        if same:
+        same = tags[0] == tags[1] if len(tags) == 2 else dates[0] == dates[1] if len(dates) == 2 else None
+        assert got[name].outcome == {True: "resolved", False: "changed", None: "unverified"}[same]
+        if same is not False:
             assert (got[name].response_id, got[name].payload_digest, got[name].status) == (best[0], best[6], 200)
             assert got[name].headers == old | {k: v for k, v in mine.items() if k != "content-length"}
     assert resolve_revisits(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Query parameters that don't change what a page shows.
-TRACKING = r"^(utm_[^=]*|gclid|fbclid|ref|session_?id|phpsessid|jsessionid)(=|$)"
+TRACKING = r"^(utm_[^=]*|gclid|fbclid|session_?id|phpsessid|jsessionid)(=|$)"
 #: Header fields that a "304 Not Modified" response may renew (RFC 9110, 15.4.5, and RFC 9111, 3.2).
 RENEWED = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
@@ -36,10 +36,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     ``status`` (int), ``headers`` (map of strings) and ``payload_digest``.  Returns one row per revisit: ``record_id``,
     ``url``, ``outcome``, ``response_id``, ``response_at``, ``status``, ``headers`` and ``payload_digest``.
 
-    Outcomes: ``resolved``; ``changed`` if the entity tags differ, or without both tags the
-    modification dates do, so the response isn't the one the server meant; ``unmatched`` if
-    there is no earlier response with status 200, or the record has no URL or time.  Only resolved rows
-    carry a response.  A response at the same moment isn't earlier; of several at one moment the largest id counts.
+    Outcomes: ``resolved`` if the entity tags agree, or without both tags the modification dates do; ``changed`` if they
+    differ, so the response isn't the one the server meant; ``unverified`` if there is nothing to compare; ``unmatched`` if
+    there is no earlier response with status 200, or the record has no URL or time.  Resolved and unverified rows
+    carry a response.  An empty table gives no rows.  A response at the same moment isn't earlier; of several at one moment the largest id counts.
 
     Payloads are not moved: the response's id and digest say where the body is.  The search runs per
     URL and day, and each day starts from the last response of the days before, so one
@@ -50,7 +50,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     r = r.withColumn("moment", F.unix_micros("at")).withColumn("day", F.floor(F.col("moment") / 86_400_000_000))
     response = F.when((F.col("kind") == "response") & (F.col("status") == 200) & F.col("page").isNotNull() & F.col("at").isNotNull(),
                       F.struct("moment", "record_id", "at", "status", "payload_digest", F.map_entries("headers").alias("headers")))
-    r = r.withColumn("response", response)
+    # Records without a URL match nothing, so each gets a key of its own instead of sharing one task.
+    r = r.withColumn("response", response).withColumn("page", F.coalesce("page", F.concat(F.lit("\n"), F.coalesce("record_id", F.lit("")))))
     days = r.groupBy("page", "day").agg(F.max("response").alias("latest"))
     before = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("page", "day", F.max("latest").over(before).alias("carried")).filter("carried is not null")
@@ -59,11 +60,11 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
               .join(days, ["page", "day"], "left").withColumn("found", F.coalesce("today", "carried")))
     old = F.map_from_entries("found.headers")
     tag = lambda h: F.regexp_replace(h["etag"], "^W/", "")
-    same = F.coalesce(tag(F.col("headers")) == tag(old), F.col("headers")["last-modified"] == old["last-modified"], F.lit(True))
-    outcome = F.when(F.col("found").isNull() | F.col("at").isNull(), "unmatched").when(same, "resolved").otherwise("changed")
+    same = F.coalesce(tag(F.col("headers")) == tag(old), F.col("headers")["last-modified"] == old["last-modified"])
+    outcome = F.when(F.col("found").isNull() | F.col("at").isNull(), "unmatched").when(same, "resolved").when(~same, "changed").otherwise("unverified")
     renewed = F.map_filter("headers", lambda k, v: k.isin(*RENEWED) & v.isNotNull())
     merged = F.map_concat(F.map_filter(old, lambda k, v: ~F.map_contains_key(renewed, k)), renewed)
-    kept = lambda c: F.when(F.col("outcome") == "resolved", c)
+    kept = lambda c: F.when(F.col("outcome").isin("resolved", "unverified"), c)
     return found.withColumn("outcome", outcome).select(
         "record_id", "url", "outcome", kept(F.col("found.record_id")).alias("response_id"), kept(F.col("found.at")).alias("response_at"),
         kept(F.col("found.status")).alias("status"), kept(merged).alias("headers"), kept(F.col("found.payload_digest")).alias("payload_digest"))
