@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import normalized_side, utc_date
 from tidemark.plans.accounts import daily_loss_rows, hourly_performance_rows
-from tidemark.session import path_exists, scratch_path
+from tidemark.session import path_exists, scratch_path, stored
 from tidemark.sources.daily_bars import clean_daily_bars
+from tidemark.sources.market_feeds import resample_tick_bars
+from tidemark.sources.sinks import replace_part, table_place
 from tidemark.sources.tables import read_table
 from tidemark.streaming import bars as bar_streams
 from tidemark.streaming.runner import read_stream, recompute_partitions, run_foreach_batch, run_to_sink, stream_path
@@ -50,6 +52,40 @@ def stream_tick_bars(spark: SparkSession, root: str) -> DataFrame:
     return tick_bars_run(spark, stream_path(spark, root, "ticks"), run_dir)
 
 
+def late_bar_corrections(streamed: DataFrame, full: DataFrame) -> DataFrame:
+    """Bars of ``full`` that count more ticks than those of ``streamed``, beside the old values; NULL where there was no bar."""
+    values = ["open", "high", "low", "close", "volume", "trades"]
+    none = F.lit(None).cast(full.select(F.struct(*values).alias("b")).schema["b"].dataType)
+    keys = ["symbol", "venue", "ts"]
+    both = (streamed.select(*keys, F.struct(*values).alias("old"), none.alias("new"))
+                    .union(full.select(*keys, none.alias("old"), F.struct(*values).alias("new"))))
+    bars = both.groupBy(*keys).agg(F.first("old", True).alias("old"), F.first("new", True).alias("new"))
+    late = F.col("new.trades") - F.coalesce("old.trades", F.lit(0))
+    return bars.filter(late > 0).select(*keys, late.alias("late_ticks"), *[F.col(f"old.{c}").alias(f"old_{c}") for c in values[:-1]],
+                                        *[F.col(f"new.{c}").alias(c) for c in values])
+
+
+def correct_late_bars(spark: SparkSession, root: str, lateness_minutes: int = 10) -> DataFrame:
+    """Hourly bars that the stream closed before late ticks came, with their old and their full values.
+
+    The table ``hourly_bars`` then holds the streamed bars with the full ones in their place, and ``bar_corrections`` the
+    rows returned.  Only hours that the stream has closed count.  A rerun replaces both tables with the same rows.
+    """
+    ticks = read_table(spark, root, "ticks")
+    closed = ticks.agg(F.max("ts").alias("latest"))
+    full = (resample_tick_bars(spark, root).join(closed, how="inner", on=F.lit(True))
+            .filter(F.col("ts") + F.make_dt_interval(hours=F.lit(1), mins=F.lit(lateness_minutes)) <= F.col("latest")).drop("latest"))
+    streamed = stream_tick_bars(spark, root)
+    fixes = stored(late_bar_corrections(streamed, full), "bar-corrections")
+    # NULL keys are equal here, as in the bars themselves.
+    untouched = streamed.join(fixes.select("symbol", "venue", "ts").alias("f"), how="left_anti", on=[
+        streamed[c].eqNullSafe(F.col(f"f.{c}")) for c in ("symbol", "venue", "ts")])
+    replace_part(untouched.unionByName(fixes.select(*streamed.columns)), table_place(spark, root, "hourly_bars"), "bars")
+    corrections = fixes.drop("trades")
+    replace_part(corrections, table_place(spark, root, "bar_corrections"), "corrections")
+    return corrections
+
+
 def stream_signals(spark: SparkSession, root: str) -> DataFrame:
     """Trend and RSI signals on every closed hourly bar of the tick stream."""
     run_dir = scratch_path(spark, "tick-stream")
