@@ -8,6 +8,8 @@ emitted per pair and per date and no task holds the whole matrix.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -65,11 +67,20 @@ def curve_stats(series: DataFrame, keys: list[str], ret: str, level: str, period
 
 
 def historical_var(returns: DataFrame, keys: list[str], ret: str = "ret", confidence: float = 0.95,
-                   horizon: int = 1) -> DataFrame:
+                   horizon: int = 1, rank_error: float | None = None) -> DataFrame:
     """Per key: n, the (1 - confidence) percentile of returns (linear interpolation) x sqrt(horizon), and
-    the mean of returns at or below it.  NULL returns are skipped."""
+    the mean of returns at or below it.  NULL returns are skipped.
+
+    With ``rank_error`` the percentile comes from mergeable sketches instead of each key's sorted returns: it is a
+    return whose rank is off by at most that share of the key's returns.  For keys too large to be sorted in one task.
+    """
     p = 1.0 - confidence
     clean = returns.filter(F.col(ret).isNotNull())
+    if rank_error is not None:
+        sketch = F.percentile_approx(ret, F.lit(p), F.lit(math.ceil(1 / rank_error))) * math.sqrt(horizon)
+        levels = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch.alias("var"))
+        tail = (clean.join(levels, keys).filter(F.col(ret) <= F.col("var")).groupBy(*keys).agg(F.avg(ret).alias("es")))
+        return levels.join(tail, keys, "left").select(*keys, "n", "var", "es")
     w = Window.partitionBy(*keys)
     with_var = clean.withColumn("_var", F.percentile(F.col(ret), F.lit(p)).over(w) * float(np.sqrt(horizon)))
     return with_var.groupBy(*keys).agg(

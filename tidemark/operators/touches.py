@@ -153,4 +153,4 @@ def first_touch_by_month(bars: DataFrame, events: DataFrame, key: str, down_col:
                                                            F.col("open").alias("hit_open"),
                                                            F.col("close").alias("hit_close")),
                                                   "bar_day").alias("h"))
-    return first.select(F.col("event_id").cast("long"), "h.hit_kind", "h.hit_day", "h.hit_open", "h.hit_close")
+    return first.select("event_id", "h.hit_kind", "h.hit_day", "h.hit_open", "h.hit_close")

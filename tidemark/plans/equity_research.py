@@ -224,13 +224,13 @@ def align_returns(spark: SparkSession, root: str) -> DataFrame:
     """Every symbol's return on every trading date of any symbol; gaps stay NULL.
 
     The output is the dates x symbols grid itself: each distinct trading date
-    is expanded to the instrument universe (a list the size of the universe)
-    and the returns are left-joined onto that grid.
+    is expanded to the instrument universe (one row holding a list the size of
+    the universe) and the returns are left-joined onto that grid.
     """
     rets = indicators.with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret")
-    symbols = sorted(r.symbol for r in rets.select("symbol").distinct().collect())
-    universe = F.array(*[F.lit(s) for s in symbols]) if symbols else F.array().cast("array<string>")
-    grid = rets.select("ts").distinct().select("ts", F.explode(universe).alias("symbol"))
+    universe = rets.agg(F.collect_set("symbol").alias("symbols"))
+    dates = rets.select("ts").distinct()
+    grid = dates.join(universe, how="inner", on=F.lit(True)).select("ts", F.explode("symbols").alias("symbol"))
     return grid.join(rets, ["ts", "symbol"], "left").select("ts", "symbol", "ret")
 
 

@@ -58,7 +58,7 @@ def bracket_exits(spark: SparkSession, root: str, take_pct: float = 0.20, stop_p
     next_buy = F.min(F.when(F.col("side") == "buy", F.col("ts"))).over(w)
     long = F.col("side") == "buy"
     e = (entries.withColumn("_reversal", F.when(long, next_sell).otherwise(next_buy))
-                .withColumn("event_id", F.xxhash64("account_id", "ts", "seq", "strategy", "symbol"))
+                .withColumn("event_id", F.struct("account_id", "ts", "seq", "strategy", "symbol"))
                 .withColumn("take_price", F.when(long, F.col("price") * (1 + take_pct))
                             .otherwise(F.col("price") * (1 - take_pct)))
                 .withColumn("stop_price", F.when(long, F.col("price") * (1 - stop_pct))
