@@ -52,50 +52,48 @@ SIGNAL_SCHEMA = ("symbol string, venue string, ts timestamp, sma20 double, sma50
 SIGNAL_STATE = "closes array<double>, seen long, last_ts timestamp"
 
 
-def _simple_rsi(closes: list[float], seen: int, n: int = 14) -> float | None:
-    """Simple RSI of the last n deltas; the first bar's delta is 0; NULL before n bars."""
-    if seen < n:
-        return None
-    window = closes[-(n + 1):]
-    deltas = list(np.diff(window))
-    if seen == n:
-        deltas = [0.0] + deltas[-(n - 1):]
-    deltas = deltas[-n:]
-    g = sum(max(d, 0.0) for d in deltas) / n
-    lo = sum(max(-d, 0.0) for d in deltas) / n
-    if lo == 0 and g > 0:
-        return 100.0
-    if lo == 0 and g == 0:
-        return None
-    return 100.0 - 100.0 / (1.0 + g / lo)
+def _windows(values: np.ndarray, n: int) -> np.ndarray:
+    """Each n neighbouring values as a row of its own."""
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(values, n))
 
 
-def _signal_rows(key, batches: Iterator[pd.DataFrame], state):
-    closes, seen, last_ts = [], 0, None
-    if state.exists:
-        stored = state.get
-        closes, seen, last_ts = list(stored[0]), int(stored[1]), stored[2]
+def _last(values: np.ndarray, rows: int) -> np.ndarray:
+    """The last ``rows`` of ``values``, with NaN in front where there are fewer, for the ``rows`` newest bars of a series."""
+    found = values[-rows:]
+    return np.concatenate([np.full(rows - len(found), np.nan), found])
+
+
+def _simple_rsi(closes: np.ndarray, n: int = 14) -> np.ndarray:
+    """Simple RSI of the last n deltas of each bar from the n-th on; the first delta is 0, and flat windows have none."""
+    deltas = _windows(np.diff(closes, prepend=closes[0]), n)
+    gain, loss = (sum(np.maximum(sign * deltas, 0.0).T) / n for sign in (1, -1))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(loss > 0, 100.0 - 100.0 / (1.0 + gain / loss), np.where(gain > 0, 100.0, np.nan))
+
+
+def _new_bars(batches: Iterator[pd.DataFrame], last_ts) -> pd.DataFrame | None:
+    """Bars later than the last one seen, in order and once each; None without any rows."""
     frames = [b for b in batches if len(b)]
     if not frames:
+        return None
+    bars = pd.concat(frames).sort_values("ts").drop_duplicates("ts")
+    return bars if last_ts is None else bars[bars["ts"] > last_ts]
+
+
+def _signal_rows(key, batches: Iterator[pd.DataFrame], state):
+    closes, seen, last_ts = state.get if state.exists else ([], 0, None)
+    bars = _new_bars(batches, last_ts)
+    if bars is None or bars.empty:
         return
-    bars = pd.concat(frames).sort_values("ts")
-    rows = []
-    for ts, close in zip(bars["ts"], bars["close"]):
-        if last_ts is not None and ts <= last_ts:
-            continue
-        closes = (closes + [float(close)])[-51:]
-        seen += 1
-        last_ts = ts
-        sma20 = float(np.mean(closes[-20:])) if seen >= 20 else None
-        sma50 = float(np.mean(closes[-50:])) if seen >= 50 else None
-        trend = 1 if (sma20 is not None and sma50 is not None and sma20 > sma50) else -1
-        rsi = _simple_rsi(closes, seen)
-        rsi_sig = 0 if rsi is None else (-1 if rsi > 70 else (1 if rsi < 30 else 0))
-        rows.append((key[0], key[1], ts, sma20, sma50, trend, rsi, rsi_sig))
-    state.update((closes, seen, last_ts))
-    if rows:
-        yield pd.DataFrame(rows, columns=["symbol", "venue", "ts", "sma20", "sma50", "trend_signal", "rsi",
-                                          "rsi_signal"])
+    rows = len(bars)
+    # The state holds more closes than any window needs, so only the first bar of a series has no delta.
+    closes = np.concatenate([np.asarray(closes, dtype=float), bars["close"].to_numpy(float)])
+    sma20, sma50 = (_last(_windows(closes, n).mean(axis=1) if len(closes) >= n else closes[:0], rows) for n in (20, 50))
+    rsi = _last(_simple_rsi(closes) if len(closes) >= 14 else closes[:0], rows)
+    state.update((closes[-51:].tolist(), int(seen) + rows, bars["ts"].iloc[-1]))
+    yield pd.DataFrame({"symbol": key[0], "venue": key[1], "ts": bars["ts"].to_numpy(), "sma20": sma20, "sma50": sma50,
+                        "trend_signal": np.where(sma20 > sma50, 1, -1), "rsi": rsi,
+                        "rsi_signal": np.where(rsi > 70, -1, np.where(rsi < 30, 1, 0))})
 
 
 def bar_signals(bars: DataFrame) -> DataFrame:
@@ -110,27 +108,21 @@ ALERT_STATE = "closes array<double>, last_ts timestamp"
 
 def _alert_rows(limit: float, n: int):
     def run(key, batches: Iterator[pd.DataFrame], state):
-        closes, last_ts = [], None
-        if state.exists:
-            stored = state.get
-            closes, last_ts = list(stored[0]), stored[1]
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        closes, last_ts = state.get if state.exists else ([], None)
+        bars = _new_bars(batches, last_ts)
+        if bars is None or bars.empty:
             return
-        bars = pd.concat(frames).sort_values("ts")
-        rows = []
-        for ts, close in zip(bars["ts"], bars["close"]):
-            if last_ts is not None and ts <= last_ts:
-                continue
-            closes = (closes + [float(close)])[-n:]
-            last_ts = ts
-            mean = float(np.mean(closes))
-            rv = (max(closes) - min(closes)) / mean if mean != 0 else None
-            if rv is not None and rv > limit:
-                rows.append((key[0], key[1], ts, rv))
-        state.update((closes, last_ts))
-        if rows:
-            yield pd.DataFrame(rows, columns=["symbol", "venue", "ts", "range_vol"])
+        rows = len(bars)
+        closes = np.concatenate([np.asarray(closes, dtype=float), bars["close"].to_numpy(float)])
+        # Until n closes are known, a window holds all of them.
+        short = [closes[:i] for i in range(1, min(n, len(closes) + 1))]
+        whole = _windows(closes, n) if len(closes) >= n else np.empty((0, n))
+        mean, top, low = (np.concatenate([[f(w) for w in short], f(whole, axis=1)])[-rows:] for f in (np.mean, np.max, np.min))
+        range_vol = np.divide(top - low, mean, out=np.full(rows, np.nan), where=mean != 0)
+        state.update((closes[-n:].tolist(), bars["ts"].iloc[-1]))
+        found = range_vol > limit
+        if found.any():
+            yield pd.DataFrame({"symbol": key[0], "venue": key[1], "ts": bars["ts"].to_numpy()[found], "range_vol": range_vol[found]})
     return run
 
 
