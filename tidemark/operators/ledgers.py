@@ -186,7 +186,7 @@ def guarded_trades(decisions: DataFrame, keys: list[str], balance: float, day_lo
 
 
 def shared_cash_ledger(scores: DataFrame, portfolio_keys: list[str], cash: float = 1_000_000.0,
-                       fraction: float = 0.1) -> DataFrame:
+                       fraction: float = 0.1, arranged: bool = False) -> DataFrame:
     """One cash pool trading all symbols of a portfolio, by date and then symbol.
 
     Input: portfolio keys, ts, symbol, close, score.  score > 0 and cash >
@@ -195,7 +195,13 @@ def shared_cash_ledger(scores: DataFrame, portfolio_keys: list[str], cash: float
     holdings marked at each symbol's latest close, and equity.  Holdings are
     never added back to cash.  State is the cash and one share count and
     last close per symbol, so memory is bounded by the universe, not history.
+
+    Where ``close`` is an array, each of its places is a portfolio of its own that
+    trades by the same scores; cash, holdings and equity are then arrays too.  ``arranged``
+    says that each portfolio's rows already lie in one task, by date and symbol.
     """
+    if isinstance(scores.schema["close"].dataType, T.ArrayType):
+        return _side_by_side_ledgers(scores, portfolio_keys, cash, fraction, arranged)
     key_types = [scores.schema[k].dataType for k in portfolio_keys]
     schema = _schema([(k, t) for k, t in zip(portfolio_keys, key_types)] +
                      [("ts", scores.schema["ts"].dataType), ("cash", T.DoubleType()),
@@ -236,7 +242,53 @@ def shared_cash_ledger(scores: DataFrame, portfolio_keys: list[str], cash: float
         return pd.DataFrame([day_row(key, s)], columns=[f.name for f in schema.fields])
 
     cols = portfolio_keys + ["ts", "symbol", "close", "score"]
-    return ordered_scan(scores.select(*cols), portfolio_keys, ["ts", "symbol"], step, schema, finish=finish)
+    return ordered_scan(scores.select(*cols), portfolio_keys, ["ts", "symbol"], step, schema, finish=finish, arranged=arranged)
+
+
+def _side_by_side_ledgers(scores: DataFrame, keys: list[str], cash: float, fraction: float, arranged: bool) -> DataFrame:
+    """``shared_cash_ledger`` for many portfolios at once, one for each place of the array ``close``."""
+    amounts = ["cash", "holdings_value", "equity"]
+    schema = _schema([(k, scores.schema[k].dataType) for k in [*keys, "ts"]] + [(a, T.ArrayType(T.DoubleType())) for a in amounts])
+
+    def day_row(key, s):
+        value = (s["shares"] * s["last"]).sum(axis=0)
+        return (*key, s["day"], s["cash"].copy(), value, s["cash"] + value)
+
+    def step(seg: pd.DataFrame, state):
+        closes = np.stack(seg["close"].to_numpy())
+        none = np.zeros((0, closes.shape[1]))
+        s = state or {"cash": np.full(closes.shape[1], float(cash)), "shares": none, "last": none, "at": {}, "day": None}
+        key, rows, at = tuple(seg.iloc[0][k] for k in keys), [], s["at"]
+        # Nothing is bought without a price: the number in its place is above any cash.
+        prices = np.where(np.isfinite(closes), closes, 1e300)
+        for day, sym, c, price, score in zip(seg["ts"], seg["symbol"], closes, prices, seg["score"].to_numpy()):
+            if day != s["day"]:
+                if s["day"] is not None:
+                    rows.append(day_row(key, s))
+                s["day"] = day
+            i = at.setdefault(sym, len(at))
+            if i == len(s["last"]):
+                # Room for as many symbols again; those without a row yet have no shares and no value.
+                s["shares"], s["last"] = (np.concatenate([a, np.zeros((max(i, 16), len(c)))]) for a in (s["shares"], s["last"]))
+            s["last"][i] = c
+            if score > 0:
+                bought = s["cash"] * fraction
+                bought /= price
+                np.floor(bought, out=bought)
+                bought *= s["cash"] > price
+                s["shares"][i] += bought
+                bought *= price
+                s["cash"] -= bought
+            elif score < 0:
+                s["cash"] += s["shares"][i] * price
+                s["shares"][i] = 0.0
+        return pd.DataFrame(rows, columns=schema.names), s
+
+    def finish(key, s):
+        return pd.DataFrame([day_row(key, s)], columns=schema.names)
+
+    cols = [*keys, "ts", "symbol", "close", "score"]
+    return ordered_scan(scores.select(*cols), keys, ["ts", "symbol"], step, schema, finish=finish, arranged=arranged)
 
 
 def order_acceptance(orders: DataFrame) -> DataFrame:

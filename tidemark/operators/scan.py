@@ -34,13 +34,16 @@ def _segments(pdf: pd.DataFrame, keys: list[str]) -> Iterator[pd.DataFrame]:
 
 
 def ordered_scan(df: DataFrame, keys: list[str], order: list[str], fn: SegmentFn, schema,
-                 partitions: int | None = None, finish: FinishFn | None = None) -> DataFrame:
+                 partitions: int | None = None, finish: FinishFn | None = None, arranged: bool = False) -> DataFrame:
     """Apply ``fn`` to each key's rows in ``order``, carrying state across batches.
 
     ``finish``, when given, is called once per key after its last row, for
     outputs that close a group (for example the last date of a ledger).
     With no keys the whole input is one ordered series in one task.
+    ``arranged`` says that each key's rows already lie in one task, in order.
     """
+    if arranged:
+        return _run_ordered(df, keys, fn, schema, finish)
     if not keys:
         parts = df.repartition(1)
         ordered = parts.sortWithinPartitions(*order)

@@ -10,9 +10,15 @@ generated lazily per bar and aggregated without being written.
 from __future__ import annotations
 
 import math
+import struct
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import running, series_window
 from tidemark.operators import backtest, signals
@@ -151,18 +157,102 @@ def monte_carlo_draws(params: DataFrame, keys: list[str], draws: int = 10000, se
     return idx.withColumn("x", F.col("m") + F.col("s") * z)
 
 
+#: Simulated paths that lie side by side in one row and share a task.
+PATHS_TOGETHER = 42
+#: Rows simulated at once, few enough for their numbers to stay in a core's cache.
+ROWS_TOGETHER = 64
+PRIMES = [np.uint64(p) for p in (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)]
+
+
+def _turned(h: np.ndarray, by: int) -> np.ndarray:
+    high = h << np.uint64(by)
+    h >>= np.uint64(64 - by)
+    h |= high
+    return h
+
+
+def _spread(h: np.ndarray) -> np.ndarray:
+    for by, times in ((33, PRIMES[1]), (29, PRIMES[2])):
+        h ^= h >> np.uint64(by)
+        h *= times
+    h ^= h >> np.uint64(32)
+    return h
+
+
+def hashed_text(text: bytes, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of up to 31 bytes under each of many seeds: a link of the chain of hashes behind ``hashed_uniform``."""
+    one, two, three, four, five = PRIMES
+    with np.errstate(over="ignore"):
+        h, at = seeds + (five + np.uint64(len(text))), 0
+        for size, by, times, plus in ((8, 27, one, four), (4, 23, two, three), (1, 11, one, np.uint64(0))):
+            while len(text) - at >= size:
+                part = np.array([int.from_bytes(text[at:at + size], "little")], dtype=np.uint64)
+                h ^= _turned(part * two, 31) * one if size == 8 else part * (one if size == 4 else five)
+                h = _turned(h, by) * times + plus
+                at += size
+        return _spread(h)
+
+
+def hashed_numbers(numbers: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """XXH64 of 32-bit whole numbers from 0 under seeds of a matching shape."""
+    h = (seeds + (PRIMES[4] + np.uint64(4))) ^ (numbers.astype(np.uint64) * PRIMES[0])
+    h = _turned(h, 23)
+    h *= PRIMES[1]
+    h += PRIMES[2]
+    return _spread(h)
+
+
+def student_t_draws(dof: int, seeds: np.ndarray) -> np.ndarray:
+    """The draws of ``hashed_student_t`` for values whose chained hashes are ``seeds``."""
+    salts = np.array([100, *range(200, 200 + dof)]).reshape(-1, *[1] * seeds.ndim)
+    salted = hashed_numbers(salts, seeds)
+    first, second = (((hashed_numbers(np.array(i), salted) & np.uint64(2 ** 53 - 1)).view(np.int64) + 0.5) / TWO_53 for i in (1, 2))
+    normal = np.sqrt(-2.0 * np.log(first)) * np.cos(2.0 * math.pi * second)
+    return normal[0] / np.sqrt((normal[1:] ** 2).sum(axis=0) / dof)
+
+
 def fat_tail_returns(stats: DataFrame, bars: DataFrame, paths: int = 1000, seed: int = 5, dof: int = 3,
                      floor: float = -0.99) -> DataFrame:
     """Simulated closes: r = mean + 2 sd x t(dof) per path, symbol and bar; price = first close x prod(1 + r).
 
     ``stats`` holds per symbol mu, sd and first_close; ``bars`` the bar
-    calendar (symbol, ts, signal) whose historical signals are kept.
+    calendar (symbol, ts, score), with one row per symbol and ts, whose historical scores are kept.
+    The result has a row per bar and block of paths: ``path`` is the first of the block and
+    the array ``close`` holds a price for each.  Each block lies in one task, by ts and symbol, so a
+    ledger can follow in the same task and no simulated price is shuffled.
     """
-    path_ids = F.sequence(F.lit(0), F.lit(paths - 1))
-    rows = bars.join(stats, "symbol").withColumn("path", F.explode(path_ids))
-    t = hashed_student_t(dof, F.lit(seed), F.col("path"), F.col("symbol"), F.col("ts").cast("string"))
-    raw = F.col("mu") + 2 * F.col("sd") * t
-    r = F.when(raw.isNotNull(), F.greatest(raw, F.lit(floor)))
-    w = series_window(["path", "symbol"])
-    return (rows.withColumn("sim_ret", r)
-                .withColumn("close", F.col("first_close") * F.product(1 + F.col("sim_ret")).over(running(w))))
+    firsts = F.sequence(F.lit(0), F.lit(paths - 1), F.lit(PATHS_TOGETHER))
+    rows = bars.join(stats, "symbol").select(F.explode(firsts).alias("path"), "ts", "symbol", "score", F.col("ts").cast("string").alias("text"),
+                                             *[F.col(c).cast("double") for c in ("mu", "sd", "first_close")])
+    # A given number of partitions isn't merged for being small: simulating is all work and little data.
+    dealt = rows.repartition(8 * -(-paths // PATHS_TOGETHER), "path").sortWithinPartitions("path", "ts", "symbol")
+    schema = T.StructType([*rows.select("path", "ts", "symbol", "score").schema.fields, T.StructField("close", T.ArrayType(T.DoubleType()))])
+
+    def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, width, hashes, grown = None, 0, {}, {}
+        for batch in batches:
+            path, text, symbol = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("path", "text", "symbol"))
+            mu, sd, start = (batch.column(c).to_numpy(zero_copy_only=False)[:, None] for c in ("mu", "sd", "first_close"))
+            changes = np.flatnonzero((path[1:] != path[:-1]) | (text[1:] != text[:-1])) + 1
+            starts = np.union1d(changes, np.arange(0, len(path), ROWS_TOGETHER)).astype(int)
+            closes = []
+            for at in map(slice, starts, [*starts[1:], len(path)]):
+                if path[at.start] != first:
+                    first, hashes, grown = path[at.start], {}, {}
+                    width = min(PATHS_TOGETHER, paths - first)
+                    begun = [xxhash.xxh64_intdigest(struct.pack("<i", p), xxhash.xxh64_intdigest(struct.pack("<i", seed), 42))
+                             for p in range(first, first + width)]
+                names = symbol[at]
+                for name in names:
+                    if name not in hashes:
+                        hashes[name] = np.array([xxhash.xxh64_intdigest(name.encode(), h) for h in begun], dtype=np.uint64)
+                        grown[name] = np.ones(width)
+                draws = student_t_draws(dof, hashed_text(text[at.start].encode(), np.stack([hashes[name] for name in names])))
+                level = np.stack([grown[name] for name in names]) * (1 + np.maximum(mu[at] + 2 * sd[at] * draws, floor))
+                grown.update(zip(names, level))
+                closes.append(start[at] * level)
+            sizes = np.concatenate([[0], *[np.full(len(c), c.shape[1]) for c in closes]]).cumsum()
+            prices = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([c.ravel() for c in closes] or [np.zeros(0)])))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in schema.names[:-1]], prices], names=schema.names)
+
+    return dealt.mapInArrow(simulate, schema)

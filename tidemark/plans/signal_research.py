@@ -19,6 +19,7 @@ from tidemark.operators.walk_forward import predict_ahead
 from tidemark.operators.user_strategies import breakout_strategy, momentum_strategy, run_series_strategies
 from tidemark.plans.equity_research import clean_fundamentals, regime_score_rows, with_bar_windows, with_fundamentals
 from tidemark.plans.news import pooled_sentiment_rows, scored_headlines
+from tidemark.session import stored
 from tidemark.sources.daily_bars import load_daily_bars
 
 
@@ -207,9 +208,10 @@ def fat_tail_stress_test(spark: SparkSession, root: str, paths: int = 1000, bins
     stats = bars.groupBy("symbol").agg(F.avg("ret").alias("mu"), F.stddev_samp("ret").alias("sd"),
                                        F.min_by("close", "ts").alias("first_close"))
     sim = scenarios.fat_tail_returns(stats, scored.select("symbol", "ts", "score"), paths=paths, seed=seed)
-    equity = ledgers.shared_cash_ledger(sim.select("path", "ts", "symbol", "close", "score"), ["path"])
-    final = (equity.groupBy("path").agg(F.max_by("equity", "ts").alias("_end"))
-                   .withColumn("path_return", F.col("_end") / 1_000_000.0 - 1))
+    equity = ledgers.shared_cash_ledger(sim.select("path", "ts", "symbol", "close", "score"), ["path"], arranged=True)
+    ends = stored(equity.groupBy("path").agg(F.max_by("equity", "ts").alias("_ends")), "path-ends")
+    final = (ends.select(F.explode("_ends").alias("_end"))
+                 .select((F.nanvl("_end", F.lit(None).cast("double")) / 1_000_000.0 - 1).alias("path_return")))
     wp = Window.partitionBy(F.lit(0))
     final = (final.withColumn("var", F.percentile("path_return", F.lit(0.05)).over(wp))
                   .withColumn("mean_return", F.avg("path_return").over(wp))
