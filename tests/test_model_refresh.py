@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from tidemark.operators import direction_trees
 from tidemark.operators.direction_trees import fit_boosted, fit_direction_trees, fit_forest, score_direction_trees
 from tidemark.plans.runs import refresh_run
 from tidemark.sources.tables import SCHEMAS
@@ -54,3 +55,22 @@ def test_each_group_has_its_own_model(spark):
     assert np.mean([(r.prob_up > 0.5) == r.label for r in found if r.g < 3]) > 0.97
     alone = fit_direction_trees(rows.filter("g = 2").repartition(5), "g", ["a", "b"], trees=10).first()
     assert alone == models.filter("g = 2").first()
+
+
+def test_a_tree_sums_up_at_most_half_of_the_rows_below_its_root(monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((5000, 3))
+    read, sums = [], direction_trees._histograms
+    monkeypatch.setattr(direction_trees, "_histograms", lambda codes, node, *rest: read.append(len(node)) or sums(codes, node, *rest))
+    data = direction_trees.binned(x)
+    feature, threshold, leaf = direction_trees.grow(data, x[:, 0] * x[:, 1] + x[:, 2], None, None)
+    assert read[0] == 5000 and len(read) == direction_trees.DEPTH and max(read[1:]) <= 2500
+    # Each split is the best one by sums over all rows of its node.
+    node, y = np.zeros(5000, dtype=int), x[:, 0] * x[:, 1] + x[:, 2]
+    for _ in range(direction_trees.DEPTH):
+        for k in np.unique(node):
+            own = node == k
+            error = lambda f, t: sum(((y[s] - y[s].mean()) ** 2).sum() for s in (own & (x[:, f] <= t), own & (x[:, f] > t)) if s.any())
+            assert error(feature[k], threshold[k]) == pytest.approx(min(error(f, t) for f in range(3) for t in data.edges[f]))
+        node = 2 * node + 1 + (x[np.arange(5000), feature[node]] > threshold[node])
+    assert (node - (2 ** direction_trees.DEPTH - 1) == leaf).all()

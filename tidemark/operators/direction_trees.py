@@ -44,85 +44,113 @@ class Trees(NamedTuple):
         return total
 
 
-def binned(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature in at most BINS bins of about equal size, and the upper edges of the bins."""
+class Binned(NamedTuple):
+    """Features in at most BINS bins of about equal size: the bins by row, their upper edges by feature, and a code for every two features."""
+
+    bins: np.ndarray
+    edges: np.ndarray
+    codes: np.ndarray
+
+
+def binned(x: np.ndarray) -> Binned:
     edges = np.quantile(x, np.arange(1, BINS) / BINS, axis=0, method="lower").T
-    return np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)]), edges
+    bins = np.stack([np.searchsorted(e, c, side="left") for e, c in zip(edges, x.T)]).astype(np.uint8)
+    even = np.concatenate([bins, np.zeros((len(bins) % 2, len(x)), np.uint8)]).astype(np.int64)
+    return Binned(np.ascontiguousarray(bins.T), edges, even[::2] * BINS + even[1::2])
 
 
-def grow(bins: np.ndarray, edges: np.ndarray, target: np.ndarray, weight: np.ndarray, tried: int,
-         rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow a tree per row of ``weight`` towards ``target``; returns features, thresholds and each row's leaf.
+def _histograms(codes: np.ndarray, node: np.ndarray, nodes: int, weight: np.ndarray | None, total: np.ndarray, features: int) -> np.ndarray:
+    """Sums of the weights and of the weighted targets by feature, node and bin; one pass over the rows serves two features."""
+    out = np.empty((2, 2 * len(codes), nodes, BINS))
+    place = node * BINS ** 2
+    for i, code in enumerate(codes):
+        at = place + code
+        for kind, w in enumerate((weight, total)):
+            cells = np.bincount(at, w, nodes * BINS ** 2).reshape(nodes, BINS, BINS)
+            out[kind, 2 * i], out[kind, 2 * i + 1] = cells.sum(axis=2), cells.sum(axis=1)
+    return out[:, :features]
 
-    Every node takes the split that lowers the squared error most, among ``tried`` features drawn for it.
+
+def grow(data: Binned, target: np.ndarray, weight: np.ndarray | None, drawn: list[np.ndarray] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grow a tree towards ``target``; returns features, thresholds and each row's leaf.
+
+    Every node takes the split that lowers the squared error most, among the features ``drawn`` for it (by level: feature, node).
+    Of two children only the one with fewer rows is summed up; the other is what their parent has besides.
     """
-    trees, rows = weight.shape
-    feature = np.zeros((trees, 2 ** DEPTH - 1), dtype=np.int32)
+    bins, edges, codes = data
+    features, total = bins.shape[1], target if weight is None else weight * target
+    first = np.arange(0, bins.size, features)
+    feature = np.zeros(2 ** DEPTH - 1, dtype=np.int32)
     threshold = np.full(feature.shape, np.inf)
-    node = np.zeros((trees, rows), dtype=np.int64)
+    node = np.zeros(len(target), dtype=np.int64)
+    sums = _histograms(codes, node, 1, weight, total, features)
     for level in range(DEPTH):
         nodes = 2 ** level
-        place = (np.arange(trees)[:, None] * nodes + node) * BINS
-        drawn = rng.random((len(bins), trees, nodes)).argsort(axis=0) < tried
-        best = np.full((trees, nodes), 1e-12)
-        chosen, cut = np.zeros((trees, nodes), dtype=np.int64), np.full((trees, nodes), BINS)
-        for f, column in enumerate(bins):
-            at = (place + column).ravel()
-            sums = [np.bincount(at, w.ravel(), trees * nodes * BINS).reshape(trees, nodes, BINS).cumsum(axis=2) for w in (weight, weight * target)]
-            (left, total), (left_sum, total_sum) = [(s[..., :-1], s[..., -1:]) for s in sums]
-            right = total - left
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = left_sum ** 2 / left + (total_sum - left_sum) ** 2 / right - total_sum ** 2 / total
-            gain[~((left > 0) & (right > 0)) | ~drawn[f][..., None]] = 0
-            top = gain.argmax(axis=2)
-            most = np.take_along_axis(gain, top[..., None], 2)[..., 0]
-            better = most > best
-            best[better], chosen[better], cut[better] = most[better], f, top[better]
+        below = sums.cumsum(axis=3)
+        (left, left_sum), (all_, all_sum) = below[..., :-1], below[..., -1:]
+        right = all_ - left
+        with np.errstate(divide="ignore", invalid="ignore"):
+            gain = left_sum ** 2 / left + (all_sum - left_sum) ** 2 / right - all_sum ** 2 / all_
+        gain[~((left > 0) & (right > 0))] = 0
+        if drawn is not None:
+            gain[~drawn[level]] = 0
+        top = gain.argmax(axis=2)
+        most = np.take_along_axis(gain, top[..., None], 2)[..., 0]
+        chosen = most.argmax(axis=0)
+        each = np.arange(nodes)
+        cut = np.where(most[chosen, each] > 1e-12, top[chosen, each], BINS)
         inner = slice(nodes - 1, 2 * nodes - 1)
-        feature[:, inner] = chosen
-        threshold[:, inner] = np.where(cut < BINS, edges[chosen, np.minimum(cut, BINS - 2)], np.inf)
-        go = np.take_along_axis(chosen, node, 1), np.take_along_axis(cut, node, 1)
-        node = 2 * node + (bins[go[0], np.arange(rows)] > go[1])
+        feature[inner] = np.where(cut < BINS, chosen, 0)
+        threshold[inner] = np.where(cut < BINS, edges[chosen, np.minimum(cut, BINS - 2)], np.inf)
+        node = 2 * node + (bins.take(first + chosen.take(node)) > cut.astype(np.uint8).take(node))
+        if level < DEPTH - 1:
+            size = np.bincount(node, minlength=2 * nodes).reshape(nodes, 2)
+            fewer = size.argmin(axis=1)
+            own = np.flatnonzero((fewer[:, None] == [0, 1]).ravel().take(node))
+            part = _histograms(codes.take(own, axis=1), node.take(own) >> 1, nodes, None if weight is None else weight.take(own), total.take(own), features)
+            sums = np.stack([np.where((fewer == side)[:, None], part, sums - part) for side in (0, 1)], axis=3).reshape(2, features, 2 * nodes, BINS)
     return feature, threshold, node
 
 
 def _leaf_sums(leaf: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    trees = len(leaf)
-    at = np.arange(trees)[:, None] * 2 ** DEPTH + leaf
-    return np.bincount(at.ravel(), weight.ravel(), trees * 2 ** DEPTH).reshape(trees, -1)
+    return np.bincount(leaf, weight, 2 ** DEPTH)
 
 
 def fit_forest(x: np.ndarray, label: np.ndarray, trees: int, seed: int) -> Trees:
     """Trees on resampled rows; their values add up to the mean share of label 1."""
     rng = np.random.default_rng(seed)
-    bins, edges = binned(x)
+    data = binned(x)
     tried = max(1, round(np.sqrt(x.shape[1])))
     parts = []
     step = max(1, BLOCK // len(x))
     for start in range(0, trees, step):
-        weight = rng.poisson(1.0, (min(step, trees - start), len(x))).astype(float)
-        feature, threshold, leaf = grow(bins, edges, label, weight, tried, rng)
-        count = _leaf_sums(leaf, weight)
-        share = np.divide(_leaf_sums(leaf, weight * label), count, out=np.full(count.shape, label.mean()), where=count > 0)
-        parts.append(Trees(feature, threshold, share / trees))
-    return Trees(*map(np.concatenate, zip(*parts)))
+        many = min(step, trees - start)
+        weights = rng.poisson(1.0, (many, len(x))).astype(np.uint8)
+        drawn = [rng.random((x.shape[1], many, 2 ** level)).argsort(axis=0) < tried for level in range(DEPTH)]
+        for tree, times in enumerate(weights):
+            own = np.flatnonzero(times)
+            weight, target = times[own].astype(float), label[own]
+            feature, threshold, leaf = grow(Binned(data.bins[own], data.edges, data.codes.take(own, axis=1)), target, weight, [d[:, tree] for d in drawn])
+            count = _leaf_sums(leaf, weight)
+            share = np.divide(_leaf_sums(leaf, weight * target), count, out=np.full(count.shape, label.mean()), where=count > 0)
+            parts.append(Trees(feature, threshold, share / trees))
+    return Trees(*map(np.stack, zip(*parts)))
 
 
 def fit_boosted(x: np.ndarray, label: np.ndarray, rounds: int, seed: int) -> tuple[float, Trees]:
-    """Starting log-odds and trees that each lower the logistic loss of those before."""
-    rng = np.random.default_rng(seed)
-    bins, edges = binned(x)
+    """Starting log-odds and trees that each lower the logistic loss of those before; nothing in it is drawn by ``seed``."""
+    data = binned(x)
     mean = np.clip(label.mean(), 1e-3, 1 - 1e-3)
     start = float(np.log(mean / (1 - mean)))
-    odds, ones, parts = np.full(len(x), start), np.ones((1, len(x))), []
+    odds, parts = np.full(len(x), start), []
     for _ in range(rounds):
         chance = 1 / (1 + np.exp(-odds))
         rest = label - chance
-        feature, threshold, leaf = grow(bins, edges, rest, ones, len(bins), rng)
-        value = LEARNING_RATE * _leaf_sums(leaf, rest[None]) / (_leaf_sums(leaf, (chance * (1 - chance))[None]) + 1e-6)
-        odds += value[0, leaf[0]]
+        feature, threshold, leaf = grow(data, rest, None, None)
+        value = LEARNING_RATE * _leaf_sums(leaf, rest) / (_leaf_sums(leaf, chance * (1 - chance)) + 1e-6)
+        odds += value[leaf]
         parts.append(Trees(feature, threshold, value))
-    return start, Trees(*map(np.concatenate, zip(*parts)))
+    return start, Trees(*map(np.stack, zip(*parts)))
 
 
 def fit_direction_trees(train: DataFrame, key: str, features: list[str], trees: int = 100, seed: int = 17) -> DataFrame:
