@@ -64,3 +64,15 @@ def test_scores_beyond_64_bits_are_exact(spark):
     totals = spark.createDataFrame([("en", 10 ** 15 + 1)], "lang string, n long")
     row = module._scores(phrases, totals).first()
     assert row.score == 1000 * (many - 5) * (10 ** 15 + 1) // (many * (many + 1))
+
+
+def test_pieces_are_dealt_out_before_they_become_rows_of_words(spark, monkeypatch):
+    plans, save = {}, module._Relations.save
+
+    def noted(self, relation, table, position):
+        plans[table] = relation._jdf.queryExecution().optimizedPlan().toString()
+        return save(self, relation, table, position)
+    monkeypatch.setattr(module._Relations, "save", noted)
+    collocations(spark.createDataFrame([(1, "a b c. d", "en", "", "", 0)] * 3, SCHEMA), min_count=2).collect()
+    assert plans["words"].count("RepartitionByExpression") == 1
+    assert plans["words"].index("Generate posexplode") < plans["words"].index("RepartitionByExpression")

@@ -51,8 +51,14 @@ def frequent_phrases(docs: DataFrame, counts: DataFrame, group_col: str, text_co
     found = [stored(counts.filter(F.col("a") >= min_count).select(
         F.monotonically_increasing_id().alias("phrase"), "lang", "word", F.array("word").alias("words"), "a"), "phrases-1")]
     with _Relations(spark) as relations:
-        places = _look_up(_places(docs, group_col, text_col), found[0].select("lang", "word", "phrase"), ["lang", "word"])
-        words = relations.save(places.select("piece", "pos", "phrase").repartition(relations.buckets, "piece"), "words", "pos")
+        numbers = found[0].select("lang", "word", "phrase")
+        small, pieces = _is_small(numbers), _pieces(docs, group_col, text_col)
+        # Whole pieces are dealt out as text, much smaller than a row for each word, unless looking words up deals the rows out anew.
+        places = _look_up(_places(pieces.repartition(relations.buckets, "piece") if small else pieces), numbers, ["lang", "word"])
+        places = places.select("piece", "pos", "phrase")
+        if not small:
+            places = places.repartition(relations.buckets, "piece")
+        words = relations.save(places, "words", "pos")
         longer = words.select("piece", (F.col("pos") + 1).alias("after"), "phrase")
         for size in range(2, longest + 1):
             pairs = (longer.withColumnRenamed("phrase", "start").join(words.withColumnsRenamed({"pos": "after", "phrase": "next"}), ["piece", "after"])
@@ -82,18 +88,27 @@ def _words(docs: DataFrame, group_col: str, text_col: str) -> DataFrame:
     return _lower_text(docs, group_col, text_col, " ").select("lang", F.explode(F.split("text", " ")).alias("word")).filter("word <> ''")
 
 
-def _places(docs: DataFrame, group_col: str, text_col: str) -> DataFrame:
-    """``lang``, ``piece``, ``pos`` and ``word``, a row per word; pieces are numbered across all texts."""
+def _pieces(docs: DataFrame, group_col: str, text_col: str) -> DataFrame:
+    """``lang``, ``piece`` and ``text`` of every piece of several words, numbered across all texts."""
     pieces = _lower_text(docs, group_col, text_col, "\n").select("lang", F.explode(F.split("text", "\n")).alias("text"))
-    numbered = pieces.select("lang", F.monotonically_increasing_id().alias("piece"), "text")
-    return numbered.select("lang", "piece", F.posexplode(F.array_remove(F.split("text", " "), "")).alias("pos", "word"))
+    return (pieces.select("lang", F.monotonically_increasing_id().alias("piece"), F.trim("text").alias("text"))
+                  .filter(F.contains("text", F.lit(" "))))
+
+
+def _places(pieces: DataFrame) -> DataFrame:
+    """``lang``, ``piece``, ``pos`` and ``word``, a row per word."""
+    return pieces.select("lang", "piece", F.posexplode(F.array_remove(F.split("text", " "), "")).alias("pos", "word"))
 
 
 def _look_up(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """Join a stored table, by broadcast only where its measured size allows it."""
+    return rows.join(F.broadcast(table) if _is_small(table) else table, keys)
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Whether a stored table may be broadcast."""
     text = [F.octet_length(c) for c, kind in table.dtypes if kind == "string"]
-    size = table.agg(F.sum(sum(text, F.lit(64)))).first()[0] or 0
-    return rows.join(F.broadcast(table) if size <= BROADCAST_BYTES else table, keys)
+    return (table.agg(F.sum(sum(text, F.lit(64)))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 class _Relations:
