@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Added to each symbol's scaled variance of 1, so that symbols which replicate each other have one solution.
 RIDGE = 1e-10
@@ -112,6 +114,25 @@ def mean_variance(mu: np.ndarray, cov: np.ndarray, gamma: float) -> np.ndarray:
     return w / w.sum()
 
 
+def packed_moments(pairs: DataFrame) -> DataFrame:
+    """A row per symbol ``a`` with its mean ``mu`` and ``covs``, its covariances with itself and each later symbol in order.
+
+    ``pairs`` has (a, b, cov, mu_a) for every pair a <= b.  The whole matrix then reaches the task that solves it as
+    plain numbers, without the names of each pair.
+    """
+    row = F.array_sort(F.collect_list(F.struct("b", "cov")))
+    return pairs.groupBy("a").agg(F.first("mu_a").alias("mu"), F.transform(row, lambda x: x["cov"]).alias("covs"))
+
+
+def unpacked_moments(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Symbols, mean vector and covariance matrix from the rows of ``packed_moments``; unknown means are 0, unknown covariances NaN."""
+    pdf = pdf.sort_values("a")
+    cov = np.zeros((len(pdf), len(pdf)))
+    for i, row in enumerate(pdf["covs"]):
+        cov[i, i:] = cov[i:, i] = np.asarray(row, dtype=float)
+    return list(pdf["a"]), np.nan_to_num(pdf["mu"].to_numpy(dtype=float), posinf=np.inf, neginf=-np.inf), cov
+
+
 def moments_frame(pdf: pd.DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Symbols, mean vector and covariance matrix from long rows (a, b, cov, mu_a)."""
     symbols = sorted(set(pdf["a"]).union(pdf["b"]))

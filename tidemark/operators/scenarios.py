@@ -224,8 +224,9 @@ def fat_tail_returns(stats: DataFrame, bars: DataFrame, paths: int = 1000, seed:
     firsts = F.sequence(F.lit(0), F.lit(paths - 1), F.lit(PATHS_TOGETHER))
     rows = bars.join(stats, "symbol").select(F.explode(firsts).alias("path"), "ts", "symbol", "score", F.col("ts").cast("string").alias("text"),
                                              *[F.col(c).cast("double") for c in ("mu", "sd", "first_close")])
-    # A given number of partitions isn't merged for being small: simulating is all work and little data.
-    dealt = rows.repartition(8 * -(-paths // PATHS_TOGETHER), "path").sortWithinPartitions("path", "ts", "symbol")
+    # By number, not by hash: a task that drew two blocks would sort twice the bars.
+    block = F.floor(F.col("path") / PATHS_TOGETHER).cast("int")
+    dealt = rows.repartitionById(-(-paths // PATHS_TOGETHER), block).sortWithinPartitions("path", "ts", "symbol")
     schema = T.StructType([*rows.select("path", "ts", "symbol", "score").schema.fields, T.StructField("close", T.ArrayType(T.DoubleType()))])
 
     def simulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,8 +27,8 @@ _WEIGHTS = T.StructType([T.StructField(n, t, True) for n, t in [
 
 def _solve_max_sharpe(rf: float):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbols, mu, cov = allocation.moments_frame(pdf)
-        cov = allocation.clip_psd(cov)
+        symbols, mu, cov = allocation.unpacked_moments(pdf)
+        cov = allocation.clip_psd(np.where(np.isnan(cov), 0.0, cov))
         w = allocation.max_sharpe(mu, cov, rf)
         ret = float(w @ mu)
         vol = float(np.sqrt(max(w @ cov @ w, 0.0)))
@@ -38,9 +38,9 @@ def _solve_max_sharpe(rf: float):
 
 
 def max_sharpe_rows(moments: DataFrame, rf: float = RISK_FREE) -> DataFrame:
-    """Weights from a pair table (a, b, cov, mu_a), solved as one problem in one grouped task."""
-    return (moments.select("a", "b", "cov", "mu_a").withColumn("_portfolio", F.lit(0))
-                   .groupBy("_portfolio").applyInPandas(_solve_max_sharpe(rf), _WEIGHTS))
+    """Weights from a table of all pairs a <= b (a, b, cov, mu_a), solved as one problem in one grouped task."""
+    return (allocation.packed_moments(moments).withColumn("_portfolio", F.lit(0))
+                      .groupBy("_portfolio").applyInPandas(_solve_max_sharpe(rf), _WEIGHTS))
 
 
 def max_sharpe_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -49,12 +49,15 @@ def max_sharpe_weights(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complete_returns(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Returns on the dates where every symbol has a non-NULL return, and the symbols of the universe."""
-    rets = indicators.with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret")
+    """Returns on the dates where every symbol has a non-NULL return, and the symbols of the universe.
+
+    Both are read many times by what follows, so they are stored: a task would else hold the sorts of every reading at once.
+    """
+    rets = stored(indicators.with_returns(load_daily_bars(spark, root)).select("symbol", "ts", "ret"), "returns")
     symbols = rets.select("symbol").distinct()
     present = rets.filter(F.col("ret").isNotNull())
     full_dates = present.groupBy("ts").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") == symbols.count())
-    return present.join(full_dates.select("ts"), "ts"), symbols
+    return stored(present.join(full_dates.select("ts"), "ts"), "complete-returns"), symbols
 
 
 def shrunk_covariance_rows(complete: DataFrame, symbols: DataFrame, periods: int = 252) -> DataFrame:
@@ -65,7 +68,7 @@ def shrunk_covariance_rows(complete: DataFrame, symbols: DataFrame, periods: int
     sums of squares are needed besides S.  With fewer than two complete dates every pair has NULL values.
     """
     w_all = complete.groupBy("symbol").agg(F.avg("ret").alias("_m"))
-    centred = complete.join(w_all, "symbol").withColumn("x", F.col("ret") - F.col("_m"))
+    centred = stored(complete.join(w_all, "symbol").select("symbol", "ts", (F.col("ret") - F.col("_m")).alias("x")), "centred-returns")
     quartic = (centred.groupBy("ts").agg(F.sum(F.col("x") * F.col("x")).alias("_sq"))
                       .agg(F.sum(F.col("_sq") * F.col("_sq")).alias("q4"), F.count(F.lit(1)).alias("t")))
     pairs = metrics.pairwise_moments(centred.select("symbol", "ts", F.col("x").alias("ret")), periods=1)
@@ -106,8 +109,8 @@ def shrunk_sharpe_weights(spark: SparkSession, root: str, rf: float = RISK_FREE,
     table = shrunk.join(growth, "a", "left")
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        symbols, mu, cov = allocation.moments_frame(pdf)
-        if pdf["cov"].isna().any():
+        symbols, mu, cov = allocation.unpacked_moments(pdf)
+        if np.isnan(cov).any():
             return pd.DataFrame({"symbol": symbols, "weight": None, "sharpe": None})
         cov = allocation.clip_psd(cov)
         w = allocation.max_sharpe(mu, cov, rf)
@@ -117,8 +120,8 @@ def shrunk_sharpe_weights(spark: SparkSession, root: str, rf: float = RISK_FREE,
         sr = float((w @ mu - rf) / vol) if vol > 0 else None
         return pd.DataFrame({"symbol": symbols, "weight": w, "sharpe": sr})
 
-    return (table.select("a", "b", "cov", "mu_a").withColumn("_g", F.lit(0))
-                 .groupBy("_g").applyInPandas(solve, "symbol string, weight double, sharpe double"))
+    return (allocation.packed_moments(table).withColumn("_g", F.lit(0))
+                      .groupBy("_g").applyInPandas(solve, "symbol string, weight double, sharpe double"))
 
 
 def mean_variance_weights(spark: SparkSession, root: str) -> DataFrame:
